@@ -7,10 +7,17 @@ DataFrame; nothing runs until the caller writes or collects it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from finmart.plans import audits, growth, mart, pnl, reconciliation
+from finmart.plans import audits, growth, mart, pnl, reconciliation, refresh
+from finmart.session import new_work_path
 from finmart.sources import Sources
+from finmart.sources.load import read_table
+
+# Watermark of the previous refresh: rows loaded at or after it are new.
+LAST_REFRESH = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _sources(spark: SparkSession, folder: str) -> Sources:
@@ -113,3 +120,27 @@ def growth_line_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Validation issues of growth records, one row per record and issue."""
     s = _sources(spark, folder)
     return audits.growth_line_issues(s.growth_lines, s.company_codes)
+
+
+def changed_key_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Load-key groups touched by source rows loaded since the last refresh."""
+    return refresh.changed_key_groups(_sources(spark, folder), LAST_REFRESH)
+
+
+def mart_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load key, the reporting table before and after the rows loaded since the last refresh."""
+    return refresh.mart_change_report_since(_sources(spark, folder), LAST_REFRESH)
+
+
+def mart_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the table from rows loaded before the last refresh, then refresh it with all rows.
+
+    The table is stored under the session's shared folder; the refresh
+    recomputes only the key groups touched since the watermark and replaces
+    them by delete-then-insert. Returns the refreshed table as stored.
+    """
+    sources = _sources(spark, folder)
+    target = new_work_path(spark, "finance-mart")
+    refresh.refresh_mart(spark, refresh.sources_loaded_before(sources, LAST_REFRESH), target)
+    refresh.refresh_mart(spark, sources, target, scope="changed", since=LAST_REFRESH)
+    return read_table(spark, target)
