@@ -76,11 +76,9 @@ def changed_key_groups(sources: Sources, since) -> DataFrame:
 
 def sources_loaded_before(sources: Sources, cutoff) -> Sources:
     """The sources as they stood before ``cutoff`` (by load time)."""
-    return Sources(
+    return sources.replace(
         pnl_lines=loaded_before(sources.pnl_lines, S.PNL_LOAD_TIME, cutoff),
         growth_lines=loaded_before(sources.growth_lines, S.GROWTH_LOAD_TIME, cutoff),
-        material_sales=sources.material_sales,
-        company_codes=sources.company_codes,
     )
 
 
@@ -98,11 +96,9 @@ def sources_in_groups(sources: Sources, groups: DataFrame) -> Sources:
         )
         return keyed.join(keys, cond, "left_semi").drop(*[f"__k{i}" for i in range(len(key_cols))])
 
-    return Sources(
+    return sources.replace(
         pnl_lines=restrict(sources.pnl_lines, pnl_load_key()),
         growth_lines=restrict(sources.growth_lines, growth_load_key()),
-        material_sales=sources.material_sales,
-        company_codes=sources.company_codes,
     )
 
 

@@ -91,23 +91,56 @@ def read_company_codes(spark: SparkSession, path: str) -> DataFrame:
     return require_columns(df, COMPANY_COLUMNS, COMPANY_CODES).select(*COMPANY_COLUMNS)
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The four source DataFrames of the model."""
-
-    pnl_lines: DataFrame
-    growth_lines: DataFrame
-    material_sales: DataFrame
-    company_codes: DataFrame
+    """The four source DataFrames of the model.
+
+    Built from DataFrames, or from paths with :meth:`read`; a table given by
+    path is opened on first use, so a job reads only the tables it needs.
+    """
+
+    def __init__(self, pnl_lines=None, growth_lines=None, material_sales=None, company_codes=None, *, spark=None, paths=None):
+        self._frames = {
+            PNL_LINES: pnl_lines,
+            GROWTH_LINES: growth_lines,
+            MATERIAL_SALES: material_sales,
+            COMPANY_CODES: company_codes,
+        }
+        self._spark = spark
+        self._paths = paths
+
+    def _get(self, name: str, reader) -> DataFrame:
+        if self._frames[name] is None:
+            if self._paths is None:
+                raise ValueError(f"no {name} given")
+            self._frames[name] = reader(self._spark, getattr(self._paths, name))
+        return self._frames[name]
+
+    @property
+    def pnl_lines(self) -> DataFrame:
+        return self._get(PNL_LINES, read_pnl_lines)
+
+    @property
+    def growth_lines(self) -> DataFrame:
+        return self._get(GROWTH_LINES, read_growth_lines)
+
+    @property
+    def material_sales(self) -> DataFrame:
+        return self._get(MATERIAL_SALES, read_material_sales)
+
+    @property
+    def company_codes(self) -> DataFrame:
+        return self._get(COMPANY_CODES, read_company_codes)
+
+    def replace(self, **frames: DataFrame) -> "Sources":
+        """A copy with some tables replaced by other DataFrames."""
+        out = Sources(spark=self._spark, paths=self._paths)
+        out._frames = dict(self._frames)
+        out._frames.update(frames)
+        return out
 
     @classmethod
     def read(cls, spark: SparkSession, paths: SourcePaths) -> "Sources":
-        return cls(
-            pnl_lines=read_pnl_lines(spark, paths.pnl_lines),
-            growth_lines=read_growth_lines(spark, paths.growth_lines),
-            material_sales=read_material_sales(spark, paths.material_sales),
-            company_codes=read_company_codes(spark, paths.company_codes),
-        )
+        return cls(spark=spark, paths=paths)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Sources":
