@@ -144,3 +144,24 @@ def mart_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     refresh.refresh_mart(spark, refresh.sources_loaded_before(sources, LAST_REFRESH), target)
     refresh.refresh_mart(spark, sources, target, scope="changed", since=LAST_REFRESH)
     return read_table(spark, target)
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers in six segments by trade-terms and profitability, clustered to a stable assignment."""
+    from finmart.plans.segments import customer_segments as segments
+
+    return segments(_sources(spark, folder).pnl_lines)
+
+
+def pnl_line_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Every P&L line scored for unusual measure combinations within its peer group."""
+    from finmart.plans.anomaly import pnl_line_anomaly_model as model
+
+    return model(_sources(spark, folder).pnl_lines)
+
+
+def growth_effect_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Growth records with missing effects filled, keeping the net sales bridge consistent."""
+    from finmart.plans.imputation import growth_effect_imputation as impute
+
+    return impute(_sources(spark, folder).growth_lines)
