@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finmart import schema as S
+from finmart.functions import sql
 from finmart.functions import (
     add_measures,
     as_measure,
@@ -49,9 +50,35 @@ def pnl_measure_columns() -> list[Column]:
     return cols
 
 
+def pnl_dimension_sql() -> list[str]:
+    """The 48 P&L grouping expressions as SQL, recoded and named for the report."""
+    out = []
+    for name, src in S.PNL_DIMENSIONS:
+        expr = sql.quote(src)
+        if name == "VERSION":
+            expr = sql.decode_version(expr)
+        elif name in S.PNL_SENTINEL_DIMENSIONS:
+            expr = sql.blank_to_sentinel(expr)
+        out.append(sql.aliased(expr, name))
+    return out
+
+
+def pnl_measure_sql() -> list[str]:
+    """The 96 P&L measures as SQL: zero-filled sums, plus commercial investment."""
+    out = []
+    for name, src in S.PNL_MEASURES:
+        expr = sql.commercial_investment() if src is None else sql.sum_or_zero(sql.quote(src))
+        out.append(sql.aliased(sql.as_measure(expr), name))
+    return out
+
+
 def agg_pnl_wide(filtered_lines: DataFrame) -> DataFrame:
-    """Sum filtered P&L lines over 48 dimensions into 96 measures (144 columns)."""
-    return filtered_lines.groupBy(*pnl_dimension_columns()).agg(*pnl_measure_columns())
+    """Sum filtered P&L lines over 48 dimensions into 96 measures (144 columns).
+
+    One SQL statement over the DataFrame, equal to ``groupBy(*dims).agg(*sums)``.
+    """
+    select = ",\n  ".join(pnl_dimension_sql() + pnl_measure_sql())
+    return filtered_lines.sparkSession.sql(f"SELECT {select}\nFROM {{lines}}\nGROUP BY ALL", lines=filtered_lines)
 
 
 def growth_row_splits(growth_lines: DataFrame) -> dict[str, Column]:
@@ -80,11 +107,28 @@ def growth_dimension_columns() -> list[Column]:
     return cols
 
 
+def growth_split_sql() -> dict[str, str]:
+    """Per-row conditional amounts of the growth summary as SQL (see :func:`growth_row_splits`)."""
+    acq = f"{sql.quote('mbcluster')} = {sql.literal(S.CLUSTER_ACQUISITION)}"
+    dis = f"{sql.quote('mbcluster')} = {sql.literal(S.CLUSTER_DISPOSITION)}"
+    parts = " + ".join(sql.quote(c) for c in ("mbnspi", "mbconspi", "mbcusspi"))
+    return {
+        "VOL_ACQ": f"CASE WHEN {acq} THEN `mbsgavol` END",
+        "VOL_DIS": f"CASE WHEN {dis} THEN `mbsgavol` END",
+        "SPI_DISPOSITION": f"CASE WHEN {dis} THEN {parts} END",
+        "FX_DISPOSITION": f"CASE WHEN {dis} THEN `mbsgafx` END",
+    }
+
+
 def agg_growth(growth_lines: DataFrame) -> DataFrame:
-    """Sum growth effects over 17 raw dimensions; sums may be NULL (30 columns)."""
-    splits = growth_row_splits(growth_lines)
-    aggs = []
-    for out, src in S.GROWTH_MEASURES:
-        value = splits[out] if src is None else F.col(src)
-        aggs.append(F.sum(value).alias(out))
-    return growth_lines.groupBy(*growth_dimension_columns()).agg(*aggs)
+    """Sum growth effects over 17 raw dimensions; sums may be NULL (30 columns).
+
+    One SQL statement over the DataFrame, equal to ``groupBy(*dims).agg(*sums)``.
+    """
+    splits = growth_split_sql()
+    dims = [sql.aliased(sql.null_string() if src is None else sql.quote(src), out) for out, src in S.GROWTH_GROUP_DIMENSIONS]
+    sums = [
+        sql.aliased(f"sum({splits[out] if src is None else sql.quote(src)})", out) for out, src in S.GROWTH_MEASURES
+    ]
+    select = ",\n  ".join(dims + sums)
+    return growth_lines.sparkSession.sql(f"SELECT {select}\nFROM {{lines}}\nGROUP BY ALL", lines=growth_lines)

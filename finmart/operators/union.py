@@ -25,41 +25,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finmart import schema as S
-from finmart.functions import (
-    category_or_other,
-    null_string,
-    stamp_build_source,
-    stamp_ingestion_time,
-    zero_measure,
-)
+from finmart.functions import sql
+from finmart.functions import stamp_build_source, stamp_ingestion_time
 from finmart.schema import qcol
 
 CATEGORY_LABELS = ("code", "description")
 
 
-def _category_desc(category_label: str) -> Column:
+def _category_desc(category_label: str) -> str:
     if category_label not in CATEGORY_LABELS:
         raise ValueError(f"category_label must be one of {CATEGORY_LABELS}")
     source = "CATEGORY" if category_label == "code" else "CATEGORY_DESC"
-    return category_or_other(qcol(source))
+    return sql.category_or_other(sql.quote(source))
+
+
+def _project(df: DataFrame, exprs: list[str]) -> DataFrame:
+    """One SQL projection over ``df`` (a single call however wide)."""
+    return df.sparkSession.sql("SELECT " + ",\n  ".join(exprs) + "\nFROM {branch}", branch=df)
 
 
 def pad_pnl_branch(pnl_summary: DataFrame, category_label: str = "code") -> DataFrame:
     """P&L summary projected onto the reporting schema (159 columns)."""
     have = set(pnl_summary.columns)
-    cols = []
+    exprs = []
     for name in S.MART_DIMENSIONS:
         if name == "CATEGORY_DESC":
-            cols.append(_category_desc(category_label).alias(name))
+            exprs.append(sql.aliased(_category_desc(category_label), name))
         elif name in have:
-            cols.append(qcol(name))
+            exprs.append(sql.quote(name))
         else:
-            cols.append(null_string().alias(name))
-    for name in S.GROWTH_MEASURE_NAMES:
-        cols.append(zero_measure().alias(name))
-    for name in S.MART_PNL_MEASURES:
-        cols.append(qcol(name))
-    return pnl_summary.select(*cols)
+            exprs.append(sql.aliased(sql.null_string(), name))
+    exprs += [sql.aliased(sql.zero_measure(), name) for name in S.GROWTH_MEASURE_NAMES]
+    exprs += [sql.quote(name) for name in S.MART_PNL_MEASURES]
+    return _project(pnl_summary, exprs)
 
 
 def pad_growth_branch(
@@ -68,25 +66,23 @@ def pad_growth_branch(
     """Growth summary projected onto the reporting schema (159 columns)."""
     have = set(growth_summary.columns)
     shifted = {} if align_geography else {
-        "Sales Organization": qcol("REGION"),
-        "REGION": qcol("COUNTRY_ABBR"),
-        "COUNTRY_ABBR": null_string(),
+        "Sales Organization": sql.quote("REGION"),
+        "REGION": sql.quote("COUNTRY_ABBR"),
+        "COUNTRY_ABBR": sql.null_string(),
     }
-    cols = []
+    exprs = []
     for name in S.MART_DIMENSIONS:
         if name == "CATEGORY_DESC":
-            cols.append(_category_desc(category_label).alias(name))
+            exprs.append(sql.aliased(_category_desc(category_label), name))
         elif name in shifted:
-            cols.append(shifted[name].alias(name))
+            exprs.append(sql.aliased(shifted[name], name))
         elif name in have:
-            cols.append(qcol(name))
+            exprs.append(sql.quote(name))
         else:
-            cols.append(null_string().alias(name))
-    for name in S.GROWTH_MEASURE_NAMES:
-        cols.append(qcol(name))
-    for name in S.MART_PNL_MEASURES:
-        cols.append(zero_measure().alias(name))
-    return growth_summary.select(*cols)
+            exprs.append(sql.aliased(sql.null_string(), name))
+    exprs += [sql.quote(name) for name in S.GROWTH_MEASURE_NAMES]
+    exprs += [sql.aliased(sql.zero_measure(), name) for name in S.MART_PNL_MEASURES]
+    return _project(growth_summary, exprs)
 
 
 def union_all_facts(pnl_branch: DataFrame, growth_branch: DataFrame) -> DataFrame:

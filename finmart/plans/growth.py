@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finmart import schema as S
+from finmart.functions import sql
 from finmart.functions import (
     add_measures,
     as_measure,
@@ -13,10 +14,8 @@ from finmart.functions import (
     decode_version,
     mask_measure,
     sum_or_zero,
-    zero_if_null,
 )
 from finmart.operators import agg_growth, join_company, join_product_descriptions
-from finmart.schema import qcol
 
 
 def growth_summary(growth_lines: DataFrame, company_codes: DataFrame, material_sales: DataFrame) -> DataFrame:
@@ -29,15 +28,15 @@ def growth_summary(growth_lines: DataFrame, company_codes: DataFrame, material_s
     a raw '' and a raw 'Actual' stay two rows. Sums are zero-filled last.
     """
     labelled = join_product_descriptions(join_company(agg_growth(growth_lines), company_codes), material_sales)
-    cols = []
+    exprs = []
     for name in S.GROWTH_SUMMARY_COLUMNS:
         if name == "VERSION":
-            cols.append(decode_version(qcol(name)).alias(name))
+            exprs.append(sql.aliased(sql.decode_version(sql.quote(name)), name))
         elif name in S.GROWTH_MEASURE_NAMES:
-            cols.append(as_measure(zero_if_null(qcol(name))).alias(name))
+            exprs.append(sql.aliased(sql.as_measure(sql.zero_if_null(sql.quote(name))), name))
         else:
-            cols.append(qcol(name))
-    return labelled.select(*cols)
+            exprs.append(sql.quote(name))
+    return labelled.sparkSession.sql("SELECT " + ",\n  ".join(exprs) + "\nFROM {labelled}", labelled=labelled)
 
 
 def actual_growth_lines(growth_lines: DataFrame) -> DataFrame:

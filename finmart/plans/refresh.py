@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finmart import schema as S
-from finmart.functions import as_measure, decode_version, null_safe_key_match, null_string, sum_or_zero
+from finmart.functions import sql
+from finmart.functions import decode_version, null_safe_key_match, null_string
 from finmart.operators import loaded_before, loaded_since, pnl_reporting_filter
 from finmart.plans.mart import finance_mart, mart_rows
 from finmart.schema import qcol
@@ -140,35 +141,37 @@ def mart_change_report(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per load key, how two versions of the reporting table differ.
 
     Audit columns are ignored. Rows are compared as multisets: both sides are
-    counted per full row in one aggregation, then rolled up per key; a key is
-    reported when any of its rows has different counts on the two sides.
+    counted per full row in one aggregation (partial aggregation first), then
+    rolled up per key; a key is reported when any of its rows has different
+    counts on the two sides. Two shuffles, no join.
     """
-    data_cols = [c for c in S.MART_DIMENSIONS + S.MART_MEASURES]
-    one, zero = F.lit(1), F.lit(0)
-    tagged = before.select(*[qcol(c) for c in data_cols], one.alias("__b"), zero.alias("__a")).unionByName(
-        after.select(*[qcol(c) for c in data_cols], zero.alias("__b"), one.alias("__a"))
-    )
-    per_row = tagged.groupBy(*[qcol(c) for c in data_cols]).agg(
-        F.sum("__b").alias("__nb"), F.sum("__a").alias("__na")
-    )
-    per_key = per_row.groupBy(*[qcol(k) for k in S.LOAD_KEY]).agg(
-        F.sum("__nb").alias("rows_before"),
-        F.sum("__na").alias("rows_after"),
-        as_measure(sum_or_zero(qcol("NET_SALES") * F.col("__nb"))).alias("net_sales_before"),
-        as_measure(sum_or_zero(qcol("NET_SALES") * F.col("__na"))).alias("net_sales_after"),
-        as_measure(sum_or_zero(qcol("NET_SALES_CP") * F.col("__nb"))).alias("net_sales_cp_before"),
-        as_measure(sum_or_zero(qcol("NET_SALES_CP") * F.col("__na"))).alias("net_sales_cp_after"),
-        F.max((F.col("__nb") != F.col("__na")).cast("int")).alias("__changed"),
-    )
-    return per_key.where(F.col("__changed") == 1).select(
-        *[qcol(k) for k in S.LOAD_KEY],
-        F.col("rows_before").cast("bigint"),
-        F.col("rows_after").cast("bigint"),
-        "net_sales_before",
-        "net_sales_after",
-        "net_sales_cp_before",
-        "net_sales_cp_after",
+    data = ", ".join(sql.quote(c) for c in S.MART_DIMENSIONS + S.MART_MEASURES)
+    keys = ", ".join(sql.quote(k) for k in S.LOAD_KEY)
+
+    def side_sum(measure: str, count: str) -> str:
+        return sql.as_measure(sql.sum_or_zero(f"{sql.quote(measure)} * {count}"))
+
+    statement = f"""
+    SELECT {keys},
+      CAST(sum(n_before) AS BIGINT) AS rows_before,
+      CAST(sum(n_after) AS BIGINT) AS rows_after,
+      {side_sum("NET_SALES", "n_before")} AS net_sales_before,
+      {side_sum("NET_SALES", "n_after")} AS net_sales_after,
+      {side_sum("NET_SALES_CP", "n_before")} AS net_sales_cp_before,
+      {side_sum("NET_SALES_CP", "n_after")} AS net_sales_cp_after
+    FROM (
+      SELECT {data}, sum(in_before) AS n_before, sum(in_after) AS n_after
+      FROM (
+        SELECT {data}, 1 AS in_before, 0 AS in_after FROM {{before}}
+        UNION ALL
+        SELECT {data}, 0 AS in_before, 1 AS in_after FROM {{after}}
+      )
+      GROUP BY ALL
     )
+    GROUP BY {keys}
+    HAVING max(CASE WHEN n_before <> n_after THEN 1 ELSE 0 END) = 1
+    """
+    return before.sparkSession.sql(statement, before=before, after=after)
 
 
 def mart_change_report_since(sources: Sources, cutoff) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finmart import schema as S
-from finmart.functions import null_safe_key_match
+from finmart.functions import null_safe_key_match, sql
 from finmart.schema import qcol
 from finmart.session import new_work_path
 
@@ -86,16 +86,16 @@ def load_full(batch: DataFrame, target: str) -> None:
 def sync_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Make ``df`` follow ``schema``: add missing columns as NULL, drop extra ones, cast types."""
     have = {f.name: f for f in df.schema.fields}
-    cols = []
+    exprs = []
     for field in schema.fields:
-        if field.name in have:
-            c = qcol(field.name)
-            if have[field.name].dataType != field.dataType:
-                c = c.cast(field.dataType)
-            cols.append(c.alias(field.name))
+        type_sql = field.dataType.simpleString()
+        if field.name in have and have[field.name].dataType == field.dataType:
+            exprs.append(sql.quote(field.name))
+        elif field.name in have:
+            exprs.append(sql.aliased(f"CAST({sql.quote(field.name)} AS {type_sql})", field.name))
         else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+            exprs.append(sql.aliased(f"CAST(NULL AS {type_sql})", field.name))
+    return df.sparkSession.sql("SELECT " + ", ".join(exprs) + " FROM {table}", table=df)
 
 
 def _same_schema(a: T.StructType, b: T.StructType) -> bool:
