@@ -175,5 +175,11 @@ def mart_change_report(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def mart_change_report_since(sources: Sources, cutoff) -> DataFrame:
-    """Change report between the table built from rows loaded before ``cutoff`` and from all rows."""
-    return mart_change_report(mart_rows(sources_loaded_before(sources, cutoff)), mart_rows(sources))
+    """Change report between the table built from rows loaded before ``cutoff`` and from all rows.
+
+    Only key groups touched by rows loaded since ``cutoff`` can differ, so both
+    sides are built from those groups' source rows alone; the result equals
+    comparing the two full tables.
+    """
+    touched = sources_in_groups(sources, changed_key_groups(sources, cutoff))
+    return mart_change_report(mart_rows(sources_loaded_before(touched, cutoff)), mart_rows(touched))

@@ -123,6 +123,16 @@ def test_change_report_matches_brute_force(spark):
     assert got == expected
 
 
+def test_change_report_on_touched_groups_equals_full_comparison(spark):
+    from finmart.plans.refresh import mart_change_report_since
+
+    sources = Sources.from_folder(spark, os.path.join(data_root(), "odd"))
+    full = mart_change_report(mart_rows(sources_loaded_before(sources, CUTOFF)), mart_rows(sources))
+    fast = mart_change_report_since(sources, CUTOFF)
+    assert Counter(map(tuple, fast.collect())) == Counter(map(tuple, full.collect()))
+    assert fast.count() > 0
+
+
 def test_mart_total_law(spark):
     sources = Sources.from_folder(spark, os.path.join(data_root(), "sf0.001"))
     mart = finance_mart(sources, ingestion_time=dt.datetime(2024, 1, 1))
