@@ -51,7 +51,13 @@ def partition_value(period: Column) -> Column:
 
 
 def with_partition(df: DataFrame, period_column: str = "CALYEARMONTH") -> DataFrame:
-    return df.withColumn(PARTITION_COLUMN, partition_value(qcol(period_column)))
+    """Add the partition helper and rebalance by it before writing.
+
+    The rebalance hint lets AQE gather each period into few tasks (few files
+    per period) while splitting any period larger than the advisory partition
+    size, so one busy month does not land in a single task.
+    """
+    return df.withColumn(PARTITION_COLUMN, partition_value(qcol(period_column))).hint("rebalance", PARTITION_COLUMN)
 
 
 def read_table(spark: SparkSession, target: str) -> DataFrame | None:
