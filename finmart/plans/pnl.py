@@ -67,3 +67,39 @@ def material_lifecycle(pnl_lines: DataFrame) -> DataFrame:
         as_measure(sum_or_zero(F.col("net_sales"))).alias("net_sales"),
         as_measure(sum_or_zero(F.col("tons"))).alias("tons"),
     )
+
+
+def scenario_variance(pnl_lines: DataFrame) -> DataFrame:
+    """Actual net sales and margin against budget and the latest estimates.
+
+    One row per month, company, currency flag and currency with any reported
+    line. Each scenario is a conditional sum over the same reported lines, so
+    the comparison is one aggregation (one shuffle) rather than a join per
+    scenario. Variances are actual minus plan; a month without actuals shows
+    the plan figures and zero actuals.
+    """
+    version = F.col("version")
+
+    def scenario_sum(code: str, amount: str):
+        return as_measure(sum_or_zero(F.when(version == F.lit(code), F.col(amount))))
+
+    totals = pnl_reporting_filter(pnl_lines).groupBy(
+        F.col("calendar_month_year").alias("CALYEARMONTH"),
+        F.col("company_code").alias("COMP_CODE"),
+        F.col("currency_flag").alias("CURRENCY_FLAG"),
+        F.col("currency").alias("CURRENCY"),
+    ).agg(
+        scenario_sum("", "net_sales").alias("actual_net_sales"),
+        scenario_sum("BNY", "net_sales").alias("budget_net_sales"),
+        scenario_sum("E03", "net_sales").alias("mar_le_net_sales"),
+        scenario_sum("E05", "net_sales").alias("may_le_net_sales"),
+        scenario_sum("E09", "net_sales").alias("sep_le_net_sales"),
+        scenario_sum("", "margin").alias("actual_margin"),
+        scenario_sum("BNY", "margin").alias("budget_margin"),
+    )
+    return totals.select(
+        "*",
+        as_measure(F.col("actual_net_sales") - F.col("budget_net_sales")).alias("net_sales_vs_budget"),
+        as_measure(F.col("actual_net_sales") - F.col("sep_le_net_sales")).alias("net_sales_vs_sep_le"),
+        as_measure(F.col("actual_margin") - F.col("budget_margin")).alias("margin_vs_budget"),
+    )

@@ -39,6 +39,11 @@ def material_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     return pnl.material_lifecycle(_sources(spark, folder).pnl_lines)
 
 
+def scenario_variance(spark: SparkSession, folder: str) -> DataFrame:
+    """Actual net sales and margin against budget and latest estimates per month, company and currency."""
+    return pnl.scenario_variance(_sources(spark, folder).pnl_lines)
+
+
 def growth_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Growth effects over 17 dimensions, labelled from the company and product masters."""
     s = _sources(spark, folder)

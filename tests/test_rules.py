@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from decimal import Decimal
 
 from finmart import schema as S
@@ -145,3 +146,38 @@ def test_empty_facts_give_empty_mart_with_full_schema(spark):
     df = finance_mart(sources)
     assert df.columns == S.MART_COLUMNS and len(df.columns) == 161
     assert df.count() == 0
+
+
+def test_reporting_columns_in_published_order():
+    cols = S.MART_COLUMNS
+    assert len(cols) == 161 and len(set(cols)) == 161
+    assert cols[:5] == ["YEAR", "MONTH", "QUARTER", "CALYEARMONTH", "CALYEARQTR"]
+    assert cols[13:17] == ["REGION_ABBR", "Sales Organization", "REGION", "COUNTRY_ABBR"]
+    assert cols[25:27] == ["CATEGORY_DESC", "MBCLUSTER"]
+    assert cols[49] == "Retail Environment / Middleman Description"
+    assert cols[50:52] == ["BASE_VOLUME", "ALL_IN_VOLUME"] and cols[62] == "CUS_SPI"
+    assert cols[63] == "TONS_TOTAL" and cols[78] == "COMMERCIAL_INVESTMENT"
+    assert cols[119:121] == ["Future Advertising", "Division Reserves"]
+    assert cols[158] == "Other (Var non TDC)" and cols[159:] == ["INGESTION_TIME", "BUILD_SOURCE"]
+    assert len({c.lower() for c in cols}) == 161
+
+
+def test_repeated_refresh_changes_only_audit_columns(spark, scratch_dir):
+    import datetime as dt
+    import os
+
+    from finmart.plans.refresh import refresh_mart
+    from finmart.sources.load import read_table
+
+    g = make_growth(spark, [dict(mbsgavol=5, comp_code=None), dict(mbsgavol=7, mbcluster="ACQUISITION")])
+    p = make_pnl(spark, [dict(net_sales=3, customer=None), dict(net_sales=4, sales_office="")])
+    sources = Sources(p, g, _material(spark), _company(spark))
+    target = os.path.join(scratch_dir, "mart")
+    first = dt.datetime(2024, 1, 1)
+    assert refresh_mart(spark, sources, target, ingestion_time=first) == S.BUILD_FULL
+    before = Counter(tuple(r) for r in read_table(spark, target).drop("INGESTION_TIME", "BUILD_SOURCE").collect())
+    assert refresh_mart(spark, sources, target, ingestion_time=dt.datetime(2024, 2, 1)) == S.BUILD_INCREMENTAL
+    after = read_table(spark, target)
+    assert Counter(tuple(r) for r in after.drop("INGESTION_TIME", "BUILD_SOURCE").collect()) == before
+    assert sum(before.values()) == 4
+    assert {r["BUILD_SOURCE"] for r in after.collect()} == {S.BUILD_INCREMENTAL}
