@@ -1,6 +1,6 @@
 """DataFrame operators of the finance model: filters, aggregates, lookups, union, load."""
 
-from finmart.operators.aggregates import agg_growth, agg_pnl_wide, growth_row_splits
+from finmart.operators.aggregates import agg_growth, agg_pnl_wide
 from finmart.operators.filters import (
     actual_group_currency_lines,
     filter_currency_duplicates,
@@ -36,7 +36,6 @@ __all__ = [
     "filter_intercompany",
     "filter_multi_pack",
     "filter_versions",
-    "growth_row_splits",
     "join_company",
     "join_product_descriptions",
     "loaded_before",

@@ -1,6 +1,6 @@
 """Grouped sums of the two facts.
 
-Both are plain ``groupBy().agg()`` with ``sum`` only, so Spark runs a partial
+Both are plain grouped sums, so Spark runs a partial
 (map-side) hash aggregate before the shuffle: a hot company or customer is
 reduced to one partial row per task before anything moves, which is what keeps
 skewed keys cheap. Measures are widened to ``decimal(38,4)`` once, at the end.
@@ -8,46 +8,10 @@ skewed keys cheap. Measures are widened to ``decimal(38,4)`` once, at the end.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from finmart import schema as S
 from finmart.functions import sql
-from finmart.functions import (
-    add_measures,
-    as_measure,
-    blank_to_sentinel,
-    cluster_is,
-    commercial_investment,
-    decode_version,
-    mask_measure,
-    null_string,
-    sum_or_zero,
-)
-
-
-def pnl_dimension_columns() -> list[Column]:
-    """The 48 P&L grouping expressions, recoded and named for the report."""
-    cols = []
-    for out, src in S.PNL_DIMENSIONS:
-        c = F.col(src)
-        if out == "VERSION":
-            c = decode_version(c)
-        elif out in S.PNL_SENTINEL_DIMENSIONS:
-            c = blank_to_sentinel(c)
-        cols.append(c.alias(out))
-    return cols
-
-
-def pnl_measure_columns() -> list[Column]:
-    """The 96 P&L measures: zero-filled sums, plus commercial investment."""
-    cols = []
-    for out, src in S.PNL_MEASURES:
-        if src is None:
-            cols.append(as_measure(commercial_investment()).alias(out))
-        else:
-            cols.append(as_measure(sum_or_zero(F.col(src))).alias(out))
-    return cols
 
 
 def pnl_dimension_sql() -> list[str]:
@@ -81,34 +45,13 @@ def agg_pnl_wide(filtered_lines: DataFrame) -> DataFrame:
     return filtered_lines.sparkSession.sql(f"SELECT {select}\nFROM {{lines}}\nGROUP BY ALL", lines=filtered_lines)
 
 
-def growth_row_splits(growth_lines: DataFrame) -> dict[str, Column]:
-    """Per-row conditional amounts of the growth summary.
+def growth_split_sql() -> dict[str, str]:
+    """Per-row conditional amounts of the growth summary, as SQL.
 
-    Volume is split out for acquisitions and disposals; the disposal price
-    effect adds its three parts first, so one NULL part voids the row.
+    Volume is split out for acquisitions and disposals (exact cluster match);
+    the disposal price effect adds its three parts first, so one NULL part
+    voids the row.
     """
-    cluster = F.col("mbcluster")
-    acq = cluster_is(cluster, S.CLUSTER_ACQUISITION)
-    dis = cluster_is(cluster, S.CLUSTER_DISPOSITION)
-    return {
-        "VOL_ACQ": mask_measure(acq, F.col("mbsgavol")),
-        "VOL_DIS": mask_measure(dis, F.col("mbsgavol")),
-        "SPI_DISPOSITION": mask_measure(dis, add_measures(F.col("mbnspi"), F.col("mbconspi"), F.col("mbcusspi"))),
-        "FX_DISPOSITION": mask_measure(dis, F.col("mbsgafx")),
-    }
-
-
-def growth_dimension_columns() -> list[Column]:
-    """The 17 growth grouping expressions (raw codes, renamed)."""
-    cols = []
-    for out, src in S.GROWTH_GROUP_DIMENSIONS:
-        c = null_string() if src is None else F.col(src)
-        cols.append(c.alias(out))
-    return cols
-
-
-def growth_split_sql() -> dict[str, str]:
-    """Per-row conditional amounts of the growth summary as SQL (see :func:`growth_row_splits`)."""
     acq = f"{sql.quote('mbcluster')} = {sql.literal(S.CLUSTER_ACQUISITION)}"
     dis = f"{sql.quote('mbcluster')} = {sql.literal(S.CLUSTER_DISPOSITION)}"
     parts = " + ".join(sql.quote(c) for c in ("mbnspi", "mbconspi", "mbcusspi"))

@@ -1,6 +1,6 @@
 """Padding and stacking of the two branches into the reporting table.
 
-Each branch is projected onto the full reporting schema with one ``select``
+Each branch is projected onto the full reporting schema with one projection
 (typed NULL dimensions, typed zero measures), then the two are stacked with
 ``unionByName``. Padding happens after aggregation, so no padded column is
 ever shuffled.
@@ -21,13 +21,11 @@ Two options choose between the model as published and a corrected reading:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from finmart import schema as S
 from finmart.functions import sql
 from finmart.functions import stamp_build_source, stamp_ingestion_time
-from finmart.schema import qcol
 
 CATEGORY_LABELS = ("code", "description")
 
@@ -97,13 +95,3 @@ def add_audit_columns(df: DataFrame, incremental: bool = False, ingestion_time=N
         stamp_ingestion_time(ingestion_time).alias("INGESTION_TIME"),
         stamp_build_source(incremental).alias("BUILD_SOURCE"),
     )
-
-
-def project_mart(df: DataFrame) -> DataFrame:
-    """Columns of a reporting frame in published order."""
-    return df.select(*[qcol(c) for c in S.MART_COLUMNS if c in set(df.columns)])
-
-
-def mart_key_columns(prefix: str = "") -> list[Column]:
-    """The load-key columns, optionally read from an aliased frame."""
-    return [F.col(f"{prefix}`{c}`") if prefix else qcol(c) for c in S.LOAD_KEY]

@@ -11,7 +11,6 @@ from finmart.functions import (
     add_measures,
     as_measure,
     cluster_is,
-    decode_version,
     mask_measure,
     sum_or_zero,
 )

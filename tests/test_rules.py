@@ -146,6 +146,9 @@ def test_empty_facts_give_empty_mart_with_full_schema(spark):
     df = finance_mart(sources)
     assert df.columns == S.MART_COLUMNS and len(df.columns) == 161
     assert df.count() == 0
+    from finmart.plans.mart import empty_mart
+
+    assert [(f.name, f.dataType) for f in empty_mart(spark).schema] == [(f.name, f.dataType) for f in df.schema]
 
 
 def test_reporting_columns_in_published_order():
