@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from finmart import schema as S
 from finmart.functions import as_measure, sum_or_zero
+from finmart.sources.load import write_validation_table
 
 
 def _unpivot_levels(df: DataFrame, with_text: bool) -> DataFrame:
@@ -115,7 +116,7 @@ def growth_line_issues(growth_lines: DataFrame, company_codes: DataFrame) -> Dat
     Issues: ``company_null``, ``company_unknown`` (code absent from the master),
     ``product_unassigned`` (a level code NULL, '' or 'NULL') and
     ``measure_null`` (an amount NULL). The growth job itself is unaffected;
-    write the result with :func:`finmart.sources.load.write_validation_table`.
+    :func:`validate_growth_lines` writes the result to a validation table.
     """
     known = company_codes.select(F.col("comp_code").alias("_known_code")).distinct()
     flagged = growth_lines.join(known, growth_lines["comp_code"] == known["_known_code"], "left")
@@ -134,3 +135,13 @@ def growth_line_issues(growth_lines: DataFrame, company_codes: DataFrame) -> Dat
         F.col(S.GROWTH_LOAD_TIME).alias("LOAD_TS"),
         F.explode(F.filter(issues, lambda x: x.isNotNull())).alias("issue"),
     )
+
+
+def validate_growth_lines(growth_lines: DataFrame, company_codes: DataFrame, issues_target: str, mode: str = "overwrite") -> DataFrame:
+    """Write the issues of these growth records to a validation table; return every record unchanged.
+
+    The growth job continues with all records (issues are reported, never
+    filtered out), so labelling and totals are not affected by validation.
+    """
+    write_validation_table(growth_line_issues(growth_lines, company_codes), issues_target, mode=mode)
+    return growth_lines

@@ -144,3 +144,15 @@ def test_mart_total_law(spark):
                                                      sources.material_sales).count()
     nulls = mart.select([F.sum(F.col(f"`{m}`").isNull().cast("int")) for m in S.MART_MEASURES]).collect()[0]
     assert all(v == 0 for v in nulls)
+
+
+def test_validation_table_keeps_growth_rows(spark, scratch_dir):
+    from finmart.plans.audits import growth_line_issues, validate_growth_lines
+
+    sources = Sources.from_folder(spark, os.path.join(data_root(), "odd"))
+    target = os.path.join(scratch_dir, "issues")
+    passed = validate_growth_lines(sources.growth_lines, sources.company_codes, target)
+    assert passed.count() == sources.growth_lines.count()
+    stored = Counter(tuple(r) for r in spark.read.parquet(target).collect())
+    expected = Counter(tuple(r) for r in growth_line_issues(sources.growth_lines, sources.company_codes).collect())
+    assert stored == expected and len(stored) > 0
