@@ -30,19 +30,33 @@ GROWTH_COLUMNS = (
 )
 
 
+# Marks a source given by catalog name rather than by path.
+TABLE_PREFIX = "table:"
+
+
 class MissingColumnsError(ValueError):
     """A source lacks columns that the model reads."""
 
 
 @dataclass(frozen=True)
 class SourcePaths:
-    """Locations of the four sources; any Spark-readable Parquet path or glob."""
+    """Locations of the four sources: Parquet paths or globs, or catalog names (see :meth:`in_catalog`)."""
 
     pnl_lines: str
     growth_lines: str
     material_sales: str
     company_codes: str
 
+    @classmethod
+    def in_catalog(cls, pnl_lines: str, growth_lines: str, material_sales: str, company_codes: str) -> "SourcePaths":
+        """Sources that are catalog tables or views, by name."""
+        return cls(
+            pnl_lines=TABLE_PREFIX + pnl_lines,
+            growth_lines=TABLE_PREFIX + growth_lines,
+            material_sales=TABLE_PREFIX + material_sales,
+            company_codes=TABLE_PREFIX + company_codes,
+        )
+
     @classmethod
     def in_folder(cls, folder: str) -> "SourcePaths":
         """Sources stored as ``<folder>/<table>.parquet``."""
@@ -64,6 +78,9 @@ def require_columns(df: DataFrame, columns: list[str], table: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet path or glob, or ``table:<name>`` for a catalog table or view."""
+    if path.startswith(TABLE_PREFIX):
+        return spark.table(path[len(TABLE_PREFIX):])
     return spark.read.parquet(path)
 
 

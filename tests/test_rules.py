@@ -184,3 +184,26 @@ def test_repeated_refresh_changes_only_audit_columns(spark, scratch_dir):
     assert Counter(tuple(r) for r in after.drop("INGESTION_TIME", "BUILD_SOURCE").collect()) == before
     assert sum(before.values()) == 4
     assert {r["BUILD_SOURCE"] for r in after.collect()} == {S.BUILD_INCREMENTAL}
+
+
+def test_sources_from_catalog_and_missing_columns(spark, sf0001):
+    import os
+
+    import pytest
+
+    from finmart.sources import MissingColumnsError, SourcePaths
+    from finmart.sources.tables import SourcePaths as Paths
+
+    names = {}
+    for table in ("pnl_lines", "growth_lines", "material_sales", "company_codes"):
+        spark.read.parquet(os.path.join(sf0001, f"{table}.parquet")).createOrReplaceTempView(f"catalog_{table}")
+        names[table] = f"catalog_{table}"
+    from_catalog = Sources.read(spark, SourcePaths.in_catalog(**names))
+    from_files = Sources.from_folder(spark, sf0001)
+    assert growth_summary(from_catalog.growth_lines, from_catalog.company_codes, from_catalog.material_sales).count() == \
+        growth_summary(from_files.growth_lines, from_files.company_codes, from_files.material_sales).count()
+    spark.read.parquet(os.path.join(sf0001, "growth_lines.parquet")).drop("mbsgafx").createOrReplaceTempView("narrow_growth")
+    broken = Sources.read(spark, Paths.in_catalog(names["pnl_lines"], "narrow_growth", names["material_sales"],
+                                                  names["company_codes"]))
+    with pytest.raises(MissingColumnsError, match="mbsgafx"):
+        broken.growth_lines
