@@ -86,9 +86,23 @@ def sources_loaded_before(sources: Sources, cutoff) -> Sources:
 def sources_in_groups(sources: Sources, groups: DataFrame) -> Sources:
     """Only the source rows whose load key is one of ``groups`` (NULL equal to NULL).
 
-    A left-semi join on the 16 key columns; AQE splits a skewed key partition.
+    The period is part of the key, so each fact is first cut to the touched
+    periods with an ``IN`` filter that reaches the Parquet scan (row groups and
+    period partitions outside it are skipped); the periods are a calendar, a
+    few hundred values at most. The remaining rows are matched to the groups
+    by a left-semi join on the 16 key columns, which AQE broadcasts when the
+    group set is small and splits when one key is skewed.
     """
     keys = groups.select(*[qcol(k).alias(f"__g{i}") for i, k in enumerate(S.LOAD_KEY)]).distinct()
+    periods = [r[0] for r in groups.select(qcol("CALYEARMONTH")).distinct().collect()]
+    has_null_period = any(p is None for p in periods)
+    periods = [p for p in periods if p is not None]
+
+    def in_periods(df: DataFrame, period_col: str) -> DataFrame:
+        cond = F.col(period_col).isin(*periods) if periods else F.lit(False)
+        if has_null_period:
+            cond = cond | F.col(period_col).isNull()
+        return df.where(cond)
 
     def restrict(df: DataFrame, key_cols: list[Column]) -> DataFrame:
         keyed = df.select("*", *[c.alias(f"__k{i}") for i, c in enumerate(key_cols)])
@@ -98,8 +112,8 @@ def sources_in_groups(sources: Sources, groups: DataFrame) -> Sources:
         return keyed.join(keys, cond, "left_semi").drop(*[f"__k{i}" for i in range(len(key_cols))])
 
     return sources.replace(
-        pnl_lines=restrict(sources.pnl_lines, pnl_load_key()),
-        growth_lines=restrict(sources.growth_lines, growth_load_key()),
+        pnl_lines=restrict(in_periods(sources.pnl_lines, "calendar_month_year"), pnl_load_key()),
+        growth_lines=restrict(in_periods(sources.growth_lines, "calmonth"), growth_load_key()),
     )
 
 
