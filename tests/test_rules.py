@@ -207,3 +207,13 @@ def test_sources_from_catalog_and_missing_columns(spark, sf0001):
                                                   names["company_codes"]))
     with pytest.raises(MissingColumnsError, match="mbsgafx"):
         broken.growth_lines
+
+
+def test_category_label_from_description(spark):
+    df = make_pnl(spark, [dict(category="CAT3", category_description="Snacks"),
+                          dict(category="CAT4", category_description="NULL"),
+                          dict(category=None, category_description=None)])
+    g = make_growth(spark, [dict(zcategry="CAT1"), dict(zcategry="CAT9")])
+    sources = Sources(df, g, _material(spark), _company(spark))
+    got = sorted(r["CATEGORY_DESC"] for r in mart_rows(sources, category_label="description").collect())
+    assert got == sorted(["Snacks", "Other", "Other", "Category 1", "Other"])
