@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 AMOUNT_TYPE = T.DecimalType(18, 4)
+AMOUNT_SQL = "DECIMAL(18,4)"
 EFFECTS = ("mbsgavol", "mbsgaasp", "mbsgafx")
 PRICE_PARTS = ("mbnspi", "mbconspi", "mbcusspi")
 CP, PP = "mbns_cp", "mbns_pp"
@@ -38,20 +39,6 @@ NARROW_GROUP = ("comp_code", "zsubbr", "calyear", "currency")
 WIDE_GROUP = ("comp_code", "calyear", "currency")
 
 
-def _sum_known(cols: list[Column]) -> Column:
-    total = F.lit(0).cast(AMOUNT_TYPE)
-    for c in cols:
-        total = total + F.coalesce(c, F.lit(0).cast(AMOUNT_TYPE))
-    return total
-
-
-def _n_null(cols: list[str]) -> Column:
-    total = F.lit(0)
-    for c in cols:
-        total = total + F.col(c).isNull().cast("int")
-    return total
-
-
 def _group_stats(df: DataFrame, group: tuple[str, ...], tag: str) -> DataFrame:
     """Per related group: absolute sizes of effects and parts, and effect-to-net-sales rates."""
     aggs = [F.sum(F.abs(F.col(c))).cast("double").alias(f"{tag}_abs_{c}") for c in EFFECTS + PRICE_PARTS]
@@ -74,38 +61,56 @@ def _attach(df: DataFrame, stats: DataFrame, group: tuple[str, ...], tag: str) -
     return df.join(stats, cond, "left").drop(*[f"__{tag}_{c}" for c in group])
 
 
-def _allocate(total: Column, members: tuple[str, ...], weight_sets: list[dict[str, Column]]) -> dict[str, Column]:
-    """Split ``total`` over the NULL members by the first weight set that has weight; last takes the rest."""
-    missing = {m: F.col(m).isNull() for m in members}
+def _num(value) -> str:
+    return "CAST(NULL AS DOUBLE)" if value is None else f"CAST({float(value)!r} AS DOUBLE)"
+
+
+def _known_sum(cols) -> str:
+    return " + ".join(f"coalesce({c}, CAST(0 AS {AMOUNT_SQL}))" for c in cols)
+
+
+def _n_null(cols) -> str:
+    return " + ".join(f"CAST({c} IS NULL AS INT)" for c in cols)
 
-    def mass(ws):
-        s = F.lit(0.0)
-        for m in members:
-            s = s + F.when(missing[m], F.coalesce(ws[m], F.lit(0.0))).otherwise(F.lit(0.0))
-        return s
 
-    share = {}
+def _allocation_steps(members: tuple[str, ...], total: str, weight_sets: list[dict[str, str]], tag: str) -> list[str]:
+    """SQL projections that split ``total`` over the NULL ``members``.
+
+    Shares follow the first weight set with weight on the missing members,
+    else equal shares; every missing member but the last gets its rounded
+    portion and the last takes the remainder, so the parts add up exactly.
+    """
+    masses = []
+    for k, ws in enumerate(weight_sets):
+        terms = " + ".join(f"CASE WHEN {m} IS NULL THEN coalesce({ws[m]}, 0D) ELSE 0D END" for m in members)
+        masses.append(f"{terms} AS {tag}_mass{k}")
+    shares = []
     for m in members:
-        expr = None
-        for ws in weight_sets:
-            cond = mass(ws) > 0
-            val = F.coalesce(ws[m], F.lit(0.0)) / mass(ws)
-            expr = F.when(cond, val) if expr is None else expr.when(cond, val)
-        n_missing = _n_null(list(members)).cast("double")
-        share[m] = expr.otherwise(F.lit(1.0) / n_missing)
-
-    out = {}
-    allocated_so_far = F.lit(0).cast(AMOUNT_TYPE)
-    # The last NULL member (in a fixed order) takes whatever the others leave.
+        whens = " ".join(
+            f"WHEN {tag}_mass{k} > 0 THEN coalesce({ws[m]}, 0D) / {tag}_mass{k}" for k, ws in enumerate(weight_sets)
+        )
+        shares.append(f"CASE {whens} ELSE 1D / nullif({_n_null(members)}, 0) END AS {tag}_share_{m}")
+    portions = [f"CAST(CAST({total} AS DOUBLE) * {tag}_share_{m} AS {AMOUNT_SQL}) AS {tag}_portion_{m}" for m in members]
+    allocs = []
     for i, m in enumerate(members):
-        later_missing = F.lit(False)
-        for later in members[i + 1:]:
-            later_missing = later_missing | missing[later]
-        portion = (total.cast("double") * share[m]).cast(AMOUNT_TYPE)
-        value = F.when(later_missing, portion).otherwise(total - allocated_so_far)
-        out[m] = F.when(missing[m], value.cast(AMOUNT_TYPE))
-        allocated_so_far = allocated_so_far + F.coalesce(out[m], F.lit(0).cast(AMOUNT_TYPE))
-    return out
+        later = " OR ".join(f"{x} IS NULL" for x in members[i + 1:]) or "FALSE"
+        earlier = "".join(
+            f" - CASE WHEN {x} IS NULL THEN {tag}_portion_{x} ELSE CAST(0 AS {AMOUNT_SQL}) END" for x in members[:i]
+        )
+        allocs.append(
+            f"CASE WHEN {m} IS NULL THEN CAST(CASE WHEN {later} THEN {tag}_portion_{m} ELSE {total}{earlier} END"
+            f" AS {AMOUNT_SQL}) END AS {tag}_alloc_{m}"
+        )
+    return [", ".join(masses), ", ".join(shares), ", ".join(portions), ", ".join(allocs)]
+
+
+def _chain(steps: list[tuple[str, str]]) -> str:
+    """A CTE chain: each (select list, purpose) step selects from the previous one."""
+    ctes, prev = [], "{rows}"
+    for i, (select, _) in enumerate(steps):
+        ctes.append(f"s{i} AS (SELECT {select} FROM {prev})")
+        prev = f"s{i}"
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM {prev}"
 
 
 def impute_growth_effects(growth_lines: DataFrame) -> DataFrame:
@@ -119,103 +124,104 @@ def impute_growth_effects(growth_lines: DataFrame) -> DataFrame:
         "*", F.array().cast("array<string>").alias("imputed"), F.lit(None).cast("string").alias("imputation_method")
     )
     gaps = growth_lines.where(any_missing)
-
     narrow = _group_stats(growth_lines, NARROW_GROUP, "n")
     wide = _group_stats(growth_lines, WIDE_GROUP, "w")
-    everyone = growth_lines.agg(
-        *[F.sum(F.abs(F.col(c))).cast("double").alias(f"a_abs_{c}") for c in EFFECTS + PRICE_PARTS],
-        *[
-            (
-                F.sum(F.when(F.col(e).isNotNull() & F.col(PP).isNotNull(), F.col(e))).cast("double")
-                / F.sum(F.when(F.col(e).isNotNull() & F.col(PP).isNotNull(), F.col(PP))).cast("double")
-            ).alias(f"a_rate_{e}")
-            for e in EFFECTS
-        ],
-    ).collect()[0].asDict()  # one row of fixed width
+    everyone = _group_stats(growth_lines, (), "a").collect()[0].asDict()  # one row of fixed width
     rows = _attach(_attach(gaps, narrow, NARROW_GROUP, "n"), wide, WIDE_GROUP, "w")
-    # Which amounts were missing on arrival, fixed before any is filled.
-    rows = rows.select("*", *[F.col(c).isNull().alias(f"__was_null_{c}") for c in amounts])
-
-    def lit(v):
-        return F.lit(v).cast("double")
 
     def weights(cols):
         return [
-            {c: F.col(f"n_abs_{c}") for c in cols},
-            {c: F.col(f"w_abs_{c}") for c in cols},
-            {c: lit(everyone[f"a_abs_{c}"]) for c in cols},
+            {c: f"n_abs_{c}" for c in cols},
+            {c: f"w_abs_{c}" for c in cols},
+            {c: _num(everyone[f"a_abs_{c}"]) for c in cols},
         ]
 
-    orig_missing = {c: F.col(f"__was_null_{c}") for c in amounts}
-    # 1. price effect from its parts
-    parts_known = ~(orig_missing["mbnspi"] | orig_missing["mbconspi"] | orig_missing["mbcusspi"])
-    rows = rows.withColumn(
-        "mbsgaasp",
-        F.when(orig_missing["mbsgaasp"] & parts_known, _sum_known([F.col(p) for p in PRICE_PARTS]).cast(AMOUNT_TYPE))
-        .otherwise(F.col("mbsgaasp")),
-    ).withColumn("__step1", orig_missing["mbsgaasp"] & parts_known)
-
-    # 2-4. the bridge
-    n_eff = _n_null(list(EFFECTS))
-    open_bridge = F.col(CP).isNull() | F.col(PP).isNull()
-    residual = F.col(CP) - F.col(PP) - _sum_known([F.col(e) for e in EFFECTS])
-    alloc = _allocate(residual, EFFECTS, weights(EFFECTS))
-    rate = {
-        e: F.coalesce(F.col(f"n_rate_{e}"), F.col(f"w_rate_{e}"), lit(everyone[f"a_rate_{e}"])) for e in EFFECTS
+    carried = rows.columns + [f"was_null_{a}" for a in amounts]
+
+    def keep(*drop: str) -> str:
+        """The record, statistics and arrival flags, without ``drop``."""
+        return ", ".join(c for c in carried if c not in drop)
+
+    flags = ", ".join(f"{c} IS NULL AS was_null_{c}" for c in amounts)
+    parts_known = " AND ".join(f"NOT was_null_{p}" for p in PRICE_PARTS)
+    effect_rate = {
+        e: f"coalesce(n_rate_{e}, w_rate_{e}, {_num(everyone[f'a_rate_{e}'])})" for e in EFFECTS
     }
-    base = F.coalesce(F.col(PP), F.col(CP)).cast("double")
-    filled = {}
-    for e in EFFECTS:
-        closed = F.when(n_eff == 1, residual.cast(AMOUNT_TYPE)).otherwise(alloc[e])
-        from_rate = (rate[e] * base).cast(AMOUNT_TYPE)
-        filled[e] = F.when(F.col(e).isNotNull(), F.col(e)).when(~open_bridge, closed).otherwise(from_rate)
-    method = (
-        F.when(F.col("__step1"), F.lit("price_parts"))
-        .when((n_eff == 1) & ~open_bridge, F.lit("bridge"))
-        .when((n_eff >= 2) & ~open_bridge, F.lit("allocated"))
-        .when((n_eff >= 1) & open_bridge & base.isNotNull(), F.lit("group_rate"))
+    steps: list[tuple[str, str]] = [
+        (f"*, {flags}", "flags"),
+        # 1. price effect from its parts
+        (
+            f"{keep('mbsgaasp')}, CASE WHEN was_null_mbsgaasp AND {parts_known} "
+            f"THEN CAST({_known_sum(PRICE_PARTS)} AS {AMOUNT_SQL}) ELSE mbsgaasp END AS mbsgaasp, "
+            f"was_null_mbsgaasp AND {parts_known} AS from_parts",
+            "price",
+        ),
+        # 2-4. the bridge: residual and counts
+        (
+            f"*, {_n_null(EFFECTS)} AS n_eff, ({CP} IS NULL OR {PP} IS NULL) AS open_bridge, "
+            f"{CP} - {PP} - ({_known_sum(EFFECTS)}) AS residual, "
+            f"CAST(coalesce({PP}, {CP}) AS DOUBLE) AS base",
+            "bridge",
+        ),
+    ]
+    steps += [(f"*, {sel}", "alloc") for sel in _allocation_steps(EFFECTS, "residual", weights(EFFECTS), "e")]
+    filled = ", ".join(
+        f"CASE WHEN {e} IS NOT NULL THEN {e} WHEN NOT open_bridge THEN "
+        f"CASE WHEN n_eff = 1 THEN CAST(residual AS {AMOUNT_SQL}) ELSE e_alloc_{e} END "
+        f"ELSE CAST({effect_rate[e]} * base AS {AMOUNT_SQL}) END AS new_{e}"
+        for e in EFFECTS
     )
-    rows = rows.select("*", method.alias("__method"), *[filled[e].alias(f"__{e}") for e in EFFECTS])
-    rows = rows.drop(*EFFECTS).withColumnsRenamed({f"__{e}": e for e in EFFECTS})
-    effects_sum = _sum_known([F.col(e) for e in EFFECTS])
-    all_effects = F.col("mbsgavol").isNotNull() & F.col("mbsgaasp").isNotNull() & F.col("mbsgafx").isNotNull()
-    rows = rows.withColumn(
-        CP, F.when(F.col(CP).isNull() & F.col(PP).isNotNull() & all_effects, (F.col(PP) + effects_sum).cast(AMOUNT_TYPE)).otherwise(F.col(CP))
-    ).withColumn(
-        PP, F.when(F.col(PP).isNull() & F.col(CP).isNotNull() & all_effects, (F.col(CP) - effects_sum).cast(AMOUNT_TYPE)).otherwise(F.col(PP))
+    method = (
+        "CASE WHEN from_parts THEN 'price_parts' "
+        "WHEN n_eff = 1 AND NOT open_bridge THEN 'bridge' "
+        "WHEN n_eff >= 2 AND NOT open_bridge THEN 'allocated' "
+        "WHEN n_eff >= 1 AND open_bridge AND base IS NOT NULL THEN 'group_rate' END"
     )
-    rows = rows.withColumn(
-        "__method",
-        F.coalesce(
-            F.col("__method"),
-            F.when((orig_missing[CP] | orig_missing[PP]) & F.col(CP).isNotNull() & F.col(PP).isNotNull(), F.lit("bridge")),
-        ),
+    steps.append((f"*, {filled}, {method} AS method", "effects"))
+    effects = ", ".join(f"new_{e} AS {e}" for e in EFFECTS)
+    steps.append((f"{keep(*EFFECTS)}, {effects}, method", "replace"))
+    all_effects = " AND ".join(f"{e} IS NOT NULL" for e in EFFECTS)
+    effect_sum = " + ".join(EFFECTS)
+    steps.append(
+        (
+            f"{keep(CP, PP)}, method, "
+            f"CASE WHEN {CP} IS NULL AND {PP} IS NOT NULL AND {all_effects} "
+            f"THEN CAST({PP} + {effect_sum} AS {AMOUNT_SQL}) ELSE {CP} END AS {CP}, "
+            f"CASE WHEN {PP} IS NULL AND {CP} IS NOT NULL AND {all_effects} "
+            f"THEN CAST({CP} - ({effect_sum}) AS {AMOUNT_SQL}) ELSE {PP} END AS {PP}",
+            "net_sales",
+        )
     )
-
-    # 5. price parts from the price effect
-    n_parts = _n_null(list(PRICE_PARTS))
-    part_residual = F.col("mbsgaasp") - _sum_known([F.col(p) for p in PRICE_PARTS])
-    part_alloc = _allocate(part_residual, PRICE_PARTS, weights(PRICE_PARTS))
-    part_filled = {
-        p: F.when(F.col(p).isNotNull(), F.col(p)).when(
-            F.col("mbsgaasp").isNotNull(), F.when(n_parts == 1, part_residual.cast(AMOUNT_TYPE)).otherwise(part_alloc[p])
+    steps.append(
+        (
+            f"*, coalesce(method, CASE WHEN (was_null_{CP} OR was_null_{PP}) AND {CP} IS NOT NULL "
+            f"AND {PP} IS NOT NULL THEN 'bridge' END) AS method2, "
+            f"mbsgaasp - ({_known_sum(PRICE_PARTS)}) AS part_residual, {_n_null(PRICE_PARTS)} AS n_parts",
+            "parts",
         )
-        for p in PRICE_PARTS
-    }
-    rows = rows.select("*", *[part_filled[p].alias(f"__{p}") for p in PRICE_PARTS])
-    rows = rows.drop(*PRICE_PARTS).withColumnsRenamed({f"__{p}": p for p in PRICE_PARTS})
-    rows = rows.withColumn(
-        "__method",
-        F.coalesce(F.col("__method"), F.when((n_parts >= 1) & F.col("mbsgaasp").isNotNull(), F.lit("price_parts"))),
     )
-
-    imputed = F.filter(
-        F.array(*[F.when(orig_missing[c] & F.col(c).isNotNull(), F.lit(c)) for c in amounts]), lambda x: x.isNotNull()
+    steps += [(f"*, {sel}", "palloc") for sel in _allocation_steps(PRICE_PARTS, "part_residual", weights(PRICE_PARTS), "p")]
+    parts = ", ".join(
+        f"CASE WHEN {p} IS NOT NULL THEN {p} WHEN mbsgaasp IS NOT NULL THEN "
+        f"CASE WHEN n_parts = 1 THEN CAST(part_residual AS {AMOUNT_SQL}) ELSE p_alloc_{p} END END AS new_{p}"
+        for p in PRICE_PARTS
     )
-    cols = growth_lines.columns
-    repaired = rows.select(
-        *[F.col(c) for c in cols], imputed.alias("imputed"), F.col("__method").alias("imputation_method")
+    steps.append((f"*, {parts}", "part_values"))
+    imputed = ", ".join(f"CASE WHEN was_null_{c} AND new_{c} IS NOT NULL THEN '{c}' END" for c in amounts)
+    final_cols = []
+    for c in growth_lines.columns:
+        final_cols.append(f"new_{c} AS {c}" if c in PRICE_PARTS else c)
+    renamed = ", ".join(f"{c} AS new_{c}" for c in EFFECTS + (CP, PP))
+    steps.append((f"*, {renamed}", "names"))
+    steps.append(
+        (
+            f"{', '.join(final_cols)}, filter(array({imputed}), x -> x IS NOT NULL) AS imputed, "
+            f"coalesce(method2, CASE WHEN n_parts >= 1 AND mbsgaasp IS NOT NULL THEN 'price_parts' END) "
+            f"AS imputation_method",
+            "final",
+        )
     )
+    repaired = rows.sparkSession.sql(_chain(steps), rows=rows)
     return complete.unionByName(repaired)
 
 
