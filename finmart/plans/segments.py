@@ -44,22 +44,17 @@ def customer_features(pnl_lines: DataFrame) -> DataFrame:
     )
 
 
-def _sq_distance(center: tuple[float, ...]) -> Column:
-    total = None
-    for name, value in zip(FEATURES, center):
-        term = (F.col(name) - F.lit(float(value))) ** 2
-        total = term if total is None else total + term
-    return total
+def _sq_distance(center: tuple[float, ...]) -> str:
+    """Squared Euclidean distance to ``center`` as SQL text."""
+    return " + ".join(f"POW({name} - CAST({float(value)!r} AS DOUBLE), 2)" for name, value in zip(FEATURES, center))
 
 
 def _nearest(centers: list[tuple[float, ...]]) -> Column:
     """Index of the nearest centre (lowest index on ties), as an int column."""
-    distances = [_sq_distance(c) for c in centers]
-    best = F.least(*distances) if len(distances) > 1 else distances[0]
-    expr = None
-    for i, d in enumerate(distances):
-        expr = F.when(d == best, F.lit(i)) if expr is None else expr.when(d == best, F.lit(i))
-    return expr.cast("int")
+    distances = [f"({_sq_distance(c)})" for c in centers]
+    best = f"least({', '.join(distances)})" if len(distances) > 1 else distances[0]
+    whens = " ".join(f"WHEN {d} = {best} THEN {i}" for i, d in enumerate(distances))
+    return F.expr(f"CAST(CASE {whens} END AS INT)")
 
 
 def _centroids(assigned: DataFrame, column: str, k: int) -> tuple[list, list[int]]:
@@ -124,11 +119,8 @@ def segment_customers(features: DataFrame, k: int = 6, seed: int = 7, max_iter:
 
 
 def _sq_distance_to_assigned(centers: list[tuple[float, ...]]) -> Column:
-    expr = None
-    for i, c in enumerate(centers):
-        d = _sq_distance(c)
-        expr = F.when(F.col("seg") == i, d) if expr is None else expr.when(F.col("seg") == i, d)
-    return expr
+    whens = " ".join(f"WHEN seg = {i} THEN {_sq_distance(c)}" for i, c in enumerate(centers))
+    return F.expr(f"CASE {whens} END")
 
 
 def customer_segments(pnl_lines: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
