@@ -1,6 +1,6 @@
 """Master-data lookups and the left joins that label growth rows.
 
-The masters are fixed-size reference tables (tens of companies, thousands of
+The masters are fixed-size tables (tens of companies, thousands of
 materials), so the joins run after the growth aggregation and carry no hint:
 Catalyst broadcasts a master when its estimated size is under
 ``spark.sql.autoBroadcastJoinThreshold`` and AQE re-checks with runtime sizes,
