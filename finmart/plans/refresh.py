@@ -188,12 +188,116 @@ def mart_change_report(before: DataFrame, after: DataFrame) -> DataFrame:
     return before.sparkSession.sql(statement, before=before, after=after)
 
 
+def _pnl_changes(lines: DataFrame, cutoff) -> DataFrame:
+    """Per load key of the P&L branch: rows and net sales before and after, and whether any row changed.
+
+    One aggregation per P&L group computes every zero-filled amount over all
+    lines and over lines loaded before ``cutoff``; a group's reporting row
+    differs between the sides when it is new or any amount changed.
+    """
+    from finmart.operators.aggregates import pnl_dimension_sql
+
+    amounts = sorted({src for _, src in S.PNL_MEASURES if src} | set(S.COMMERCIAL_INVESTMENT_PARTS))
+    flagged = pnl_reporting_filter(lines).withColumn("__before", F.col(S.PNL_LOAD_TIME) < F.lit(cutoff))
+    sums = []
+    for a in amounts:
+        q = sql.quote(a)
+        sums.append(f"{sql.sum_or_zero(f'CASE WHEN __before THEN {q} END')} AS `b_{a}`")
+        sums.append(f"{sql.sum_or_zero(q)} AS `a_{a}`")
+    groups = lines.sparkSession.sql(
+        "SELECT " + ", ".join(pnl_dimension_sql() + sums) + ", count_if(__before) AS n_before"
+        " FROM {lines} GROUP BY ALL",
+        lines=flagged,
+    )
+    differs = " OR ".join([f"`b_{a}` <> `a_{a}`" for a in amounts] + ["n_before = 0"])
+    return _roll_up_changes(groups, differs, "`b_net_sales`", "`a_net_sales`", None, None, "1")
+
+
+def _growth_changes(sources: Sources, cutoff) -> DataFrame:
+    """Per load key of the growth branch, as :func:`_pnl_changes`.
+
+    A growth group becomes one reporting row per combination of matching
+    master rows; that multiplicity is the product of per-code match counts
+    (1 for a miss), the same on both sides, so no row is fanned out.
+    """
+    from finmart.operators.aggregates import growth_split_sql
+
+    splits = growth_split_sql()
+    flagged = sources.growth_lines.withColumn("__before", F.col(S.GROWTH_LOAD_TIME) < F.lit(cutoff))
+    dims = [sql.aliased(sql.null_string() if src is None else sql.quote(src), out) for out, src in S.GROWTH_GROUP_DIMENSIONS]
+    measures = {out: (splits[out] if src is None else sql.quote(src)) for out, src in S.GROWTH_MEASURES}
+    sums = []
+    for out, expr in measures.items():
+        sums.append(f"{sql.sum_or_zero(f'CASE WHEN __before THEN {expr} END')} AS `b_{out}`")
+        sums.append(f"{sql.sum_or_zero(expr)} AS `a_{out}`")
+    groups = flagged.sparkSession.sql(
+        "SELECT " + ", ".join(dims + sums) + ", count_if(__before) AS n_before FROM {lines} GROUP BY ALL",
+        lines=flagged,
+    )
+    company_counts = (
+        sources.company_codes.where(F.col("comp_code").isNotNull())
+        .groupBy(F.col("comp_code").alias("COMP_CODE"))
+        .agg(F.count(F.lit(1)).alias("__m_company"))
+    )
+    counted = groups.join(company_counts, on="COMP_CODE", how="left")
+    factors = ["coalesce(__m_company, 1)"]
+    for level, code_col, text_col, code_name, _ in S.PRODUCT_LEVELS:
+        level_counts = (
+            sources.material_sales.where(F.col(code_col).isNotNull())
+            .select(F.col(code_col).alias(code_name), F.col(text_col))
+            .distinct()
+            .groupBy(code_name)
+            .agg(F.count(F.lit(1)).alias(f"__m_{level}"))
+        )
+        counted = counted.join(level_counts, on=code_name, how="left")
+        factors.append(f"coalesce(__m_{level}, 1)")
+    with_version = counted.withColumn("VERSION", decode_version(F.col("VERSION")))
+    differs = " OR ".join([f"`b_{m}` <> `a_{m}`" for m in measures] + ["n_before = 0"])
+    return _roll_up_changes(
+        with_version, differs, None, None, "`b_NET_SALES_CP`", "`a_NET_SALES_CP`", " * ".join(factors)
+    )
+
+
+def _roll_up_changes(groups: DataFrame, differs: str, ns_b, ns_a, cp_b, cp_a, multiplicity: str) -> DataFrame:
+    """Per load key: row counts and totals on each side, kept where any row differs.
+
+    Key columns a branch does not have are NULL in the reporting table.
+    """
+    have = set(groups.columns)
+    key_exprs = [sql.quote(k) if k in have else sql.null_string() for k in S.LOAD_KEY]
+    keys = ", ".join(key_exprs)
+    named_keys = ", ".join(sql.aliased(e, k) for e, k in zip(key_exprs, S.LOAD_KEY))
+
+    def total(expr, before: bool) -> str:
+        if expr is None:
+            return sql.zero_measure()
+        weight = f"CASE WHEN n_before > 0 THEN {multiplicity} ELSE 0 END" if before else multiplicity
+        return sql.as_measure(sql.sum_or_zero(f"{expr} * ({weight})"))
+
+    statement = f"""
+    SELECT {named_keys},
+      CAST(sum(CASE WHEN n_before > 0 THEN {multiplicity} ELSE 0 END) AS BIGINT) AS rows_before,
+      CAST(sum({multiplicity}) AS BIGINT) AS rows_after,
+      {total(ns_b, True)} AS net_sales_before,
+      {total(ns_a, False)} AS net_sales_after,
+      {total(cp_b, True)} AS net_sales_cp_before,
+      {total(cp_a, False)} AS net_sales_cp_after
+    FROM {{groups}}
+    GROUP BY {keys}
+    HAVING max(CASE WHEN {differs} THEN 1 ELSE 0 END) = 1
+    """
+    return groups.sparkSession.sql(statement, groups=groups)
+
+
 def mart_change_report_since(sources: Sources, cutoff) -> DataFrame:
     """Change report between the table built from rows loaded before ``cutoff`` and from all rows.
 
-    Only key groups touched by rows loaded since ``cutoff`` can differ, so both
-    sides are built from those groups' source rows alone; the result equals
-    comparing the two full tables.
+    Equal to ``mart_change_report`` of the two full tables, computed without
+    building either: only key groups touched since ``cutoff`` can differ, so
+    the facts are first cut to those groups' rows; then each fact is
+    aggregated once with both sides' sums per group, which tells whether the
+    group's reporting rows changed without a second aggregation or a
+    comparison of 159-column rows.
     """
     touched = sources_in_groups(sources, changed_key_groups(sources, cutoff))
-    return mart_change_report(mart_rows(sources_loaded_before(touched, cutoff)), mart_rows(touched))
+    return _pnl_changes(touched.pnl_lines, cutoff).unionByName(_growth_changes(touched, cutoff))
