@@ -19,7 +19,8 @@ from finmart import schema as S
 from finmart.functions import sql
 from finmart.functions import decode_version, null_safe_key_match, null_string
 from finmart.operators import loaded_before, loaded_since, pnl_reporting_filter
-from finmart.plans.mart import finance_mart, mart_rows
+from finmart.operators.aggregates import growth_split_sql, pnl_dimension_sql
+from finmart.plans.mart import finance_mart
 from finmart.schema import qcol
 from finmart.sources import Sources
 from finmart.sources.load import load_delete_insert, load_full, read_table
@@ -195,8 +196,6 @@ def _pnl_changes(lines: DataFrame, cutoff) -> DataFrame:
     lines and over lines loaded before ``cutoff``; a group's reporting row
     differs between the sides when it is new or any amount changed.
     """
-    from finmart.operators.aggregates import pnl_dimension_sql
-
     amounts = sorted({src for _, src in S.PNL_MEASURES if src} | set(S.COMMERCIAL_INVESTMENT_PARTS))
     flagged = pnl_reporting_filter(lines).withColumn("__before", F.col(S.PNL_LOAD_TIME) < F.lit(cutoff))
     sums = []
@@ -220,8 +219,6 @@ def _growth_changes(sources: Sources, cutoff) -> DataFrame:
     master rows; that multiplicity is the product of per-code match counts
     (1 for a miss), the same on both sides, so no row is fanned out.
     """
-    from finmart.operators.aggregates import growth_split_sql
-
     splits = growth_split_sql()
     flagged = sources.growth_lines.withColumn("__before", F.col(S.GROWTH_LOAD_TIME) < F.lit(cutoff))
     dims = [sql.aliased(sql.null_string() if src is None else sql.quote(src), out) for out, src in S.GROWTH_GROUP_DIMENSIONS]
