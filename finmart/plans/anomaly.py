@@ -100,8 +100,10 @@ def group_model(features: DataFrame) -> DataFrame:
     return _attach(with_med, spreads, group_cols)
 
 
-def score_lines(modelled: DataFrame, population: dict[str, float | None]) -> DataFrame:
-    """Robust z-scores per feature and an overall score per line."""
+def score_lines(
+    modelled: DataFrame, population: dict[str, float | None], outlier_score: float = OUTLIER_SCORE
+) -> DataFrame:
+    """Robust z-scores per feature and an overall score per line; flags lines above ``outlier_score``."""
     small = F.coalesce(F.col("g_n"), F.lit(0)) < MIN_GROUP_LINES
     zs = []
     for f in FEATURES:
@@ -125,11 +127,14 @@ def score_lines(modelled: DataFrame, population: dict[str, float | None]) -> Dat
         "calendar_month_year",
         score.alias("anomaly_score"),
         F.when(strongest["a"] >= 0, strongest["f"]).alias("top_feature"),
-        (score > OUTLIER_SCORE).alias("is_outlier"),
+        (score > F.lit(float(outlier_score))).alias("is_outlier"),
     )
 
 
-def pnl_line_anomaly_model(pnl_lines: DataFrame) -> DataFrame:
-    """Score every P&L line: ``anomaly_score`` (0 = typical), its strongest feature, and a review flag."""
+def pnl_line_anomaly_model(pnl_lines: DataFrame, outlier_score: float = OUTLIER_SCORE) -> DataFrame:
+    """Score every P&L line: ``anomaly_score`` (0 = typical), its strongest feature, and a review flag.
+
+    Raise ``outlier_score`` to shorten the review list when lines vary widely.
+    """
     features = line_features(pnl_lines)
-    return score_lines(group_model(features), population_model(features))
+    return score_lines(group_model(features), population_model(features), outlier_score)
