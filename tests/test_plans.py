@@ -62,3 +62,10 @@ def test_no_python_in_plans(spark, folder, name):
 def test_reconciliation_groups_instead_of_joining(spark, folder):
     plan = executed_plan(queries.pnl_growth_reconciliation(spark, folder))
     assert "Join" not in plan
+
+
+def test_change_report_cuts_facts_to_touched_periods(spark, folder):
+    plan = executed_plan(queries.mart_change_report(spark, folder))
+    assert any("In(calendar_month_year" in s for s in scan_lines(plan, "pnl_lines")), plan
+    assert any("In(calmonth" in s for s in scan_lines(plan, "growth_lines")), plan
+    assert "GreaterThanOrEqual(load_time" in plan and "GreaterThanOrEqual(load_ts" in plan
