@@ -13,6 +13,8 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroup
 
 
 def executed_plan(df) -> str:
+    # Show scan metadata (pushed filters, read schema) in full rather than cut at 100 characters.
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "100000")
     df.write.format("noop").mode("overwrite").save()
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -68,4 +70,10 @@ def test_change_report_cuts_facts_to_touched_periods(spark, folder):
     plan = executed_plan(queries.mart_change_report(spark, folder))
     assert any("In(calendar_month_year" in s for s in scan_lines(plan, "pnl_lines")), plan
     assert any("In(calmonth" in s for s in scan_lines(plan, "growth_lines")), plan
-    assert "GreaterThanOrEqual(load_time" in plan and "GreaterThanOrEqual(load_ts" in plan
+
+
+def test_changed_groups_push_the_watermark_into_the_scans(spark, folder):
+    plan = executed_plan(queries.changed_key_groups(spark, folder))
+    assert all("GreaterThanOrEqual(load_time" in s for s in scan_lines(plan, "pnl_lines")), plan
+    assert all("GreaterThanOrEqual(load_ts" in s for s in scan_lines(plan, "growth_lines")), plan
+    assert scan_lines(plan, "pnl_lines") and scan_lines(plan, "growth_lines")
