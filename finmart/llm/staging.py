@@ -1,0 +1,18 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from finmart.session import new_work_path
+
+
+def staged(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write a frame once under the shared folder and read it back.
+
+    Later steps then neither repeat the work nor lose it with an executor, and Spark knows the
+    table's real size when it chooses a join.
+    """
+    path = new_work_path(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
