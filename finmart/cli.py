@@ -34,6 +34,7 @@ def _since(text: str) -> dt.datetime:
 
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="finmart", description=__doc__.splitlines()[0])
+    p.add_argument("--shared-folder", help="folder that all executors reach, for staged data (spark.checkpoint.dir)")
     sub = p.add_subparsers(dest="command", required=True)
     b = sub.add_parser("build", help="create or replace the reporting table")
     b.add_argument("--sources", required=True)
@@ -68,8 +69,10 @@ def run(spark: SparkSession, argv: list[str]) -> str:
 def main(argv: list[str] | None = None) -> None:
     from finmart.session import build_session
 
-    spark = build_session()
-    print(run(spark, sys.argv[1:] if argv is None else argv))
+    argv = sys.argv[1:] if argv is None else argv
+    folder = parser().parse_args(argv).shared_folder
+    spark = build_session(conf={"spark.checkpoint.dir": folder} if folder else None)
+    print(run(spark, argv))
 
 
 if __name__ == "__main__":

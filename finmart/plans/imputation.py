@@ -17,7 +17,10 @@ Missing values are filled so that both identities keep holding, in this order:
    rounding, so the bridge still balances to the cent.
 4. ``group_rate``: when the bridge is open (a net sales figure is missing),
    each missing effect is the related records' effect-to-net-sales rate times
-   the known net sales, and the missing net sales figure is then derived.
+   prior-period net sales, and the missing net sales figure is then derived. If
+   only current-period sales are known, prior ones follow from them first:
+   (current - known effects) / (1 + rates of the missing effects). With neither
+   figure, related records' averages stand in (``group_average``).
 5. Missing price parts are solved or allocated from the price effect the same way.
 
 Related-record statistics are partial aggregates per group, joined only to the
@@ -45,10 +48,11 @@ def _group_stats(df: DataFrame, group: tuple[str, ...], tag: str) -> DataFrame:
     for e in EFFECTS:
         both = F.col(e).isNotNull() & F.col(PP).isNotNull()
         aggs.append(
-            (F.sum(F.when(both, F.col(e))).cast("double") / F.sum(F.when(both, F.col(PP))).cast("double")).alias(
-                f"{tag}_rate_{e}"
-            )
+            F.try_divide(
+                F.sum(F.when(both, F.col(e))).cast("double"), F.sum(F.when(both, F.col(PP))).cast("double")
+            ).alias(f"{tag}_rate_{e}")
         )
+    aggs += [F.avg(c).cast("double").alias(f"{tag}_avg_{c}") for c in (*EFFECTS, PP)]
     stats = df.groupBy(*group).agg(*aggs) if group else df.agg(*aggs)
     return stats.select(*[F.col(c).alias(f"__{tag}_{c}") for c in group], *[c for c in stats.columns if c not in group])
 
@@ -145,8 +149,13 @@ def impute_growth_effects(growth_lines: DataFrame) -> DataFrame:
     flags = ", ".join(f"{c} IS NULL AS was_null_{c}" for c in amounts)
     parts_known = " AND ".join(f"NOT was_null_{p}" for p in PRICE_PARTS)
     effect_rate = {
-        e: f"coalesce(n_rate_{e}, w_rate_{e}, {_num(everyone[f'a_rate_{e}'])})" for e in EFFECTS
+        e: f"coalesce(n_rate_{e}, w_rate_{e}, {_num(everyone[f'a_rate_{e}'])}, 0D)" for e in EFFECTS
     }
+    average = {
+        c: f"coalesce(n_avg_{c}, w_avg_{c}, {_num(everyone[f'a_avg_{c}'])}, 0D)" for c in (*EFFECTS, PP)
+    }
+    missing_rates = " + ".join(f"CASE WHEN {e} IS NULL THEN {effect_rate[e]} ELSE 0D END" for e in EFFECTS)
+    prior = f"try_divide(CAST({CP} - ({_known_sum(EFFECTS)}) AS DOUBLE), 1D + {missing_rates})"
     steps: list[tuple[str, str]] = [
         (f"*, {flags}", "flags"),
         # 1. price effect from its parts
@@ -160,7 +169,7 @@ def impute_growth_effects(growth_lines: DataFrame) -> DataFrame:
         (
             f"*, {_n_null(EFFECTS)} AS n_eff, ({CP} IS NULL OR {PP} IS NULL) AS open_bridge, "
             f"{CP} - {PP} - ({_known_sum(EFFECTS)}) AS residual, "
-            f"CAST(coalesce({PP}, {CP}) AS DOUBLE) AS base",
+            f"coalesce(CAST({PP} AS DOUBLE), {prior}, CAST({CP} AS DOUBLE)) AS base",
             "bridge",
         ),
     ]
@@ -168,18 +177,21 @@ def impute_growth_effects(growth_lines: DataFrame) -> DataFrame:
     filled = ", ".join(
         f"CASE WHEN {e} IS NOT NULL THEN {e} WHEN NOT open_bridge THEN "
         f"CASE WHEN n_eff = 1 THEN CAST(residual AS {AMOUNT_SQL}) ELSE e_alloc_{e} END "
-        f"ELSE CAST({effect_rate[e]} * base AS {AMOUNT_SQL}) END AS new_{e}"
+        f"ELSE CAST(coalesce({effect_rate[e]} * base, {average[e]}) AS {AMOUNT_SQL}) END AS new_{e}"
         for e in EFFECTS
     )
     method = (
         "CASE WHEN from_parts THEN 'price_parts' "
         "WHEN n_eff = 1 AND NOT open_bridge THEN 'bridge' "
         "WHEN n_eff >= 2 AND NOT open_bridge THEN 'allocated' "
-        "WHEN n_eff >= 1 AND open_bridge AND base IS NOT NULL THEN 'group_rate' END"
+        "WHEN base IS NULL THEN 'group_average' "
+        "WHEN n_eff >= 1 AND open_bridge THEN 'group_rate' END"
     )
     steps.append((f"*, {filled}, {method} AS method", "effects"))
     effects = ", ".join(f"new_{e} AS {e}" for e in EFFECTS)
-    steps.append((f"{keep(*EFFECTS)}, {effects}, method", "replace"))
+    steps.append((f"{keep(*EFFECTS)}, {effects}, method, base", "replace"))
+    estimated = f"CASE WHEN base IS NULL THEN CAST({average[PP]} AS {AMOUNT_SQL}) ELSE {PP} END AS {PP}"
+    steps.append((f"{keep(PP)}, method, base, {estimated}", "prior_sales"))
     all_effects = " AND ".join(f"{e} IS NOT NULL" for e in EFFECTS)
     effect_sum = " + ".join(EFFECTS)
     steps.append(

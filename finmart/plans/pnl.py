@@ -75,13 +75,14 @@ def scenario_variance(pnl_lines: DataFrame) -> DataFrame:
     One row per month, company, currency flag and currency with any reported
     line. Each scenario is a conditional sum over the same reported lines, so
     the comparison is one aggregation (one shuffle) rather than a join per
-    scenario. Variances are actual minus plan; a month without actuals shows
-    the plan figures and zero actuals.
+    scenario. Variances are actual minus plan. A scenario without lines has NULL
+    amounts, and so have the variances against it.
     """
     version = F.col("version")
 
     def scenario_sum(code: str, amount: str):
-        return as_measure(sum_or_zero(F.when(version == F.lit(code), F.col(amount))))
+        own = version == F.lit(code)
+        return F.when(F.count_if(own) > 0, as_measure(sum_or_zero(F.when(own, F.col(amount)))))
 
     totals = pnl_reporting_filter(pnl_lines).groupBy(
         F.col("calendar_month_year").alias("CALYEARMONTH"),
@@ -100,6 +101,8 @@ def scenario_variance(pnl_lines: DataFrame) -> DataFrame:
     return totals.select(
         "*",
         as_measure(F.col("actual_net_sales") - F.col("budget_net_sales")).alias("net_sales_vs_budget"),
+        as_measure(F.col("actual_net_sales") - F.col("mar_le_net_sales")).alias("net_sales_vs_mar_le"),
+        as_measure(F.col("actual_net_sales") - F.col("may_le_net_sales")).alias("net_sales_vs_may_le"),
         as_measure(F.col("actual_net_sales") - F.col("sep_le_net_sales")).alias("net_sales_vs_sep_le"),
         as_measure(F.col("actual_margin") - F.col("budget_margin")).alias("margin_vs_budget"),
     )

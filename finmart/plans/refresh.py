@@ -7,7 +7,9 @@ source row (never on master data), a refresh can also recompute just the
 groups touched by rows loaded since a watermark (``scope="changed"``): those
 source rows' keys are found, every source row of those groups is selected by
 a semi-join, and only those groups are aggregated and replaced. The result is
-the same table at a fraction of the work when few groups change.
+the same table at a fraction of the work when few groups change, as long as the
+company and product masters stay as they were: groups that are not touched keep
+the labels of their last refresh. After a master changes, run ``scope="all"``.
 """
 
 from __future__ import annotations

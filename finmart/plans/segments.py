@@ -22,6 +22,8 @@ from finmart.operators import actual_group_currency_lines
 from finmart.session import shared_folder
 
 FEATURES = ("f1", "f2", "f3")
+# Relative difference of squared distances up to which a centroid counts as a nearest one.
+TOLERANCE = 1e-9
 
 
 def customer_features(pnl_lines: DataFrame) -> DataFrame:
@@ -57,31 +59,21 @@ def _nearest(centers: list[tuple[float, ...]]) -> Column:
     return F.expr(f"CAST(CASE {whens} END AS INT)")
 
 
-def _centroids(assigned: DataFrame, column: str, k: int) -> tuple[list, list[int]]:
-    rows = assigned.groupBy(column).agg(*[F.avg(f).alias(f) for f in FEATURES], F.count(F.lit(1)).alias("n")).collect()
-    by_id = {r[column]: r for r in rows}
-    centers, empty = [], []
-    for i in range(k):
-        if i in by_id:
-            centers.append(tuple(float(by_id[i][f]) for f in FEATURES))
-        else:
-            centers.append(None)
-            empty.append(i)
-    return centers, empty
-
-
 def _seed_centers(features: DataFrame, k: int, seed: int) -> list[tuple[float, ...]]:
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(features)
     model = KMeans(k=k, seed=seed, maxIter=20, featuresCol="features").fit(vectors)
     return [tuple(float(x) for x in c) for c in model.clusterCenters()]
 
 
-def segment_customers(features: DataFrame, k: int = 6, seed: int = 7, max_iter: int = 200) -> DataFrame:
+def segment_customers(features: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """Assign every customer to one of ``k`` segments, refined to a stable assignment.
 
-    Empty segments are re-seeded with the customers farthest from their own
-    centroid, so all ``k`` segments are used when there are at least ``k``
-    distinct customers.
+    Each round is one pass: it assigns customers to the newest centroids, takes the
+    means of the new segments, and counts customers for whom their former segment's
+    centroid is no longer a nearest one. The total distance falls every round, so
+    the refinement ends by itself. Empty segments are re-seeded with the customers
+    farthest from their own centroid, so all ``k`` segments are used when there are
+    at least ``k`` distinct customers.
     """
     spark = features.sparkSession
     shared_folder(spark)
@@ -89,37 +81,29 @@ def segment_customers(features: DataFrame, k: int = 6, seed: int = 7, max_iter:
     n_distinct = features.select(*FEATURES).distinct().limit(k).count()
     if n_distinct < k:
         raise ValueError(f"need at least {k} distinct customers to form {k} segments, found {n_distinct}")
-    centers = _seed_centers(features, k, seed)
-    for _ in range(max_iter):
-        assigned = features.select("*", _nearest(centers).alias("seg"))
-        new_centers, empty = _centroids(assigned, "seg", k)
+    former = centers = _seed_centers(features, k, seed)
+    first = True
+    while True:
+        placed = features.select("*", _nearest(former).alias("seg"), _nearest(centers).alias("next"))
+        nearest = F.least(*(F.expr(_sq_distance(c)) for c in centers)) if k > 1 else F.expr(_sq_distance(centers[0]))
+        moved = _sq_distance_to_assigned(centers) > nearest * (1 + TOLERANCE)
+        rows = placed.groupBy("next").agg(
+            *[F.avg(f).alias(f) for f in FEATURES], F.count_if(moved).alias("moved")
+        ).collect()
+        if not first and not sum(r["moved"] for r in rows):
+            return placed.select("Customer", F.col("seg").alias("segment"), *FEATURES)
+        first = False
+        means = {r["next"]: tuple(float(r[f]) for f in FEATURES) for r in rows}
+        empty = [i for i in range(k) if i not in means]
         if empty:
-            far = (
-                assigned.select(*FEATURES, _sq_distance_to_assigned(centers).alias("d"))
-                .orderBy(F.col("d").desc())
-                .limit(len(empty))
-                .collect()
-            )
-            for i, row in zip(empty, far):
-                new_centers[i] = tuple(float(row[f]) for f in FEATURES)
-        stable = not empty and (
-            assigned.select((_nearest(new_centers) != F.col("seg")).cast("int").alias("moved"))
-            .agg(F.max("moved"))
-            .collect()[0][0]
-            == 0
-        )
-        centers = new_centers
-        if stable:
-            break
-    else:
-        raise RuntimeError("segment assignment did not stabilise")
-    return features.select(
-        "Customer", _nearest(centers).alias("segment"), *FEATURES
-    )
+            distance = _sq_distance_to_assigned(centers, "next").alias("d")
+            far = placed.select(*FEATURES, distance).orderBy(F.desc("d"), *FEATURES).limit(len(empty)).collect()
+            means |= {i: tuple(float(row[f]) for f in FEATURES) for i, row in zip(empty, far)}
+        former, centers = centers, [means[i] for i in range(k)]
 
 
-def _sq_distance_to_assigned(centers: list[tuple[float, ...]]) -> Column:
-    whens = " ".join(f"WHEN seg = {i} THEN {_sq_distance(c)}" for i, c in enumerate(centers))
+def _sq_distance_to_assigned(centers: list[tuple[float, ...]], segment: str = "seg") -> Column:
+    whens = " ".join(f"WHEN {segment} = {i} THEN {_sq_distance(c)}" for i, c in enumerate(centers))
     return F.expr(f"CASE {whens} END")
 
 

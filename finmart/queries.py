@@ -122,9 +122,15 @@ def unmatched_product_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def growth_line_issues(spark: SparkSession, folder: str) -> DataFrame:
-    """Validation issues of growth records, one row per record and issue."""
+    """Validation issues of growth records, one row per record and issue.
+
+    The issues are stored as a validation table under the shared folder and read
+    back from it; the growth job keeps all records.
+    """
     s = _sources(spark, folder)
-    return audits.growth_line_issues(s.growth_lines, s.company_codes)
+    target = new_work_path(spark, "growth-line-issues")
+    audits.validate_growth_lines(s.growth_lines, s.company_codes, target)
+    return spark.read.parquet(target)
 
 
 def changed_key_groups(spark: SparkSession, folder: str) -> DataFrame:

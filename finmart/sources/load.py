@@ -62,17 +62,17 @@ def with_partition(df: DataFrame, period_column: str = "CALYEARMONTH") -> DataFr
 
 def read_table(spark: SparkSession, target: str) -> DataFrame | None:
     """The stored table without its partition helper, or None when there is none yet."""
-    try:
-        df = spark.read.parquet(target)
-    except AnalysisException:
-        return None
-    return df.drop(PARTITION_COLUMN)
+    df = _read_partitioned(spark, target)
+    return None if df is None else df.drop(PARTITION_COLUMN)
 
 
 def _read_partitioned(spark: SparkSession, target: str) -> DataFrame | None:
+    """The stored table; None only if its path does not exist, any other error is raised."""
     try:
         return spark.read.parquet(target)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -84,9 +84,9 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
-def load_full(batch: DataFrame, target: str) -> None:
+def load_full(batch: DataFrame, target: str, period_column: str = "CALYEARMONTH") -> None:
     """Create or replace the whole table from ``batch``."""
-    with_partition(batch).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(target)
+    with_partition(batch, period_column).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(target)
 
 
 def sync_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -127,7 +127,7 @@ def load_delete_insert(
     keys = keys or S.LOAD_KEY
     current = _read_partitioned(spark, target)
     if current is None:
-        load_full(batch, target)
+        load_full(batch, target, period_column)
         return
 
     stage_batch = new_work_path(spark, "batch")
@@ -137,7 +137,9 @@ def load_delete_insert(
     current_schema = current.drop(PARTITION_COLUMN).schema
     schema_changed = not _same_schema(batch_schema, current_schema)
 
-    if schema_changed:
+    # Without the period in the key, a matching row may lie in any partition.
+    rewrite_all = schema_changed or period_column not in keys
+    if rewrite_all:
         existing = current
     else:
         # Periods are a calendar, not a fact-sized set: a few hundred values at most.
@@ -158,7 +160,7 @@ def load_delete_insert(
     merged.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(stage_result)
     result = spark.read.parquet(stage_result)
     writer = result.write.partitionBy(PARTITION_COLUMN)
-    if schema_changed:
+    if rewrite_all:
         writer.mode("overwrite").parquet(target)
     else:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)

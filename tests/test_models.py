@@ -70,7 +70,7 @@ def test_anomaly_model_ranks_injected_lines_first(spark):
     blanks = [dict(company_code="C1", category=None, net_sales=None, margin=None, gross_sales_net=0,
                    gross_to_net=None, variable_costs=None)]
     df = make_pnl(spark, normal + odd + blanks)
-    scored = pnl_line_anomaly_model(df)
+    scored = pnl_line_anomaly_model(df, review_share=0.01)
     rows = scored.orderBy(F.desc("anomaly_score")).collect()
     assert len(rows) == len(normal) + len(odd) + len(blanks)
     assert {r["record_id"] for r in rows[:3]} == {300, 301, 302}
@@ -121,3 +121,43 @@ def test_imputation_keeps_all_records_and_known_values(spark):
                 assert r[c] == o[c]
             elif r[c] is not None:
                 assert c in r["imputed"]
+
+
+def test_imputation_without_prior_sales_in_the_group(spark):
+    """A newly launched sub-brand has no prior sales, so its group has no rates."""
+    schema = Sources.from_folder(spark, os.path.join(data_root(), "sf0.001")).growth_lines.schema
+    base = dict.fromkeys(schema.names) | {"comp_code": "C1", "zsubbr": "S", "calyear": "2024", "currency": "USD"}
+    amounts = ("mbsgavol", "mbsgaasp", "mbsgafx", "mbnspi", "mbconspi", "mbcusspi", "mbns_pp", "mbns_cp")
+    cases = [
+        (5, 3, 2, 1, 1, 1, 0, 10),
+        (None, 3, 2, 1, 1, 1, None, 10),
+        (None, None, 2, 1, 1, None, None, None),
+        (None, None, None, None, None, None, 0, None),
+    ]
+    rows = [
+        tuple((base | {"recordid": i} | {a: None if v is None else Decimal(v) for a, v in zip(amounts, case)}).values())
+        for i, case in enumerate(cases)
+    ]
+    for r in growth_effect_imputation(spark.createDataFrame(rows, schema)).collect():
+        assert all(r[e] is not None for e in EFFECTS)
+        assert r["mbns_cp"] == r["mbns_pp"] + sum(r[e] for e in EFFECTS)
+
+
+def test_anomaly_scores_are_finite_and_see_lines_without_sales(spark):
+    usual = dict(company_code="C1", category="CAT1", gross_sales_net=1250, gross_to_net=250)
+    lines = [dict(usual, net_sales=1000 + i, margin=300 + i % 9, variable_costs=500 + i % 7) for i in range(200)]
+    lines.append(dict(usual, net_sales=-100_000_000, margin=300, variable_costs=500))
+    lines.append(dict(usual, net_sales=0, margin=5_000_000, variable_costs=9_000_000))
+    rows = pnl_line_anomaly_model(make_pnl(spark, lines), review_share=0.01).orderBy(F.desc("anomaly_score")).collect()
+    assert all(math.isfinite(r["anomaly_score"]) for r in rows)
+    assert {r["record_id"] for r in rows[:2]} == {200, 201}
+
+
+def test_anomaly_scores_do_not_jump_as_a_group_grows(spark):
+    def score(lines_in_group):
+        big = [dict(company_code="C1", category="A", net_sales=1000 + i, margin=300 + i % 50) for i in range(300)]
+        small = [dict(company_code="C1", category="B", net_sales=2000 + i % 5, margin=700 + i % 3) for i in range(lines_in_group)]
+        rows = pnl_line_anomaly_model(make_pnl(spark, big + small)).where("record_id = 300").collect()
+        return rows[0]["anomaly_score"]
+
+    assert abs(score(21) / score(19) - 1) < 0.2
