@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finmart.llm.components import connected_components
-from finmart.llm.staging import staged
+from finmart.session import staged
 from finmart.llm.words import hashed_words, mix, rolling
 
 SHINGLE = 5
@@ -129,6 +129,19 @@ def _may_be_similar(a: str, b: str, percent: int) -> Column:
     return (100 * low >= percent * high) & ((100 + percent) * apart <= (100 - percent) * (low + high))
 
 
+def parity_bytes(shingles: np.ndarray) -> bytes:
+    """Parity bits of a set, at least one for each shingle."""
+    bits = 1 << max(6, (len(shingles) - 1).bit_length())
+    counts = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def bits_apart(a: bytes, b: bytes) -> int:
+    """Parity bits in which two sets differ; the longer one is folded to the shorter one's size."""
+    x, y = (np.frombuffer(v, dtype=np.uint64) for v in sorted((a, b), key=len))
+    return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)).sum())
+
+
 class PrefixTree:
     """Sets of ordered shingles that share their common beginnings."""
 
@@ -188,11 +201,27 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             place = batch.column(2).to_numpy()
             hit = (shared.value[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1)
             batch = batch.filter(pa.array(hit.astype(bool)))
-            kept = [s.tobytes() for s in shingle_sets(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary())], ["doc_id", "shingles"])
+            kept = list(shingle_sets(batch.column(1)))
+            columns = [[len(s) for s in kept], [parity_bytes(s) for s in kept], [s.tobytes() for s in kept]]
+            arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary()), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], ["doc_id", "n", "parity", "shingles"])
 
-    found = texts.select("doc_id", "text", place.alias("place")).mapInArrow(sets, "doc_id long, shingles binary")
+    found = texts.select("doc_id", "text", place.alias("place")).mapInArrow(
+        sets, "doc_id long, n long, parity binary, shingles binary"
+    )
     found = staged(found.join(ids.distinct(), "doc_id", "left_semi"), "sets")
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = (batch.column(2).to_numpy() + batch.column(3).to_numpy()).tolist()
+            parities = zip(batch.column(4).to_pylist(), batch.column(5).to_pylist(), strict=True)
+            near = [(100 + percent) * bits_apart(x, y) <= (100 - percent) * n for (x, y), n in zip(parities, sizes, strict=True)]
+            yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
+
+    # whole sets only travel for pairs that parity bits in proportion to their size do not rule out
+    one, two = (found.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab")
+    sized = pairs.join(one, "a").join(two, "b").select("a", "b", "n_a", "n_b", "parity_a", "parity_b")
+    pairs = staged(sized.mapInArrow(possible, "a long, b long"), "pairs")
     first, second = (found.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
