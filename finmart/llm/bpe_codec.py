@@ -22,7 +22,7 @@ from finmart.llm.words import slices, text_buffer
 
 FREQUENT_WORDS = 100_000
 """Rows of the corpus-wide word table that go to every task (a few MB)."""
-TASK_WORDS = 400_000
+TASK_WORDS = 200_000
 """Further words that a task remembers between slices; when full it starts anew."""
 
 _JAVA_SPLIT = SPLIT.replace("White_Space", "IsWhite_Space")

@@ -61,7 +61,7 @@ def _frequent(texts: DataFrame, limit: int) -> np.ndarray:
             for k, one in enumerate(shingle_sets(batch.column(1)), 1):
                 sets.append(one)
                 held += len(one)
-                if held > 2_000_000 or k == batch.num_rows:
+                if held > 1_000_000 or k == batch.num_rows:
                     values, counts = np.unique(np.concatenate(sets), return_counts=True)
                     often = counts > 2
                     yield pa.RecordBatch.from_arrays(

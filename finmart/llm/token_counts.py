@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from finmart.llm.pretokens import Splitter, added_tokens, byte_characters, read_tokenizer
 from finmart.llm.words import slices, text_buffer
 
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 250_000
 """Counts of distinct pieces kept by a task between slices; when full it starts anew."""
 
 
