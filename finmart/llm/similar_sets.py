@@ -6,9 +6,10 @@ compared. Sets to compare are stored in a tree over the ordered shingles; a prob
 tree, sharing the overlap counted so far between all sets below a node, and leaves a subtree as
 soon as what remains cannot reach the similarity.
 
-Equal sets are one set from the start. In a first round every document is compared with the first
-one under each of its prefix shingles. In a second round documents that still lie in different
-components are compared with each other. Groups of copies thus never become lists of all pairs.
+Equal sets are one set from the start. In a first round every document is compared with one other:
+of the smallest documents under its prefix shingles and those next smaller than itself, the one it
+meets most often. The second round takes the others of these that still lie in another component,
+the third all documents that meet and still lie in different components. Groups of copies thus never become lists of all pairs.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from finmart.llm.words import hashed_words, mix, rolling
 
 SHINGLE = 5
 """Words in a shingle."""
-FREQUENT_SHINGLES = 100_000
+FREQUENT_SHINGLES = 400_000
 """Shingles that go to the end of the global order; any choice gives the same links."""
 PARITY_WORDS = 8
 """64-bit words of a set's parity bits."""
@@ -53,21 +54,26 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _frequent(texts: DataFrame, limit: int) -> np.ndarray:
-    """The most frequent shingles among those that repeat within a batch of documents."""
+    """The most frequent shingles among those that different texts of a batch share.
+
+    Near copies mostly have the same smallest hash, and of such texts only the first one counts:
+    what only copies share may stay early in the order, where it brings them together.
+    """
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets, held = [], 0
+            sets, held = {}, 0
             for k, one in enumerate(shingle_sets(batch.column(1)), 1):
-                sets.append(one)
-                held += len(one)
-                if held > 1_000_000 or k == batch.num_rows:
-                    values, counts = np.unique(np.concatenate(sets), return_counts=True)
-                    often = counts > 2
+                if len(one) and int(one[0]) not in sets:
+                    sets[int(one[0])] = one
+                    held += len(one)
+                if sets and (held > 1_000_000 or k == batch.num_rows):
+                    values, counts = np.unique(np.concatenate(list(sets.values())), return_counts=True)
+                    often = counts > 1
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(values[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"]
                     )
-                    sets, held = [], 0
+                    sets, held = {}, 0
 
     counted = texts.mapInArrow(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     rows = counted.orderBy(F.desc("n"), "shingle").limit(limit).select("shingle").toArrow()
@@ -256,21 +262,35 @@ def link_similar(documents: DataFrame, percent: int = 80) -> DataFrame:
     columns = ["n_shingles", "prefix"]
     chosen = usable.groupBy("set_key").agg(F.min(F.struct("doc_id", *columns)).alias("r")).select("r.*")
 
-    posted = chosen.select("doc_id", "n_shingles", F.explode("prefix").alias("shingle"))
+    posted = chosen.select("doc_id", "n_shingles", F.posexplode("prefix").alias("at", "shingle"))
     under = Window.partitionBy("shingle").orderBy("n_shingles", "doc_id")
-    posted = posted.withColumns({"first": F.first("doc_id").over(under), "next": F.lead("doc_id").over(under)})
-    shared = staged(posted.where("first <> doc_id or next is not null").select("shingle", "doc_id", "first"), "postings")
+    posted = posted.withColumns({"first": F.first("doc_id").over(under), "next": F.lead("doc_id").over(under), "last": F.lag("doc_id").over(under)})
+    shared = staged(posted.where("last is not null or next is not null").select("shingle", "doc_id", "at", "first", "last"), "postings")
 
     sizes = usable.select("doc_id", "n_shingles", *_PARITY).dropDuplicates(["doc_id"])
-    pairs = shared.where("first <> doc_id").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
+    met = shared.where("last is not null").select(F.col("doc_id").alias("a"), F.explode(F.array_distinct(F.array("first", "last"))).alias("b"))
+    pairs = met.groupBy("a", "b").agg(F.count("*").alias("met"))
     likely = pairs.join(sizes.alias("x"), F.col("a") == F.col("x.doc_id")).join(sizes.alias("y"), F.col("b") == F.col("y.doc_id"))
-    likely = staged(likely.where(_may_be_similar("x", "y", percent)).select("a", "b"), "pairs")
-    links = staged(_verified(likely, texts, percent), "links")
-    components = staged(connected_components(links), "components")
+    likely = staged(likely.where(_may_be_similar("x", "y", percent)).select("a", "b", "met"), "pairs")
+    nearest = likely.groupBy("a").agg(F.max_by("b", F.struct("met", -F.col("b"))).alias("b"))
+    nearest = staged(nearest, "pairs")
+    components = staged(connected_components(staged(_verified(nearest, texts, percent), "links")), "components")
+
+    def joined(pairs: DataFrame) -> DataFrame:
+        """The components after a comparison of further pairs; a component stands for its links."""
+        if pairs.isEmpty():
+            return components
+        links = _verified(pairs, texts, percent).union(components.select("node", "component"))
+        return staged(connected_components(links), "components")
+
+    one, two = (components.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
+    others = likely.join(nearest, ["a", "b"], "left_anti").join(one, "a", "left").join(two, "b", "left")
+    others = others.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+    components = joined(staged(others, "pairs"))
 
     # documents under one shingle that no link has brought together yet
     placed = shared.join(components, shared["doc_id"] == components["node"], "left").select(
-        "shingle", "doc_id", "first", F.coalesce("component", "doc_id").alias("component")
+        "shingle", "doc_id", "at", "first", F.coalesce("component", "doc_id").alias("component")
     )
     placed = staged(placed, "placed")
     split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
@@ -279,12 +299,11 @@ def link_similar(documents: DataFrame, percent: int = 80) -> DataFrame:
     x, y = open_rows.alias("x"), open_rows.alias("y")
     apart = (F.col("x.component") != F.col("y.component")) & (F.col("x.doc_id") < F.col("y.doc_id"))
     untested = (F.col("x.first") != F.col("y.doc_id")) & (F.col("y.first") != F.col("x.doc_id"))
-    across = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & apart & untested & _may_be_similar("x", "y", percent))
-    across = staged(across.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct(), "pairs")
-    if not across.isEmpty():
-        more = _verified(across, texts, percent)
-        # a component stands for its links
-        components = connected_components(more.union(components.select("node", "component")))
+    # under their first common shingle, two sets share at most what follows it in either
+    rest = F.least(F.col("x.n_shingles") - F.col("x.at"), F.col("y.n_shingles") - F.col("y.at"))
+    enough = (100 + percent) * rest >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+    across = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & apart & untested & enough & _may_be_similar("x", "y", percent))
+    components = joined(staged(across.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct(), "pairs"))
 
     copies = usable.groupBy("set_key").agg(F.min("doc_id").alias("copy_of"))
     copies = copies.join(components, F.col("copy_of") == F.col("node"), "left").select(
