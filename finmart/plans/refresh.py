@@ -9,7 +9,7 @@ source rows' keys are found, every source row of those groups is selected by
 a semi-join, and only those groups are aggregated and replaced. The result is
 the same table at a fraction of the work when few groups change, as long as the
 company and product masters stay as they were: groups that are not touched keep
-the labels of their last refresh. After a master changes, run ``scope="all"``.
+the labels of their last refresh. After a master changes, run :func:`refresh_labels`.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from finmart.operators import loaded_before, loaded_since, pnl_reporting_filter
 from finmart.operators.aggregates import growth_split_sql, pnl_dimension_sql
 from finmart.plans.mart import finance_mart
 from finmart.schema import qcol
+from finmart.session import staged
 from finmart.sources import Sources
 from finmart.sources.load import load_delete_insert, load_full, read_table
 
@@ -154,6 +155,33 @@ def refresh_mart(
     return S.BUILD_INCREMENTAL
 
 
+def refresh_labels(spark: SparkSession, sources: Sources, target: str) -> DataFrame:
+    """Give every row of the stored table the masters' current texts, and tell what moved.
+
+    A load key never depends on a master, so replacing all groups leaves no row with old labels.
+    Returns, per division and sub-brand text of growth rows, their number and current-period net
+    sales before and after.
+    """
+
+    def labels(side: str) -> DataFrame:
+        rows = read_table(spark, target).where("CURRENCY_FLAG IS NULL")
+        return rows.groupBy("DIVISION", "SUB_BRAND_DESC").agg(
+            F.count("*").alias("n"), F.sum("NET_SALES_CP").alias("net_sales_cp")
+        ).withColumn("side", F.lit(side))
+
+    before = staged(labels("before"), "labels")
+    refresh_mart(spark, sources, target)
+
+    def total(column: str, side: str, kind: str) -> Column:
+        amount = F.sum(F.when(F.col("side") == side, F.col(column)))
+        return F.coalesce(amount, F.lit(0)).cast(kind)
+
+    return before.unionByName(labels("after")).groupBy("DIVISION", "SUB_BRAND_DESC").agg(
+        *[total("n", s, "long").alias(f"rows_{s}") for s in ("before", "after")],
+        *[total("net_sales_cp", s, "decimal(38,4)").alias(f"net_sales_cp_{s}") for s in ("before", "after")],
+    )
+
+
 def mart_change_report(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per load key, how two versions of the reporting table differ.
 

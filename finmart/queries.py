@@ -11,13 +11,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finmart.plans import audits, growth, mart, pnl, reconciliation, refresh
+from finmart.plans import audits, growth, mart, performance, pnl, reconciliation, refresh
 from finmart.session import new_work_path
 from finmart.sources import Sources
 from finmart.sources.load import read_table
 
 # Watermark of the previous refresh: rows loaded at or after it are new.
 LAST_REFRESH = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+# The forecast uses what was loaded before this day.
+FORECAST_DAY = dt.date(2024, 8, 1)
 
 
 def _sources(spark: SparkSession, folder: str) -> Sources:
@@ -44,6 +46,31 @@ def scenario_variance(spark: SparkSession, folder: str) -> DataFrame:
     return pnl.scenario_variance(_sources(spark, folder).pnl_lines)
 
 
+def closed_period_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How each company's actual net sales of a month changed as late lines arrived."""
+    return performance.closed_period_restatements(_sources(spark, folder).pnl_lines)
+
+
+def customer_hierarchy_pnl(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales, trade terms and margin of every node of the customer hierarchy per year."""
+    return performance.customer_hierarchy_pnl(_sources(spark, folder).pnl_lines)
+
+
+def material_contribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly contribution of each material after its own and shared advertising."""
+    return performance.material_contribution(_sources(spark, folder).pnl_lines)
+
+
+def price_volume_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's change in net sales on the year before by volume, price, mix and range."""
+    return performance.price_volume_mix(_sources(spark, folder).pnl_lines)
+
+
+def net_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's expected monthly net sales for the half year from the last loaded month on."""
+    return performance.net_sales_forecast(_sources(spark, folder).pnl_lines, FORECAST_DAY)
+
+
 def growth_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Growth effects over 17 dimensions, labelled from the company and product masters."""
     s = _sources(spark, folder)

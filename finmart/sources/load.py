@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from finmart import schema as S
 from finmart.functions import null_safe_key_match, sql
 from finmart.schema import qcol
-from finmart.session import new_work_path
+from finmart.session import new_work_path, staged
 
 PARTITION_COLUMN = "mart_period"
 
@@ -132,8 +132,8 @@ def load_delete_insert(
 
     stage_batch = new_work_path(spark, "batch")
     with_partition(batch, period_column).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(stage_batch)
-    staged = spark.read.parquet(stage_batch)
-    batch_schema = staged.drop(PARTITION_COLUMN).schema
+    incoming = spark.read.parquet(stage_batch)
+    batch_schema = incoming.drop(PARTITION_COLUMN).schema
     current_schema = current.drop(PARTITION_COLUMN).schema
     schema_changed = not _same_schema(batch_schema, current_schema)
 
@@ -143,10 +143,10 @@ def load_delete_insert(
         existing = current
     else:
         # Periods are a calendar, not a fact-sized set: a few hundred values at most.
-        periods = [r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()]
+        periods = [r[0] for r in incoming.select(PARTITION_COLUMN).distinct().collect()]
         existing = current.where(F.col(PARTITION_COLUMN).isin(periods))
 
-    batch_keys = staged.select(*[qcol(k).alias(f"__key_{i}") for i, k in enumerate(keys)]).distinct()
+    batch_keys = incoming.select(*[qcol(k).alias(f"__key_{i}") for i, k in enumerate(keys)]).distinct()
     cond = null_safe_key_match(
         [existing[f"`{k}`"] for k in keys],
         [batch_keys[f"__key_{i}"] for i in range(len(keys))],
@@ -154,7 +154,7 @@ def load_delete_insert(
     )
     kept = existing.join(batch_keys, cond, "left_anti")
     kept = sync_schema(kept.drop(PARTITION_COLUMN), batch_schema)
-    merged = with_partition(kept, period_column).unionByName(staged)
+    merged = with_partition(kept, period_column).unionByName(incoming)
 
     stage_result = new_work_path(spark, "merged")
     merged.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(stage_result)
@@ -168,6 +168,29 @@ def load_delete_insert(
     _remove_own_folder(spark, stage_result)
 
 
+def save_named_table(rows: DataFrame, name: str) -> None:
+    """Create or replace the table `name`; its files go to a new folder, so `rows` may read the old ones."""
+    path = new_work_path(rows.sparkSession, name.split(".")[-1])
+    rows.write.parquet(path)
+    rows.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
+    rows.sparkSession.catalog.createTable(name, path=path, source="parquet", schema=rows.schema)
+
+
+def replace_in_named_table(batch: DataFrame, name: str, keys: list[str] | None = None) -> None:
+    """Delete-then-insert on a table of the catalog, which then has the batch's columns.
+
+    Stored rows whose key is in the batch (NULL equal to NULL) give way to the batch; all others
+    stay, with NULL in columns that are new and without those that are gone.
+    """
+    keys = keys or S.LOAD_KEY
+    rows = staged(batch, "batch")
+    stored = batch.sparkSession.table(name)
+    new = rows.select(*[qcol(k).alias(f"__key_{i}") for i, k in enumerate(keys)]).distinct()
+    same = null_safe_key_match([stored[f"`{k}`"] for k in keys], [new[f"__key_{i}"] for i in range(len(keys))])
+    kept = sync_schema(stored.join(new, same, "left_anti"), rows.schema)
+    save_named_table(kept.unionByName(rows), name)
+
+
 def write_validation_table(issues: DataFrame, target: str, mode: str = "append") -> None:
     """Store validation issues (for example growth line issues) as Parquet."""
     issues.write.mode(mode).parquet(target)
