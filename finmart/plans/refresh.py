@@ -219,27 +219,24 @@ def mart_change_report(before: DataFrame, after: DataFrame) -> DataFrame:
     return before.sparkSession.sql(statement, before=before, after=after)
 
 
-def _pnl_changes(lines: DataFrame, cutoff) -> DataFrame:
-    """Per load key of the P&L branch: rows and net sales before and after, and whether any row changed.
+def _sides(lines: DataFrame, load_time: str, cutoff, dimensions: list[str], amounts: dict[str, str]) -> DataFrame:
+    """Each group's zero-filled sums over lines loaded before ``cutoff`` (``b_``) and over all lines (``a_``)."""
+    flagged = lines.withColumn("__before", F.col(load_time) < F.lit(cutoff))
+    sums = []
+    for name, expr in amounts.items():
+        sums.append(f"{sql.sum_or_zero(f'CASE WHEN __before THEN {expr} END')} AS `b_{name}`")
+        sums.append(f"{sql.sum_or_zero(expr)} AS `a_{name}`")
+    statement = "SELECT " + ", ".join(dimensions + sums) + ", count_if(__before) AS n_before FROM {lines} GROUP BY ALL"
+    return lines.sparkSession.sql(statement, lines=flagged)
 
-    One aggregation per P&L group computes every zero-filled amount over all
-    lines and over lines loaded before ``cutoff``; a group's reporting row
-    differs between the sides when it is new or any amount changed.
-    """
+
+def _pnl_changes(lines: DataFrame, cutoff) -> DataFrame:
+    """Per load key of the P&L branch, how its reporting rows differ between the sides."""
     amounts = sorted({src for _, src in S.PNL_MEASURES if src} | set(S.COMMERCIAL_INVESTMENT_PARTS))
-    flagged = pnl_reporting_filter(lines).withColumn("__before", F.col(S.PNL_LOAD_TIME) < F.lit(cutoff))
-    sums = []
-    for a in amounts:
-        q = sql.quote(a)
-        sums.append(f"{sql.sum_or_zero(f'CASE WHEN __before THEN {q} END')} AS `b_{a}`")
-        sums.append(f"{sql.sum_or_zero(q)} AS `a_{a}`")
-    groups = lines.sparkSession.sql(
-        "SELECT " + ", ".join(pnl_dimension_sql() + sums) + ", count_if(__before) AS n_before"
-        " FROM {lines} GROUP BY ALL",
-        lines=flagged,
+    groups = _sides(
+        pnl_reporting_filter(lines), S.PNL_LOAD_TIME, cutoff, pnl_dimension_sql(), {a: sql.quote(a) for a in amounts}
     )
-    differs = " OR ".join([f"`b_{a}` <> `a_{a}`" for a in amounts] + ["n_before = 0"])
-    return _roll_up_changes(groups, differs, "`b_net_sales`", "`a_net_sales`", None, None, "1")
+    return _roll_up_changes(groups, amounts, "net_sales", None, "1")
 
 
 def _growth_changes(sources: Sources, cutoff) -> DataFrame:
@@ -250,17 +247,9 @@ def _growth_changes(sources: Sources, cutoff) -> DataFrame:
     (1 for a miss), the same on both sides, so no row is fanned out.
     """
     splits = growth_split_sql()
-    flagged = sources.growth_lines.withColumn("__before", F.col(S.GROWTH_LOAD_TIME) < F.lit(cutoff))
     dims = [sql.aliased(sql.null_string() if src is None else sql.quote(src), out) for out, src in S.GROWTH_GROUP_DIMENSIONS]
-    measures = {out: (splits[out] if src is None else sql.quote(src)) for out, src in S.GROWTH_MEASURES}
-    sums = []
-    for out, expr in measures.items():
-        sums.append(f"{sql.sum_or_zero(f'CASE WHEN __before THEN {expr} END')} AS `b_{out}`")
-        sums.append(f"{sql.sum_or_zero(expr)} AS `a_{out}`")
-    groups = flagged.sparkSession.sql(
-        "SELECT " + ", ".join(dims + sums) + ", count_if(__before) AS n_before FROM {lines} GROUP BY ALL",
-        lines=flagged,
-    )
+    amounts = {out: (splits[out] if src is None else sql.quote(src)) for out, src in S.GROWTH_MEASURES}
+    groups = _sides(sources.growth_lines, S.GROWTH_LOAD_TIME, cutoff, dims, amounts)
     company_counts = (
         sources.company_codes.where(F.col("comp_code").isNotNull())
         .groupBy(F.col("comp_code").alias("COMP_CODE"))
@@ -279,52 +268,81 @@ def _growth_changes(sources: Sources, cutoff) -> DataFrame:
         counted = counted.join(level_counts, on=code_name, how="left")
         factors.append(f"coalesce(__m_{level}, 1)")
     with_version = counted.withColumn("VERSION", decode_version(F.col("VERSION")))
-    differs = " OR ".join([f"`b_{m}` <> `a_{m}`" for m in measures] + ["n_before = 0"])
-    return _roll_up_changes(
-        with_version, differs, None, None, "`b_NET_SALES_CP`", "`a_NET_SALES_CP`", " * ".join(factors)
-    )
+    return _roll_up_changes(with_version, list(amounts), None, "NET_SALES_CP", " * ".join(factors))
 
 
-def _roll_up_changes(groups: DataFrame, differs: str, ns_b, ns_a, cp_b, cp_a, multiplicity: str) -> DataFrame:
-    """Per load key: row counts and totals on each side, kept where any row differs.
+def _roll_up_changes(
+    groups: DataFrame, amounts: list[str], net_sales: str | None, net_sales_cp: str | None, multiplicity: str
+) -> DataFrame:
+    """Per load key: row counts and totals on each side, kept where the sides' rows differ as multisets.
 
-    Key columns a branch does not have are NULL in the reporting table.
+    Groups can differ in columns that the reporting table does not show (the category's
+    description, the raw version), so two changed groups may merely have swapped their rows. A
+    changed group therefore gives its row before and its row after, and both are counted per
+    visible row. Key columns a branch does not have are NULL in the reporting table.
     """
-    have = set(groups.columns)
-    key_exprs = [sql.quote(k) if k in have else sql.null_string() for k in S.LOAD_KEY]
-    keys = ", ".join(key_exprs)
+    shown = [sql.quote(d) for d in S.MART_DIMENSIONS if d in groups.columns and d != "CATEGORY_DESC"]
+    values = [sql.quote(f"v_{a}") for a in amounts]
+
+    def row(side: str, n_before: str, n_after: str) -> str:
+        fields = [f"'v_{a}', `{side}_{a}`" for a in amounts]
+        fields += [f"'n_before', CAST({n_before} AS BIGINT)", f"'n_after', CAST({n_after} AS BIGINT)"]
+        return f"named_struct({', '.join(fields)})"
+
+    differs = " OR ".join([f"`b_{a}` <> `a_{a}`" for a in amounts] + ["n_before = 0"])
+    before = f"CASE WHEN n_before > 0 THEN {multiplicity} ELSE 0 END"
+    sides = f"""CASE WHEN {differs}
+      THEN array({row("b", before, "0")}, {row("a", "0", multiplicity)})
+      ELSE array({row("a", multiplicity, multiplicity)}) END"""
+
+    key_exprs = [sql.quote(k) if k in groups.columns else sql.null_string() for k in S.LOAD_KEY]
     named_keys = ", ".join(sql.aliased(e, k) for e, k in zip(key_exprs, S.LOAD_KEY))
 
-    def total(expr, before: bool) -> str:
-        if expr is None:
-            return sql.zero_measure()
-        weight = f"CASE WHEN n_before > 0 THEN {multiplicity} ELSE 0 END" if before else multiplicity
-        return sql.as_measure(sql.sum_or_zero(f"{expr} * ({weight})"))
+    def total(amount: str | None, count: str) -> str:
+        return sql.zero_measure() if amount is None else sql.as_measure(sql.sum_or_zero(f"`v_{amount}` * {count}"))
 
     statement = f"""
     SELECT {named_keys},
-      CAST(sum(CASE WHEN n_before > 0 THEN {multiplicity} ELSE 0 END) AS BIGINT) AS rows_before,
-      CAST(sum({multiplicity}) AS BIGINT) AS rows_after,
-      {total(ns_b, True)} AS net_sales_before,
-      {total(ns_a, False)} AS net_sales_after,
-      {total(cp_b, True)} AS net_sales_cp_before,
-      {total(cp_a, False)} AS net_sales_cp_after
-    FROM {{groups}}
-    GROUP BY {keys}
-    HAVING max(CASE WHEN {differs} THEN 1 ELSE 0 END) = 1
+      sum(n_before) AS rows_before,
+      sum(n_after) AS rows_after,
+      {total(net_sales, "n_before")} AS net_sales_before,
+      {total(net_sales, "n_after")} AS net_sales_after,
+      {total(net_sales_cp, "n_before")} AS net_sales_cp_before,
+      {total(net_sales_cp, "n_after")} AS net_sales_cp_after
+    FROM (
+      SELECT {", ".join(shown + values)}, sum(n_before) AS n_before, sum(n_after) AS n_after
+      FROM (SELECT {", ".join(shown)}, inline({sides}) FROM {{groups}})
+      GROUP BY ALL
+    )
+    GROUP BY {", ".join(key_exprs)}
+    HAVING bool_or(n_before <> n_after)
     """
     return groups.sparkSession.sql(statement, groups=groups)
 
 
+def _in_changed_periods(lines: DataFrame, changed: DataFrame, period: str) -> DataFrame:
+    """The lines of periods that ``changed`` touches; a calendar has a few hundred periods at most."""
+    periods = [r[0] for r in changed.select(period).distinct().collect()]
+    known = F.col(period).isin(*[p for p in periods if p is not None])
+    return lines.where(known | F.col(period).isNull() if None in periods else known)
+
+
 def mart_change_report_since(sources: Sources, cutoff) -> DataFrame:
     """Change report between the table built from rows loaded before ``cutoff`` and from all rows.
 
     Equal to ``mart_change_report`` of the two full tables, computed without
-    building either: only key groups touched since ``cutoff`` can differ, so
-    the facts are first cut to those groups' rows; then each fact is
-    aggregated once with both sides' sums per group, which tells whether the
-    group's reporting rows changed without a second aggregation or a
-    comparison of 159-column rows.
+    building either: a period without newer rows cannot differ, so the facts
+    are first cut to the other periods, in the scan; then each fact is
+    aggregated once with both sides' sums per group.
     """
-    touched = sources_in_groups(sources, changed_key_groups(sources, cutoff))
+
+    def cut(lines: DataFrame, load_time: str, period: str) -> DataFrame:
+        # a row without a load time is missing before and present after
+        newer = (F.col(load_time) >= F.lit(cutoff)) | F.col(load_time).isNull()
+        return _in_changed_periods(lines, lines.where(newer), period)
+
+    touched = sources.replace(
+        pnl_lines=cut(sources.pnl_lines, S.PNL_LOAD_TIME, "calendar_month_year"),
+        growth_lines=cut(sources.growth_lines, S.GROWTH_LOAD_TIME, "calmonth"),
+    )
     return _pnl_changes(touched.pnl_lines, cutoff).unionByName(_growth_changes(touched, cutoff))

@@ -14,6 +14,7 @@ from finmart.plans.mart import finance_mart, mart_rows
 from finmart.plans.refresh import mart_change_report, refresh_mart, sources_loaded_before
 from finmart.sources import Sources
 from finmart.sources.load import load_delete_insert, load_full, read_table
+from tests.builders import make_company, make_growth, make_material, make_pnl
 from tests.conftest import data_root
 
 CUTOFF = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -133,6 +134,32 @@ def test_change_report_on_touched_groups_equals_full_comparison(spark):
     assert fast.count() > 0
 
 
+def test_groups_that_swap_their_amounts_are_no_change(spark):
+    """Descriptions of a category are not shown, so rows that only trade them look the same."""
+    from finmart.plans.refresh import mart_change_report_since
+
+    later = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
+    swap = [
+        {"category_description": "one", "net_sales": 10},
+        {"category_description": "two", "net_sales": 30},
+        {"category_description": "one", "net_sales": 20, "load_time": later},
+        {"category_description": "two", "net_sales": -20, "load_time": later},
+    ]
+    near_miss = [{**row, "material": "M2"} for row in swap[:3]]
+    sources = Sources(
+        pnl_lines=make_pnl(spark, swap + near_miss),
+        growth_lines=make_growth(spark, [{"mbns_cp": 5}, {"mbns_cp": 7, "mb_pvcp": "Actual"},
+                                         {"mbns_cp": 2, "load_ts": later}, {"mbns_cp": -2, "mb_pvcp": "Actual", "load_ts": later},
+                                         {"mbns_cp": 1, "comp_code": None, "load_ts": None}]),
+        company_codes=make_company(spark, [{"comp_code": "C1"}, {"comp_code": "C1", "country": "X"}]),
+        material_sales=make_material(spark, []),
+    )
+    got = mart_change_report_since(sources, CUTOFF).collect()
+    assert {(r["Material"], r["COMP_CODE"], r["rows_before"], r["rows_after"]) for r in got} == {("M2", "x", 2, 2), (None, None, 0, 1)}
+    full = mart_change_report(mart_rows(sources_loaded_before(sources, CUTOFF)), mart_rows(sources))
+    assert Counter(map(tuple, got)) == Counter(map(tuple, full.collect()))
+
+
 def test_mart_total_law(spark):
     sources = Sources.from_folder(spark, os.path.join(data_root(), "sf0.001"))
     mart = finance_mart(sources, ingestion_time=dt.datetime(2024, 1, 1))
