@@ -2,9 +2,8 @@
 
 Every vector is represented by the order in which it sees a fixed set of pivots, nearest first.
 It is posted in the inverted file of its nearest pivot; large files are split into blocks. A
-query reads the files of its own nearest pivots until they hold a set share of all rows, ranks
-the vectors in each block by footrule distance between the orders, and rescores the best share of
-them exactly.
+query reads every file, because a near vector may have another nearest pivot, ranks the vectors in
+each block by footrule distance between the orders, and rescores the best share of them exactly.
 """
 
 from __future__ import annotations
@@ -23,8 +22,6 @@ PIVOTS = 128
 """Vectors of the index's sample: the only rows it is fitted on."""
 FILES = 32
 """Inverted files; a vector lies in that of the nearest of the first pivots."""
-READ_SHARE = 0.6
-"""Share of all rows in the files that a query reads."""
 RESCORE_SHARE = 0.12
 """Share of a block's rows that is rescored exactly."""
 LEAST_RESCORED = 10
@@ -79,26 +76,18 @@ def nearest_neighbours(embeddings: DataFrame, k: int = 20, every: int = 20) -> D
             if batch.num_rows:
                 values = np.asarray(batch.column(1).flatten()).reshape(batch.num_rows, -1)
                 places = _orders(values, pivots)
-                order = np.argsort(places[:, :files], axis=1).astype(np.int32)
+                file = places[:, :files].argmin(axis=1).astype(np.int32)
                 columns = [batch.column(0), *(pa.array([r.tobytes() for r in m], pa.binary()) for m in (values, places))]
-                near = pa.ListArray.from_arrays(np.arange(len(order) + 1, dtype=np.int32) * files, pa.array(order.ravel()))
-                yield pa.RecordBatch.from_arrays([*columns, near], ["vec_id", "vector", "places", "near"])
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(file)], ["vec_id", "vector", "places", "file"])
 
-    indexed = staged(usable.mapInArrow(index, "vec_id long, vector binary, places binary, near array<int>"), "index")
-    posted = indexed.select("vec_id", "vector", "places", F.col("near")[0].alias("file"))
-    held = {r.file: r["count"] for r in posted.groupBy("file").count().collect()}  # at most FILES rows
+    indexed = staged(usable.mapInArrow(index, "vec_id long, vector binary, places binary, file int"), "index")
+    held = {r.file: r["count"] for r in indexed.groupBy("file").count().collect()}  # at most FILES rows
     blocks = F.create_map(*(F.lit(x) for f, n in held.items() for x in (f, -(-n // BLOCK_ROWS))))
-    rows_in = F.create_map(*(F.lit(x) for f in range(files) for x in (f, held.get(f, 0))))
-    posted = posted.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks[F.col("file")]).cast("int"))
-
-    # a file is read if those nearer to the query hold less than the share to read
-    wanted = max(READ_SHARE * total, min(total, k + 1))
-    counted = F.transform("near", lambda f: rows_in[f])
-    before = F.transform(F.sequence(F.lit(0), F.lit(files - 1)), lambda i: F.aggregate(F.slice(counted, 1, i), F.lit(0), lambda a, x: a + x))
-    read = F.filter(F.arrays_zip(F.col("near").alias("file"), before.alias("before")), lambda f: (f["before"] < wanted) & (rows_in[f["file"]] > 0))
+    posted = indexed.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks[F.col("file")]).cast("int"))
+
     queries = (
         indexed.where(F.col("vec_id") % every == 0)
-        .select("vec_id", "vector", "places", F.explode(F.transform(read, lambda f: f["file"])).alias("file"))
+        .select("vec_id", "vector", "places", F.explode(F.array(*map(F.lit, held))).alias("file"))
         .select("*", F.explode(F.sequence(F.lit(0), blocks[F.col("file")] - 1)).alias("block"))
     )
 

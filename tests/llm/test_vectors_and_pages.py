@@ -34,6 +34,17 @@ def test_neighbours_recall_ties_and_odd_vectors(spark):
     assert nearest_neighbours(few.limit(0)).count() == 0
 
 
+def test_neighbours_in_other_files_are_found(spark):
+    """Vectors without clusters have near ones all over the index."""
+    vectors = np.random.default_rng(5).normal(size=(2000, 64))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = {(r.query_id, r.vec_id) for r in nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(100), np.arange(0, 2000, 20)] = -np.inf
+    best = {(20 * q, int(i)) for q, near in enumerate(np.argsort(-scores, axis=1)[:, :20]) for i in near}
+    assert len(found & best) >= 0.95 * len(best)
+
+
 def test_page_text(spark):
     def page(k, body, side="<div class='sidebar'>All news</div>"):
         return f"<html><head><title>T{k}</title></head><body><nav><a href='/'>Home</a></nav>{side}{body}<footer>&copy; us</footer>"
