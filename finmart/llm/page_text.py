@@ -30,7 +30,7 @@ BOILERPLATE = re.compile(
 MAIN = frozenset(["article", "main"])
 """Elements that hold the article where a page has them."""
 ENOUGH_PAGES = 5
-"""Pages of a host from which a text that never changes counts as template."""
+"""Different pages of a host from which a text that never changes counts as template."""
 
 
 def _host(url: str | None) -> str:
@@ -52,7 +52,7 @@ def _shape(text: str) -> Shape:
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    """Each page with its host, shape, blocks of text and the shape's node of each block."""
+    """Each page with its host, shape, blocks of text, the shape's node of each block and a key that copies share."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,19 +65,19 @@ def _parsed(pages: DataFrame) -> DataFrame:
                     for slot, block in zip(slots, blocks, strict=True):
                         texts.setdefault(slot, []).append(block)
                     marks = [{"slot": s, "mark": _key("\n".join(t))} for s, t in texts.items()]
-                    rows.append((_host(url), json.dumps(shape), blocks, slots, marks))
+                    rows.append((_host(url), json.dumps(shape), blocks, slots, marks, _key("\n".join(blocks))))
                 if rows:
                     columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
                     yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *columns], names)
 
     mark = pa.struct([("slot", pa.int32()), ("mark", pa.int64())])
-    types = [pa.string(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int32()), pa.list_(mark)]
-    names = ["page_id", "url", "host", "shape", "blocks", "slots", "marks"]
+    types = [pa.string(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int32()), pa.list_(mark), pa.int64()]
+    names = ["page_id", "url", "host", "shape", "blocks", "slots", "marks", "copy"]
     source = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
     return source.mapInArrow(
         parse,
         "page_id long, url string, host string, shape string, blocks array<string>, slots array<int>, "
-        "marks array<struct<slot: int, mark: long>>",
+        "marks array<struct<slot: int, mark: long>>, copy long",
     )
 
 
@@ -116,14 +116,15 @@ def extract_page_text(pages: DataFrame) -> DataFrame:
     order. A null or empty page, or one without an article, gives an empty text. Pages with a null
     or broken url form a host of their own; null and repeated ids are kept as they are. What a host
     repeats on every page is template only outside an article or main element and from five
-    different pages on. Other columns are not read.
+    different pages on; copies of a page count once. Other columns are not read.
     """
     parsed = staged(_parsed(pages), "pages")
     shapes = parsed.groupBy("host", "shape").count()
     model = shapes.groupBy("host").agg(F.max_by("shape", F.struct("count", "shape")).alias("model"))
     nodes = staged(_aligned(shapes.join(model, "host")), "nodes").select("host", "shape", F.inline("nodes"))
 
-    texts = parsed.select("host", "shape", F.inline("marks")).groupBy("host", "shape", "slot", "mark").count()
+    different = parsed.select("host", "shape", "copy", "marks").dropDuplicates(["host", "shape", "copy"])
+    texts = different.select("host", "shape", F.inline("marks")).groupBy("host", "shape", "slot", "mark").count()
     placed = nodes.join(texts, ["host", "shape", "slot"])
     places = placed.groupBy("host", "place").agg(
         F.sum("count").alias("pages"), (F.min("mark") == F.max("mark")).alias("constant")

@@ -58,3 +58,13 @@ def test_page_text(spark):
     assert (found[2].text, found[2].n_chars) == ("", 0) and found[3].text == "just text" and found[4].text == ""
     assert found[12].text == "Story 12"
     assert len(found) == len(rows)
+
+
+def texts_of(spark, pages):
+    rows = [(k, "http://site.example/a", html) for k, html in enumerate(pages)]
+    found = extract_page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    assert texts_of(spark, ["<body><nav>Home</nav><div><p>The only story</p></div></body>"] * 6) == ["The only story"] * 6
