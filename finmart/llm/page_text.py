@@ -21,12 +21,20 @@ from pyspark.sql import functions as F
 from finmart.llm.html_tree import Shape, align, paths, read_page, shape_of
 from finmart.session import staged
 
-# Words in an element's name, class, id or role that mark what is not the article.
-BOILERPLATE = re.compile(
-    r"(?:^|[._ -])(?:nav|navigation|menu|header|masthead|footer|aside|sidebar|side|form|ad|ads|advert|advertisement|adverts|"
+# Elements, classes, ids and roles that mark what is not the article. A compound name counts only if
+# all its parts do or tell a place: "site-footer" is a footer, but "has-sidebar" is about the layout.
+_WORD = (
+    r"(?:nav|navigation|menu|header|masthead|footer|aside|sidebar|side|form|ad|ads|advert|advertisement|adverts|"
     r"banner|promo|sponsor|sponsored|cookie|cookies|consent|notice|popup|modal|newsletter|subscribe|comment|comments|"
-    r"respond|disqus|share|social|related|breadcrumb|breadcrumbs|search|login|contentinfo|complementary)(?:$|[._ -])"
+    r"respond|disqus|share|social|related|breadcrumb|breadcrumbs|search|login|contentinfo|complementary)"
 )
+_PLACE = (
+    r"(?:site|page|entry|post|main|top|bottom|primary|secondary|area|section|list|item|body|box|bar|block|slot|links|buttons|"
+    r"container|wrapper|wrap|inner|#)"
+)
+BOILERPLATE = re.compile(rf"(?:{_PLACE}[_-])*{_WORD}#?(?:[_-](?:{_WORD}|{_PLACE}))*")
+OTHER_ARTICLE = re.compile(r"comment(?:[_-](?:body|item|#))*|ad|advert|advertisement|related")
+"""Names of an article element that is not the page's own."""
 MAIN = frozenset(["article", "main"])
 """Elements that hold the article where a page has them."""
 ENOUGH_PAGES = 5
@@ -40,6 +48,16 @@ def _host(url: str | None) -> str:
         return ""
 
 
+def _is_extra(label: str) -> bool:
+    """Whether an element is named as something else than the article."""
+    element, *names = label.split(".")
+    if element in ("page", "html", "body", "main"):  # their names describe the whole page
+        return False
+    if element == "article":
+        return any(map(OTHER_ARTICLE.fullmatch, names))
+    return any(map(BOILERPLATE.fullmatch, (element, *names)))
+
+
 def _key(text: str) -> int:
     return int.from_bytes(blake2b(text.encode(errors="replace"), digest_size=8).digest(), "little", signed=True)
 
@@ -95,7 +113,7 @@ def _aligned(shapes: DataFrame) -> DataFrame:
                     {
                         "slot": k,
                         "place": known.get(k, -1),
-                        "extra": any(BOILERPLATE.search(n) for n in path[1:]),
+                        "extra": any(map(_is_extra, path)),
                         "main": any(n.split(".")[0] in MAIN for n in path),
                     }
                     for k, path in enumerate(names)

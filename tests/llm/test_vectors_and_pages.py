@@ -68,3 +68,14 @@ def texts_of(spark, pages):
 
 def test_copies_of_a_page_are_no_template(spark):
     assert texts_of(spark, ["<body><nav>Home</nav><div><p>The only story</p></div></body>"] * 6) == ["The only story"] * 6
+
+
+def test_layout_classes_do_not_hide_the_article(spark):
+    pages = [
+        "<body class='post has-sidebar'><div>One</div><div class='sidebar'>News</div></body>",
+        "<body class='no-sidebar'><main class='search'><p>Two</p></main></body>",
+        "<html class='ads'><article class='post comments-open'><p>Three</p><div class='comment-list'>Nice</div></article></html>",
+        "<div class='wrap with-sidebar'><p>Four</p></div><div class='site-footer'>Us</div>",
+        "<article><p>Five</p></article><article class='comment'><p>Nice</p></article>",
+    ]
+    assert texts_of(spark, pages) == ["One", "Two", "Three", "Four", "Five"]
