@@ -3,7 +3,8 @@
 The trees of all pages of a host are aligned with the host's most common page by simple tree
 matching. A place whose text is the same on every page belongs to the template; a place whose text
 varies is a slot for content, unless its element names it as navigation, advert, comments or the
-like. The rules found for a host then give the text of each of its pages.
+like, or the page has an article element elsewhere. The rules found for a host then give the text of
+each of its pages.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ OTHER_ARTICLE = re.compile(r"comment(?:[_-](?:body|item|#))*|ad|advert|advertise
 """Names of an article element that is not the page's own."""
 MAIN = frozenset(["article", "main"])
 """Elements that hold the article where a page has them."""
+CAPTIONS = frozenset("h1 h2 h3 h4 h5 h6 th dt caption figcaption".split())
+"""Elements that name the text beside them; in an article they belong to it, the same on every page or not."""
 ENOUGH_PAGES = 5
 """Different pages of a host from which a text that never changes counts as template."""
 
@@ -115,15 +118,17 @@ def _aligned(shapes: DataFrame) -> DataFrame:
                         "place": known.get(k, -1),
                         "extra": any(map(_is_extra, path)),
                         "main": any(n.split(".")[0] in MAIN for n in path),
+                        "caption": any(n.split(".")[0] in CAPTIONS for n in path),
                     }
                     for k, path in enumerate(names)
                 ])
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, kind)], ["host", "shape", "nodes"])
 
-    fields = [("slot", pa.int32()), ("place", pa.int32()), ("extra", pa.bool_()), ("main", pa.bool_())]
+    fields = [("slot", pa.int32()), ("place", pa.int32()), ("extra", pa.bool_()), ("main", pa.bool_()), ("caption", pa.bool_())]
     kind = pa.list_(pa.struct(fields))
     return shapes.select("host", "shape", "model").mapInArrow(
-        match, "host string, shape string, nodes array<struct<slot: int, place: int, extra: boolean, main: boolean>>"
+        match,
+        "host string, shape string, nodes array<struct<slot: int, place: int, extra: boolean, main: boolean, caption: boolean>>",
     )
 
 
@@ -133,8 +138,9 @@ def extract_page_text(pages: DataFrame) -> DataFrame:
     White space inside a block becomes one space and blocks are joined by a line feed, in page
     order. A null or empty page, or one without an article, gives an empty text. Pages with a null
     or broken url form a host of their own; null and repeated ids are kept as they are. What a host
-    repeats on every page is template only outside an article or main element and from five
-    different pages on; copies of a page count once. Other columns are not read.
+    repeats on every page is template from five different pages on; copies of a page count once.
+    An article or main element keeps its captions, and all its text if nothing else in it varies.
+    Other columns are not read.
     """
     parsed = staged(_parsed(pages), "pages")
     shapes = parsed.groupBy("host", "shape").count()
@@ -142,20 +148,25 @@ def extract_page_text(pages: DataFrame) -> DataFrame:
     nodes = staged(_aligned(shapes.join(model, "host")), "nodes").select("host", "shape", F.inline("nodes"))
 
     different = parsed.select("host", "shape", "copy", "marks").dropDuplicates(["host", "shape", "copy"])
-    texts = different.select("host", "shape", F.inline("marks")).groupBy("host", "shape", "slot", "mark").count()
-    placed = nodes.join(texts, ["host", "shape", "slot"])
+    texts = different.select("host", "shape", F.inline("marks")).groupBy("host", "shape", "slot").agg(
+        F.count("*").alias("pages"), F.min("mark").alias("low"), F.max("mark").alias("high")
+    )
+    placed = nodes.join(texts, ["host", "shape", "slot"], "left")
     places = placed.groupBy("host", "place").agg(
-        F.sum("count").alias("pages"), (F.min("mark") == F.max("mark")).alias("constant")
+        ((F.min("low") == F.max("high")) & (F.sum("pages") >= ENOUGH_PAGES)).alias("constant")
     )
-    rules = nodes.join(places, ["host", "place"], "left")
-    template = F.col("constant") & (F.col("place") >= 0) & (F.col("pages") >= ENOUGH_PAGES)
-    content = ~F.col("extra") & (F.col("main") | ~F.coalesce(template, F.lit(False)))
-    slots = F.collect_list(F.when(content, F.struct("slot", "main")))
-    rules = staged(rules.groupBy("host", "shape").agg(slots.alias("content")), "rules")
+    template = F.coalesce(F.col("constant") & (F.col("place") >= 0), F.lit(False))
+    varies = F.col("pages").isNotNull() & ~template
+    content = F.struct("slot", "main", "caption", varies.alias("varies"))
+    rules = placed.where(~F.col("extra")).join(places, ["host", "place"])
+    rules = staged(rules.groupBy("host", "shape").agg(F.collect_list(content).alias("content")), "rules")
 
     # where a page has an article or main element, only that is read
     within = F.filter("content", lambda c: c["main"])
-    chosen = F.transform(F.when(F.size(within) > 0, within).otherwise(F.col("content")), lambda c: c["slot"])
+    written = F.exists(within, lambda c: c["varies"] & ~c["caption"])
+    article = F.when(written, F.filter(within, lambda c: c["varies"] | c["caption"])).otherwise(within)
+    chosen = F.when(F.size(within) > 0, article).otherwise(F.filter("content", lambda c: c["varies"]))
+    chosen = F.transform(chosen, lambda c: c["slot"])
     joined = parsed.select("page_id", "url", "host", "shape", "blocks", "slots").join(
         rules.select("host", "shape", chosen.alias("chosen")), ["host", "shape"], "left"
     )

@@ -79,3 +79,10 @@ def test_layout_classes_do_not_hide_the_article(spark):
         "<article><p>Five</p></article><article class='comment'><p>Nice</p></article>",
     ]
     assert texts_of(spark, pages) == ["One", "Two", "Three", "Four", "Five"]
+
+
+def test_template_inside_an_article(spark):
+    story = "<article><h1>Report</h1><p>Story {}</p><div><p>All rights reserved</p></div></article><div>Page {}</div>"
+    assert texts_of(spark, [story.format(k, k) for k in range(6)]) == [f"Report\nStory {k}" for k in range(6)]
+    same = "<article><p>One story</p></article><div>Page {}</div>"
+    assert texts_of(spark, [same.format(k) for k in range(6)]) == ["One story"] * 6
