@@ -14,17 +14,21 @@ from pyspark.sql import functions as F
 from finmart.llm import (
     bpe_codec,
     decontamination,
+    language_id,
     license_scan,
     neighbours,
     page_text,
     quality,
+    repetition,
     secret_scan,
     sharding,
     similar_sets,
+    token_alignment,
     token_counts,
 )
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -108,3 +112,42 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases and notices in every document."""
     return license_scan.scan_licenses(table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learned from four fifths of the documents that name theirs."""
+    documents = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    apart = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labelled = language_id.label_languages(documents.drop("lang"), language_id.fit_languages(documents.where(~apart)))
+    return labelled.select(
+        "doc_id",
+        apart.alias("held_out"),
+        F.col("language").alias("lang_pred"),
+        F.col("language_score").alias("score"),
+        F.col("language_spans").alias("spans"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in every document."""
+    return token_alignment.align_tokens(table(spark, folder, "documents"), tokenizer_path(), tokenizer_path(PIECES))
+
+
+def repetition_report(documents: DataFrame) -> DataFrame:
+    """Runs of repeated words in every document: their number, the one with the most periods, and digests.
+
+    The longest run by periods is the first one among equals; without runs its columns are null.
+    """
+    found = repetition.find_runs(documents.select("doc_id", "text"))
+    most = F.expr("reduce(runs, runs[0], (a, b) -> IF(b.length * a.period > a.length * b.period, b, a))")
+    lines = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    return found.withColumn("most", F.when(F.size("runs") > 0, most)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.start",
+        "most.length",
+        "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
