@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +19,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finmart.llm.bpe_codec import WordEncoder, piece_bytes
-from finmart.llm.pretokens import Splitter, read_tokenizer
+from finmart.llm.bpe_codec import piece_bytes
+from finmart.llm.pretokens import SPLIT, read_tokenizer
 from finmart.llm.words import slices, text_buffer
 from finmart.session import new_work_path, staged
 
 FREQUENT_PAIRS = 1_000_000
 """At most this many of the most common id pairs go to every task with their counts (17 MB)."""
-TASK_WORDS = 150_000
-"""Words, and aligned windows, that a task remembers between slices; when full it starts anew."""
+TASK_WINDOWS = 300_000
+"""Aligned windows that a task remembers between slices; when full it starts anew."""
+LONG_BLANK = 5_000
+"""White space in a row from which on a text is encoded by the slower library."""
 COUNTED_PAIRS = 2_000_000
 """Id pairs that a task gathers before it adds them up."""
 
@@ -35,32 +37,6 @@ PACKED_BYTES = 4_000_000
 """Packed pairs are read in slices of about this size."""
 
 
-def align_window(left: list[int], right: list[int], left_sizes: list[int], right_sizes: list[int]) -> tuple[str, int, list[tuple[int, int]]]:
-    """The groups of a window as text, their number, and all pairs of ids that share a byte.
-
-    A group ends where tokens of both sides end; `1,2|3;4|5` are two groups.
-    """
-    groups, pairs = [], []
-    i = j = first_i = first_j = 0
-    end_left, end_right = left_sizes[0], right_sizes[0]
-    while True:
-        pairs.append((left[i], right[j]))
-        ahead = end_left - end_right
-        if ahead <= 0:
-            i += 1
-        if ahead >= 0:
-            j += 1
-        if ahead == 0:
-            groups.append(",".join(map(str, left[first_i:i])) + "|" + ",".join(map(str, right[first_j:j])))
-            first_i, first_j = i, j
-            if i == len(left):
-                return ";".join(groups), len(groups), pairs
-        if ahead <= 0:
-            end_left += left_sizes[i]
-        if ahead >= 0:
-            end_right += right_sizes[j]
-
-
 def sentence_pieces(path: str) -> tuple[bytes, list[bytes]]:
     """A sentencepiece model's content, and the bytes that each of its ids stands for."""
     from sentencepiece import SentencePieceProcessor
@@ -72,16 +48,51 @@ def sentence_pieces(path: str) -> tuple[bytes, list[bytes]]:
     return content, [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
 
 
+class WholeTexts:
+    """Token ids of whole texts under a byte-level BPE; strings of special tokens are plain text.
+
+    The faster of two libraries is used where it can be: if the vocabulary numbers its tokens in the
+    order of their merges, and for texts without very long blanks, which its matcher cannot take.
+    """
+
+    def __init__(self, content: dict) -> None:
+        vocabulary, merges = content["model"]["vocab"], content["model"]["merges"]
+        parts = (m.split(" ") if isinstance(m, str) else m for m in merges)
+        self._spec, self._slow, self._fast = content, None, None
+        if all(vocabulary[a + b] == 256 + i for i, (a, b) in enumerate(parts)):
+            from tiktoken import Encoding
+
+            ranks = {piece: i for i, piece in enumerate(piece_bytes(content)[: 256 + len(merges)])}
+            self._fast = Encoding("texts", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._long_blank = re.compile(r"\s{%d}" % LONG_BLANK)
+
+    def __call__(self, text: str) -> list[int]:
+        if self._fast and (len(text) < LONG_BLANK or not self._long_blank.search(text)):
+            return self._fast.encode_ordinary(text)
+        if self._slow is None:
+            from tokenizers import Tokenizer
+
+            self._slow = Tokenizer.from_str(json.dumps(self._spec))
+            self._slow.encode_special_tokens = True
+            self._slow.no_truncation()
+            self._slow.no_padding()
+        return self._slow.encode(text, add_special_tokens=False).ids
+
+
 class Vocabulary:
     """The bytes of all tokens of one tokenizer."""
 
     def __init__(self, pieces: list[bytes]) -> None:
-        self.pieces = pieces
         self.sizes = np.array([len(p) for p in pieces], dtype=np.int64)
         self.spaced = np.array([p[:1] == b" " for p in pieces])
+        self._bytes = np.frombuffer(b"".join(pieces), dtype=np.uint8)
+        self._first = np.cumsum(self.sizes) - self.sizes
 
-    def spells(self, ids: list[int], text: bytes) -> bool:
-        return b"".join(map(self.pieces.__getitem__, ids)) == text
+    def spell(self, ids: np.ndarray) -> bytes:
+        """The bytes that the ids stand for."""
+        sizes = self.sizes[ids]
+        at = np.repeat(self._first[ids] - (np.cumsum(sizes) - sizes), sizes)
+        return self._bytes[at + np.arange(len(at))].tobytes()
 
 
 class Windows:
@@ -89,6 +100,8 @@ class Windows:
 
     def __init__(self, left: Vocabulary, right: Vocabulary) -> None:
         self.left, self.right = left, right
+        ids = [[str(i) for i in range(len(v.sizes))] for v in (left, right)]
+        self._signs = [i + end for side, ends in zip(ids, (",|", ",;"), strict=True) for end in ends for i in side]
         self.clear()
 
     def clear(self) -> None:
@@ -98,46 +111,62 @@ class Windows:
 
     def look_up(self, keys: list[tuple[bytes, bytes]]) -> np.ndarray:
         """The number of each window; new ones are aligned."""
-        new = [k for k in dict.fromkeys(keys) if k not in self.known]
-        if len(self.known) + len(new) > TASK_WORDS:
+        new = list(set(keys).difference(self.known))
+        if len(self.known) + len(new) > TASK_WINDOWS:
             self.clear()
-            new = list(dict.fromkeys(keys))
-        groups, links, pairs = [], [], []
-        for key in new:
-            ids = [np.frombuffer(k, dtype="<u4") for k in key]
-            sizes = self.left.sizes[ids[0]].tolist(), self.right.sizes[ids[1]].tolist()
-            text, count, found = align_window(ids[0].tolist(), ids[1].tolist(), *sizes)
-            self.known[key] = len(self.texts)
-            self.texts.append(text)
-            groups.append(count)
-            links.append(len(found))
-            pairs += [a * len(self.right.pieces) + b for a, b in found]
+            new = list(set(keys))
         if new:
-            self.groups = np.append(self.groups, groups)
-            self.links = np.append(self.links, links)
-            self.pairs = np.append(self.pairs, np.array(pairs, dtype=np.int64))
+            self.known.update(zip(new, range(len(self.texts), len(self.texts) + len(new)), strict=True))
+            self._align_new(new)
         return np.fromiter(map(self.known.__getitem__, keys), dtype=np.int64, count=len(keys))
 
-    def align(self, left: list[list[int]], right: list[list[int]]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    def _align_new(self, windows: list[tuple[bytes, bytes]]) -> None:
+        """Cut all windows at the bytes where a token of either side ends.
+
+        Each stretch between two cuts lies in one token of each side, which is a link; where tokens of
+        both sides end, a group ends.
+        """
+        ids = [np.frombuffer(b"".join(side), dtype="<u4").astype(np.int64) for side in zip(*windows, strict=True)]
+        ends = [np.cumsum(v.sizes[i]) for v, i in zip((self.left, self.right), ids, strict=True)]
+        last = np.cumsum([len(w[0]) // 4 for w in windows])
+        ended = np.zeros((2, ends[0][-1] + 1), dtype=bool)
+        ended[0, ends[0]] = ended[1, ends[1]] = True
+        cuts = np.flatnonzero(ended[0] | ended[1])
+        ended = ended[:, cuts]
+        shared = ended[0] & ended[1]
+        token = np.cumsum(ended, axis=1) - ended
+        group = np.cumsum(shared) - shared
+        edges = np.searchsorted(cuts, ends[0][last - 1], side="right")
+        self.links = np.append(self.links, np.diff(edges, prepend=0))
+        self.groups = np.append(self.groups, np.diff(np.cumsum(shared)[edges - 1], prepend=0))
+        self.pairs = np.append(self.pairs, ids[0][token[0]] * len(self.right.sizes) + ids[1][token[1]])
+
+        # the groups as text: ids of the left side, then of the right side, each with the sign after it
+        size = len(self.left.sizes), len(self.right.sizes)
+        signs = [
+            ids[0] + size[0] * shared[ended[0]],
+            ids[1] + size[1] * shared[ended[1]] + 2 * size[0],
+        ]
+        order = np.argsort(np.concatenate([2 * group[ended[0]], 2 * group[ended[1]] + 1]), kind="stable")
+        written = list(map(self._signs.__getitem__, np.concatenate(signs)[order].tolist()))
+        stops = (last + np.cumsum([len(w[1]) // 4 for w in windows])).tolist()
+        self.texts += ["".join(written[i:j]) for i, j in zip([0, *stops], stops, strict=False)]
+
+    def align(self, left: list[np.ndarray], right: list[np.ndarray]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
         """For texts that both sides spell alike: groups as text and number; text and pair of every link."""
-        ids = [np.fromiter(chain.from_iterable(side), dtype="<u4") for side in (left, right)]
+        ids = [np.concatenate(side).astype("<u4") for side in (left, right)]
         sizes = [v.sizes[i] for v, i in zip((self.left, self.right), ids, strict=True)]
         begins = [np.cumsum(s) - s for s in sizes]
-        spaced = [v.spaced[i] for v, i in zip((self.left, self.right), ids, strict=True)]
-        total = int(sizes[0].sum())
-        anchors = np.ones(total + 1, dtype=bool)
-        for begin, flag in zip(begins, spaced, strict=True):
-            here = np.zeros(total + 1, dtype=bool)
-            here[begin[flag]] = True
-            anchors &= here
+        anchors = np.zeros((2, int(sizes[0].sum()) + 1), dtype=bool)
+        for own, vocabulary, i, begin in zip(anchors, (self.left, self.right), ids, begins, strict=True):
+            own[begin[vocabulary.spaced[i]]] = True
+        anchors = anchors[0] & anchors[1]
         cuts = [np.append(np.flatnonzero(anchors[b]), len(b)) for b in begins]
-        packed, edges = [i.tobytes() for i in ids], [(4 * c).tolist() for c in cuts]
-        (a, b), (p, q) = packed, edges
+        (a, b), (p, q) = [i.tobytes() for i in ids], [(4 * c).tolist() for c in cuts]
         window = self.look_up([(a[i:j], b[k:m]) for i, j, k, m in zip(p, p[1:], q, q[1:], strict=False)])
-        ends = np.searchsorted(cuts[0], np.cumsum([len(t) for t in left]))
-        edges = [0, *ends.tolist()]
-        numbers = window.tolist()
-        texts = [";".join([self.texts[k] for k in numbers[i:j]]) for i, j in zip(edges, edges[1:], strict=False)]
+        edges = [0, *np.searchsorted(cuts[0], np.cumsum([len(t) for t in left])).tolist()]
+        written = list(map(self.texts.__getitem__, window.tolist()))
+        texts = ["".join(written[i:j])[:-1] for i, j in zip(edges, edges[1:], strict=False)]
         owner = np.repeat(np.arange(len(left)), np.diff(edges))
         groups = np.bincount(owner, weights=self.groups[window], minlength=len(left)).astype(np.int64)
         links = self.links[window]
@@ -176,14 +205,13 @@ def align_texts(documents: DataFrame, tokenizer_path: str, pieces_path: str, wit
     """
     content = read_tokenizer(tokenizer_path)
     model, right_pieces = sentence_pieces(pieces_path)
-    spec, left_pieces = json.dumps(content), piece_bytes(content)
+    left_pieces = piece_bytes(content)
     kind = pair_kind(len(left_pieces), len(right_pieces))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from sentencepiece import SentencePieceProcessor
 
-        split, encoder, words = Splitter(), WordEncoder(spec), {}
-        processor = SentencePieceProcessor(model_proto=model)
+        encode, processor = WholeTexts(content), SentencePieceProcessor(model_proto=model)
         left, right = Vocabulary(left_pieces), Vocabulary(right_pieces)
         windows = Windows(left, right)
         for batch in batches:
@@ -191,20 +219,12 @@ def align_texts(documents: DataFrame, tokenizer_path: str, pieces_path: str, wit
             _, offsets = text_buffer(column)
             for low, high in slices(offsets) if len(column) else ():
                 texts = [t or "" for t in column.slice(low, high - low).to_pylist()]
-                split_texts = [split(" " + t) if t else [] for t in texts]
-                new = set().union(*split_texts).difference(words)
-                if len(words) + len(new) > TASK_WORDS:
-                    words.clear()
-                    new = set().union(*split_texts)
-                words.update((w, np.frombuffer(i, dtype="<u4").tolist()) for w, i in encoder(list(new)).items())
-                ids = [
-                    [list(chain.from_iterable(map(words.__getitem__, t))) for t in split_texts],
-                    processor.encode(texts, num_threads=1),
-                ]
+                both = [encode(" " + t) if t else [] for t in texts], processor.encode(texts, num_threads=1)
+                ids = [[np.array(i, dtype="<u4") for i in side] for side in both]
                 for row, text in enumerate(texts):
                     plain = (" " + text).encode()
-                    if not text or not left.spells(ids[0][row], plain) or not right.spells(ids[1][row], plain):
-                        ids[0][row] = ids[1][row] = []
+                    if not text or left.spell(ids[0][row]) != plain or right.spell(ids[1][row]) != plain:
+                        ids[0][row] = ids[1][row] = np.zeros(0, dtype="<u4")
                 groups, counts, owner, pair = windows.align(*ids)
                 links = np.bincount(owner, minlength=len(texts))
                 space = len(left_pieces) * len(right_pieces)

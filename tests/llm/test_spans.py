@@ -126,11 +126,13 @@ def tokenizer_files():
     return [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 
 
-def test_alignment_matches_a_plain_version(documents, nothing, texts, tokenizer_files):
+def test_alignment_matches_a_plain_version(spark, documents, nothing, texts, tokenizer_files):
     left, right = Tokenizer.from_file(tokenizer_files[0]), SentencePieceProcessor(model_file=tokenizer_files[1])
     left.encode_special_tokens = True
     value = {c: b for b, c in enumerate(byte_characters())}
     expected, links, counts = {}, {}, Counter()
+    texts = texts | {200: "a" + " " * 1_000_000 + "b"}
+    documents = documents.unionByName(spark.createDataFrame([(200, texts[200])], "doc_id long, text string"), True)
     for i, text in [*texts.items(), (None, "no id but some words in it")]:
         a = left.encode(" " + (text or ""), add_special_tokens=False).ids if text else []
         b = right.encode(text or "")
