@@ -12,6 +12,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -109,16 +110,19 @@ class Windows:
         self.texts: list[str] = []
         self.groups, self.links, self.pairs = (np.zeros(0, dtype=np.int64) for _ in range(3))
 
-    def look_up(self, keys: list[tuple[bytes, bytes]]) -> np.ndarray:
-        """The number of each window; new ones are aligned."""
-        new = list(set(keys).difference(self.known))
-        if len(self.known) + len(new) > TASK_WINDOWS:
+    def look_up(self, packed: list[bytes], cuts: list[list[int]]) -> np.ndarray:
+        """The number of each window between the cuts; new ones are aligned."""
+        (left, right), (p, q), known, before = packed, cuts, self.known, len(self.known)
+        number = known.setdefault
+        found = [
+            number((left[i:j], right[k:m]), len(known)) for i, j, k, m in zip(p, p[1:], q, q[1:], strict=False)
+        ]
+        if before and len(known) > TASK_WINDOWS:
             self.clear()
-            new = list(set(keys))
-        if new:
-            self.known.update(zip(new, range(len(self.texts), len(self.texts) + len(new)), strict=True))
-            self._align_new(new)
-        return np.fromiter(map(self.known.__getitem__, keys), dtype=np.int64, count=len(keys))
+            return self.look_up(packed, cuts)
+        if len(known) > before:
+            self._align_new(list(islice(reversed(known), len(known) - before))[::-1])
+        return np.array(found, dtype=np.int64)
 
     def _align_new(self, windows: list[tuple[bytes, bytes]]) -> None:
         """Cut all windows at the bytes where a token of either side ends.
@@ -162,8 +166,7 @@ class Windows:
             own[begin[vocabulary.spaced[i]]] = True
         anchors = anchors[0] & anchors[1]
         cuts = [np.append(np.flatnonzero(anchors[b]), len(b)) for b in begins]
-        (a, b), (p, q) = [i.tobytes() for i in ids], [(4 * c).tolist() for c in cuts]
-        window = self.look_up([(a[i:j], b[k:m]) for i, j, k, m in zip(p, p[1:], q, q[1:], strict=False)])
+        window = self.look_up([i.tobytes() for i in ids], [(4 * c).tolist() for c in cuts])
         edges = [0, *np.searchsorted(cuts[0], np.cumsum([len(t) for t in left])).tolist()]
         written = list(map(self.texts.__getitem__, window.tolist()))
         texts = ["".join(written[i:j])[:-1] for i, j in zip(edges, edges[1:], strict=False)]
