@@ -54,3 +54,22 @@ def join_product_descriptions(growth: DataFrame, material: DataFrame) -> DataFra
     for code_name, lookup in product_level_lookups(material):
         out = out.join(lookup, on=code_name, how="left")
     return out
+
+
+def count_matches(groups: DataFrame, company_codes: DataFrame, material_sales: DataFrame) -> DataFrame:
+    """Adds ``matches``: how many reporting rows a growth group becomes when it is labelled.
+
+    That is the product of the master rows that match each of its codes, 1 for a miss, so no row has
+    to be repeated to be counted.
+    """
+    counts = [
+        company_codes.where(F.col("comp_code").isNotNull()).groupBy(F.col("comp_code").alias("COMP_CODE")).agg(F.count("*").alias("m_company"))
+    ]
+    for level, code, text, name, _ in S.PRODUCT_LEVELS:
+        pairs = material_sales.where(F.col(code).isNotNull()).select(F.col(code).alias(name), text).distinct()
+        counts.append(pairs.groupBy(name).agg(F.count("*").alias(f"m_{level}")))
+    factors = [c.columns[1] for c in counts]
+    for table in counts:
+        groups = groups.join(table, table.columns[0], "left")
+    product = " * ".join(f"coalesce({f}, 1)" for f in factors)
+    return groups.withColumn("matches", F.expr(product)).drop(*factors)

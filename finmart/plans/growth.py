@@ -26,7 +26,12 @@ def growth_summary(growth_lines: DataFrame, company_codes: DataFrame, material_s
     several rows repeats the group. The version is decoded after grouping, so
     a raw '' and a raw 'Actual' stay two rows. Sums are zero-filled last.
     """
-    labelled = join_product_descriptions(join_company(agg_growth(growth_lines), company_codes), material_sales)
+    return label_growth_groups(agg_growth(growth_lines), company_codes, material_sales)
+
+
+def label_growth_groups(groups: DataFrame, company_codes: DataFrame, material_sales: DataFrame) -> DataFrame:
+    """Growth sums over the raw dimensions with the masters' texts, the decoded version and no NULL sums."""
+    labelled = join_product_descriptions(join_company(groups, company_codes), material_sales)
     exprs = []
     for name in S.GROWTH_SUMMARY_COLUMNS:
         if name == "VERSION":

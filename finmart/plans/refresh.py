@@ -22,6 +22,7 @@ from finmart.functions import sql
 from finmart.functions import decode_version, null_safe_key_match, null_string
 from finmart.operators import loaded_before, loaded_since, pnl_reporting_filter
 from finmart.operators.aggregates import growth_split_sql, pnl_dimension_sql
+from finmart.operators.lookups import count_matches
 from finmart.plans.mart import finance_mart
 from finmart.schema import qcol
 from finmart.session import staged
@@ -250,25 +251,9 @@ def _growth_changes(sources: Sources, cutoff) -> DataFrame:
     dims = [sql.aliased(sql.null_string() if src is None else sql.quote(src), out) for out, src in S.GROWTH_GROUP_DIMENSIONS]
     amounts = {out: (splits[out] if src is None else sql.quote(src)) for out, src in S.GROWTH_MEASURES}
     groups = _sides(sources.growth_lines, S.GROWTH_LOAD_TIME, cutoff, dims, amounts)
-    company_counts = (
-        sources.company_codes.where(F.col("comp_code").isNotNull())
-        .groupBy(F.col("comp_code").alias("COMP_CODE"))
-        .agg(F.count(F.lit(1)).alias("__m_company"))
-    )
-    counted = groups.join(company_counts, on="COMP_CODE", how="left")
-    factors = ["coalesce(__m_company, 1)"]
-    for level, code_col, text_col, code_name, _ in S.PRODUCT_LEVELS:
-        level_counts = (
-            sources.material_sales.where(F.col(code_col).isNotNull())
-            .select(F.col(code_col).alias(code_name), F.col(text_col))
-            .distinct()
-            .groupBy(code_name)
-            .agg(F.count(F.lit(1)).alias(f"__m_{level}"))
-        )
-        counted = counted.join(level_counts, on=code_name, how="left")
-        factors.append(f"coalesce(__m_{level}, 1)")
+    counted = count_matches(groups, sources.company_codes, sources.material_sales)
     with_version = counted.withColumn("VERSION", decode_version(F.col("VERSION")))
-    return _roll_up_changes(with_version, list(amounts), None, "NET_SALES_CP", " * ".join(factors))
+    return _roll_up_changes(with_version, list(amounts), None, "NET_SALES_CP", "matches")
 
 
 def _roll_up_changes(

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finmart.plans import audits, growth, mart, performance, pnl, reconciliation, refresh
+from finmart.plans import audits, growth, mart, performance, pnl, reconciliation, refresh, sums_log
 from finmart.session import new_work_path
 from finmart.sources import Sources
 from finmart.sources.load import read_table
@@ -203,3 +203,8 @@ def growth_effect_imputation(spark: SparkSession, folder: str) -> DataFrame:
     from finmart.plans.imputation import growth_effect_imputation as impute
 
     return impute(_sources(spark, folder).growth_lines)
+
+
+def mart_month_end_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The reporting table as known at every past month's end, and how much each month changed."""
+    return sums_log.month_end_history(spark, _sources(spark, folder), new_work_path(spark, "mart-history"))

@@ -168,6 +168,33 @@ def load_delete_insert(
     _remove_own_folder(spark, stage_result)
 
 
+def group_key() -> Column:
+    """Hash of a stored row's load key; NULL is a value like any other."""
+    return F.expr(f"xxhash64({', '.join(map(sql.quote, S.LOAD_KEY))})")
+
+
+def replace_groups(spark: SparkSession, batch: DataFrame, target: str, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Replace the rows of some load-key groups by ``batch``; returns the rows taken out and put in.
+
+    ``groups`` names the groups by ``mart_period`` and ``group_key``; one without rows in the batch
+    disappears. The batch must hold all rows of all groups that share a named hash. Each period is
+    written once: Spark reads its old files to the end before it puts the new ones in their place.
+    """
+    names = [PARTITION_COLUMN, "group_key"]
+    added = staged(batch, "added")
+    periods = [r[0] for r in groups.select(PARTITION_COLUMN).distinct().collect()]
+    current = _read_partitioned(spark, target).where(F.col(PARTITION_COLUMN).isin(periods)).withColumn("group_key", group_key())
+    replaced = staged(current.join(groups, names, "left_semi").drop(*names), "replaced")
+    kept = current.join(groups, names, "left_anti").drop(*names)
+    left = kept.select(partition_value(qcol("CALYEARMONTH"))).union(added.select(partition_value(qcol("CALYEARMONTH")))).distinct()
+    emptied = set(periods).difference(r[0] for r in left.collect())
+    writer = with_partition(kept.unionByName(added)).write.partitionBy(PARTITION_COLUMN)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
+    for period in sorted(emptied):  # a dynamic overwrite leaves partitions alone that get no row
+        spark.createDataFrame([], added.schema).write.mode("overwrite").parquet(f"{target}/{PARTITION_COLUMN}={period}")
+    return replaced, added
+
+
 def save_named_table(rows: DataFrame, name: str) -> None:
     """Create or replace the table `name`; its files go to a new folder, so `rows` may read the old ones."""
     path = new_work_path(rows.sparkSession, name.split(".")[-1])
