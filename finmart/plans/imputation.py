@@ -47,11 +47,10 @@ def _group_stats(df: DataFrame, group: tuple[str, ...], tag: str) -> DataFrame:
     aggs = [F.sum(F.abs(F.col(c))).cast("double").alias(f"{tag}_abs_{c}") for c in EFFECTS + PRICE_PARTS]
     for e in EFFECTS:
         both = F.col(e).isNotNull() & F.col(PP).isNotNull()
-        aggs.append(
-            F.try_divide(
-                F.sum(F.when(both, F.col(e))).cast("double"), F.sum(F.when(both, F.col(PP))).cast("double")
-            ).alias(f"{tag}_rate_{e}")
-        )
+        # weighted by sales, so returns count with their sign; never beyond the sales or effects it comes from
+        signed = F.sum(F.when(both, F.col(e) * F.signum(F.col(PP).cast("double")).cast("int"))).cast("double")
+        size = F.greatest(*[F.sum(F.when(both, F.abs(F.col(c)))).cast("double") for c in (PP, e)])
+        aggs.append(F.try_divide(signed, size).alias(f"{tag}_rate_{e}"))
     aggs += [F.avg(c).cast("double").alias(f"{tag}_avg_{c}") for c in (*EFFECTS, PP)]
     stats = df.groupBy(*group).agg(*aggs) if group else df.agg(*aggs)
     return stats.select(*[F.col(c).alias(f"__{tag}_{c}") for c in group], *[c for c in stats.columns if c not in group])
@@ -155,7 +154,8 @@ def impute_growth_effects(growth_lines: DataFrame) -> DataFrame:
         c: f"coalesce(n_avg_{c}, w_avg_{c}, {_num(everyone[f'a_avg_{c}'])}, 0D)" for c in (*EFFECTS, PP)
     }
     missing_rates = " + ".join(f"CASE WHEN {e} IS NULL THEN {effect_rate[e]} ELSE 0D END" for e in EFFECTS)
-    prior = f"try_divide(CAST({CP} - ({_known_sum(EFFECTS)}) AS DOUBLE), 1D + {missing_rates})"
+    # sales are never taken to have shrunk to less than a tenth, which would blow up the prior period's
+    prior = f"CAST({CP} - ({_known_sum(EFFECTS)}) AS DOUBLE) / greatest(1D + {missing_rates}, 0.1D)"
     steps: list[tuple[str, str]] = [
         (f"*, {flags}", "flags"),
         # 1. price effect from its parts

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finmart.plans import audits, growth, mart, performance, pnl, reconciliation, refresh, sums_log
+from finmart.plans import audits, growth, mart, names, performance, pnl, reconciliation, refresh, sums_log
 from finmart.session import new_work_path
 from finmart.sources import Sources
 from finmart.sources.load import read_table
@@ -208,3 +208,9 @@ def growth_effect_imputation(spark: SparkSession, folder: str) -> DataFrame:
 def mart_month_end_history(spark: SparkSession, folder: str) -> DataFrame:
     """The reporting table as known at every past month's end, and how much each month changed."""
     return sums_log.month_end_history(spark, _sources(spark, folder), new_work_path(spark, "mart-history"))
+
+
+def growth_by_period_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Growth net sales by country and sub-brand under the names in use in each period."""
+    s = _sources(spark, folder)
+    return names.growth_by_period_names(s.growth_lines, s.pnl_lines)

@@ -13,7 +13,7 @@ from finmart.plans.anomaly import pnl_line_anomaly_model
 from finmart.plans.imputation import EFFECTS, growth_effect_imputation
 from finmart.plans.segments import FEATURES, customer_segments
 from finmart.sources import Sources
-from tests.builders import make_pnl
+from tests.builders import make_growth, make_pnl
 from tests.conftest import data_root
 
 FEATURE_SQL = """
@@ -161,3 +161,21 @@ def test_anomaly_scores_do_not_jump_as_a_group_grows(spark):
         return rows[0]["anomaly_score"]
 
     assert abs(score(21) / score(19) - 1) < 0.2
+
+
+def test_imputation_survives_tiny_zero_and_negative_prior_sales(spark):
+    rows = []
+    for brand, prior, volume in (("new", 0.0001, 1_000_000), ("zero", 0, 500), ("back", -2000, -100), ("shrunk", 1000, -999.9999)):
+        known = {"zsubbr": brand, "mbsgaasp": 0, "mbsgafx": 0}
+        rows += [
+            {**known, "mbns_pp": prior, "mbsgavol": volume, "mbns_cp": round(prior + volume, 4)},
+            {**known, "mbns_pp": 5_000_000_000, "mbsgavol": None, "mbns_cp": None},
+            {**known, "mbns_pp": None, "mbsgavol": None, "mbns_cp": 5_000_000_000},
+            {**known, "mbns_pp": None, "mbsgavol": None, "mbns_cp": None},
+        ]
+    found = growth_effect_imputation(make_growth(spark, rows)).collect()
+    assert len(found) == 16
+    for r in found:
+        assert None not in (r.mbns_cp, r.mbns_pp, r.mbsgavol)
+        assert r.mbns_cp == r.mbns_pp + r.mbsgavol + r.mbsgaasp + r.mbsgafx
+        assert abs(r.mbsgavol) <= 10 * max(abs(r.mbns_cp), abs(r.mbns_pp), 1_000_000)
