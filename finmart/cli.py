@@ -2,6 +2,7 @@
 
     python -m finmart build   --sources DIR --target PATH
     python -m finmart refresh --sources DIR --target PATH [--since 2024-01-01T00:00:00+00:00] [--plain-keys]
+    python -m finmart sync    --sources DIR --target PATH --log PATH [--as-of 2024-01-01T00:00:00+00:00]
     python -m finmart report NAME --sources DIR --output PATH
 
 ``spark-submit`` runs the same entry with ``finmart/cli.py`` as the application.
@@ -18,6 +19,7 @@ from pyspark.sql import SparkSession
 from finmart import queries
 from finmart.plans.mart import finance_mart
 from finmart.plans.refresh import refresh_mart
+from finmart.plans.sums_log import sync_mart
 from finmart.sources import Sources
 from finmart.sources.load import load_full
 
@@ -44,6 +46,11 @@ def parser() -> argparse.ArgumentParser:
     r.add_argument("--target", required=True)
     r.add_argument("--since", type=_since, help="recompute only key groups touched by rows loaded since then")
     r.add_argument("--plain-keys", action="store_true", help="compare load keys with plain equality")
+    s = sub.add_parser("sync", help="bring the table in line with its sources through a log of sums")
+    s.add_argument("--sources", required=True)
+    s.add_argument("--target", required=True)
+    s.add_argument("--log", required=True, help="folder of the log that belongs to the table")
+    s.add_argument("--as-of", type=_since, help="take in rows loaded before then (default: now)")
     o = sub.add_parser("report", help="write one report as Parquet")
     o.add_argument("name", choices=REPORTS)
     o.add_argument("--sources", required=True)
@@ -62,6 +69,10 @@ def run(spark: SparkSession, argv: list[str]) -> str:
             spark, Sources.from_folder(spark, args.sources), args.target, scope=scope, since=args.since,
             null_safe_keys=not args.plain_keys,
         )
+    if args.command == "sync":
+        as_of = args.as_of or dt.datetime.now(dt.timezone.utc)
+        sync_mart(spark, Sources.from_folder(spark, args.sources), args.log, args.target, as_of)
+        return "synced"
     getattr(queries, args.name)(spark, args.sources).write.mode("overwrite").parquet(args.output)
     return args.name
 

@@ -6,10 +6,11 @@ to exactly one load-key group, and the key of a row depends only on its own
 source row (never on master data), a refresh can also recompute just the
 groups touched by rows loaded since a watermark (``scope="changed"``): those
 source rows' keys are found, every source row of those groups is selected by
-a semi-join, and only those groups are aggregated and replaced. The result is
-the same table at a fraction of the work when few groups change, as long as the
-company and product masters stay as they were: groups that are not touched keep
-the labels of their last refresh. After a master changes, run :func:`refresh_labels`.
+a semi-join, and only those groups are aggregated and replaced, together with
+those whose stored texts are no longer the masters'. The result is the same table
+at a fraction of the work when few groups change. :mod:`finmart.plans.sums_log`
+does the same without reading old lines, and follows deleted ones, at the price of
+a log beside the table.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from finmart.functions import decode_version, null_safe_key_match, null_string
 from finmart.operators import loaded_before, loaded_since, pnl_reporting_filter
 from finmart.operators.aggregates import growth_split_sql, pnl_dimension_sql
 from finmart.operators.lookups import count_matches
+from finmart.operators.union import pad_growth_branch
+from finmart.plans.growth import label_growth_groups
 from finmart.plans.mart import finance_mart
 from finmart.schema import qcol
 from finmart.session import staged
@@ -122,6 +125,32 @@ def sources_in_groups(sources: Sources, groups: DataFrame) -> Sources:
     )
 
 
+GROWTH_CODES = ["COMP_CODE", "CATEGORY", "SUB_CATEGORY", "BRAND", "SUB_BRAND"]
+GROWTH_TEXTS = [
+    "DIVISION", "REP_DIVISION", "REGION_ABBR", "Sales Organization", "REGION", "COUNTRY_ABBR", "COUNTRY", "SUBSIDIARY",
+    "CATEGORY_DESC", "SUB_CATEGORY_DESC", "BRAND_DESC", "SUB_BRAND_DESC",
+]
+
+
+def relabelled_groups(stored: DataFrame, sources: Sources, align_geography: bool = False, category_label: str = "code") -> DataFrame:
+    """Load-key groups of the stored table whose company or product texts are not those of the masters.
+
+    Labels each distinct combination of codes anew and compares it with what the table holds, so no
+    fact is read and no former master is needed.
+    """
+    shown = [qcol(c) for c in GROWTH_CODES + GROWTH_TEXTS]
+    growth = stored.where("CURRENCY_FLAG IS NULL")
+    seen = growth.select(*shown).distinct()
+    dims = [sql.quote(d) if d in GROWTH_CODES else sql.aliased(sql.null_string(), d) for d, _ in S.GROWTH_GROUP_DIMENSIONS]
+    codes = seen.select(*GROWTH_CODES).distinct().selectExpr(*dims, *[sql.aliased(sql.zero_measure(), m) for m in S.GROWTH_MEASURE_NAMES])
+    now = label_growth_groups(codes, sources.company_codes, sources.material_sales)
+    now = pad_growth_branch(now, align_geography=align_geography, category_label=category_label).select(*shown).distinct()
+    both = seen.withColumn("n", F.lit(-1)).unionByName(now.withColumn("n", F.lit(1)))
+    stale = both.groupBy(*shown).agg(F.sum("n").alias("n")).where("n <> 0").select(*[F.col(c).alias(f"__{c}") for c in GROWTH_CODES]).distinct()
+    same = null_safe_key_match([growth[c] for c in GROWTH_CODES], [stale[f"__{c}"] for c in GROWTH_CODES])
+    return growth.join(stale, same, "left_semi").select(*[qcol(k) for k in S.LOAD_KEY]).distinct()
+
+
 def refresh_mart(
     spark: SparkSession,
     sources: Sources,
@@ -139,18 +168,21 @@ def refresh_mart(
     the batch is tagged 'incremental' and its key groups replace the stored
     ones (delete-then-insert). ``scope="all"`` recomputes every group;
     ``scope="changed"`` recomputes only groups touched by rows loaded at or
-    after ``since``.
+    after ``since`` and groups whose texts changed in the masters.
     """
     if scope not in ("all", "changed"):
         raise ValueError("scope must be 'all' or 'changed'")
     options = dict(ingestion_time=ingestion_time, align_geography=align_geography, category_label=category_label)
-    if read_table(spark, target) is None:
+    stored = read_table(spark, target)
+    if stored is None:
         load_full(finance_mart(sources, incremental=False, **options), target)
         return S.BUILD_FULL
     if scope == "changed":
         if since is None:
             raise ValueError("scope='changed' needs a 'since' watermark")
-        sources = sources_in_groups(sources, changed_key_groups(sources, since))
+        stale = relabelled_groups(stored, sources, align_geography, category_label)
+        groups = changed_key_groups(sources, since).drop("new_rows").unionByName(stale)
+        sources = sources_in_groups(sources, staged(groups, "groups"))
     batch = finance_mart(sources, incremental=True, **options)
     load_delete_insert(spark, batch, target, null_safe_keys=null_safe_keys)
     return S.BUILD_INCREMENTAL

@@ -18,6 +18,8 @@ from finmart.sources.load import read_table
 
 # Watermark of the previous refresh: rows loaded at or after it are new.
 LAST_REFRESH = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+# All rows at hand are loaded before this one.
+NEXT_REFRESH = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 # The forecast uses what was loaded before this day.
 FORECAST_DAY = dt.date(2024, 8, 1)
 
@@ -171,17 +173,15 @@ def mart_change_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the table from rows loaded before the last refresh, then refresh it with all rows.
+    """Build the table from rows loaded before the last refresh, then bring it up to date with all rows.
 
-    The table is stored under the session's shared folder; the refresh
-    recomputes only the key groups touched since the watermark and replaces
-    them by delete-then-insert. Returns the refreshed table as stored.
+    Table and log are stored under the session's shared folder; the refresh adds the sums of newer
+    lines and replaces only the groups that they touch. Returns the refreshed table as stored.
     """
-    sources = _sources(spark, folder)
-    target = new_work_path(spark, "finance-mart")
-    refresh.refresh_mart(spark, refresh.sources_loaded_before(sources, LAST_REFRESH), target)
-    refresh.refresh_mart(spark, sources, target, scope="changed", since=LAST_REFRESH)
-    return read_table(spark, target)
+    sources, work = _sources(spark, folder), new_work_path(spark, "finance-mart")
+    for as_of in (LAST_REFRESH, NEXT_REFRESH):
+        sums_log.sync_mart(spark, sources, f"{work}/log", f"{work}/mart", as_of)
+    return read_table(spark, f"{work}/mart")
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:

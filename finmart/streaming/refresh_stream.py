@@ -19,8 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from finmart import schema as S
 from finmart.operators import pnl_reporting_filter
 from finmart.plans.mart import finance_mart
-from finmart.plans.refresh import growth_load_key, pnl_load_key, sources_in_groups
+from finmart.plans.refresh import growth_load_key, pnl_load_key, relabelled_groups, sources_in_groups
 from finmart.schema import qcol
+from finmart.session import staged
 from finmart.sources import SourcePaths, Sources
 from finmart.sources.load import load_delete_insert, load_full, read_table
 
@@ -33,11 +34,14 @@ def touched_groups(new_pnl: DataFrame, new_growth: DataFrame) -> DataFrame:
 
 
 def refresh_groups(spark: SparkSession, paths: SourcePaths, target: str, groups: DataFrame, **options) -> None:
-    """Recompute the given key groups from the full sources and replace them in the table."""
+    """Recompute the given key groups, and those with outdated texts, from the full sources and replace them."""
     sources = Sources.read(spark, paths)
-    if read_table(spark, target) is None:
+    stored = read_table(spark, target)
+    if stored is None:
         load_full(finance_mart(sources, incremental=False, **options), target)
         return
+    labels = {k: v for k, v in options.items() if k in ("align_geography", "category_label")}
+    groups = staged(groups.unionByName(relabelled_groups(stored, sources, **labels)), "groups")
     batch = finance_mart(sources_in_groups(sources, groups), incremental=True, **options)
     load_delete_insert(spark, batch, target)
 

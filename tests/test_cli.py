@@ -17,6 +17,9 @@ def test_build_refresh_and_report(spark, scratch_dir):
     n = read_table(spark, target).count()
     assert run(spark, ["refresh", "--sources", sources, "--target", target, "--since", "2024-01-01"]) == S.BUILD_INCREMENTAL
     assert read_table(spark, target).count() == n
+    synced = os.path.join(scratch_dir, "synced")
+    assert run(spark, ["sync", "--sources", sources, "--target", synced, "--log", synced + "-log"]) == "synced"
+    assert read_table(spark, synced).count() == n
     out = os.path.join(scratch_dir, "report")
     assert run(spark, ["report", "growth_bridge", "--sources", sources, "--output", out]) == "growth_bridge"
     assert spark.read.parquet(out).count() > 0

@@ -124,6 +124,23 @@ def test_change_report_matches_brute_force(spark):
     assert got == expected
 
 
+def test_refresh_since_a_watermark_brings_current_texts(spark, scratch_dir):
+    later, target = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc), os.path.join(scratch_dir, "mart")
+    sources = Sources(
+        pnl_lines=make_pnl(spark, [{"net_sales": 1}, {"net_sales": 2, "load_time": later}]),
+        growth_lines=make_growth(spark, [{"mbns_cp": 5}, {"mbns_cp": 6, "comp_code": "C2"}, {"mbns_cp": 7, "comp_code": "C3", "load_ts": later}]),
+        company_codes=make_company(spark, [{"comp_code": c, "g_gdivrep_desc": "Old"} for c in ("C1", "C2", "C3")]),
+        material_sales=make_material(spark, [{"zsubbr": "SB1", "zsubbr_desc": "One"}]),
+    )
+    refresh_mart(spark, sources_loaded_before(sources, CUTOFF), target)
+    renamed = [{"comp_code": "C1", "g_gdivrep_desc": "New"}, *[{"comp_code": c, "g_gdivrep_desc": "Old"} for c in ("C2", "C3")]]
+    now = sources.replace(company_codes=make_company(spark, renamed))
+    refresh_mart(spark, now, target, scope="changed", since=CUTOFF)
+    assert _data_rows(read_table(spark, target)) == _data_rows(mart_rows(now))
+    untouched = read_table(spark, target).where("BUILD_SOURCE = 'full'").collect()
+    assert [r.COMP_CODE for r in untouched] == ["C2"]
+
+
 def test_change_report_on_touched_groups_equals_full_comparison(spark):
     from finmart.plans.refresh import mart_change_report_since
 
