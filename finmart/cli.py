@@ -5,6 +5,8 @@
     python -m finmart sync    --sources DIR --target PATH --log PATH [--as-of 2024-01-01T00:00:00+00:00]
     python -m finmart report NAME --sources DIR --output PATH
 
+DIR may also be ``table:<database>`` with the four sources as tables, and the PATH of build and refresh
+``table:<name>``; a refresh of a named table replaces all groups that the sources still have.
 ``spark-submit`` runs the same entry with ``finmart/cli.py`` as the application.
 """
 
@@ -17,11 +19,13 @@ import sys
 from pyspark.sql import SparkSession
 
 from finmart import queries
+from finmart import schema as S
 from finmart.plans.mart import finance_mart
 from finmart.plans.refresh import refresh_mart
 from finmart.plans.sums_log import sync_mart
 from finmart.sources import Sources
-from finmart.sources.load import load_full
+from finmart.sources.load import load_full, replace_in_named_table, save_named_table
+from finmart.sources.tables import TABLE_PREFIX
 
 REPORTS = sorted(
     name for name in dir(queries) if not name.startswith("_") and callable(getattr(queries, name))
@@ -60,21 +64,27 @@ def parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, argv: list[str]) -> str:
     args = parser().parse_args(argv)
+    if args.command == "report":
+        getattr(queries, args.name)(spark, args.sources).write.mode("overwrite").parquet(args.output)
+        return args.name
+    sources, name = Sources.from_place(spark, args.sources), args.target.removeprefix(TABLE_PREFIX)
+    named = name != args.target
     if args.command == "build":
-        load_full(finance_mart(Sources.from_folder(spark, args.sources)), args.target)
-        return "full"
+        batch = finance_mart(sources)
+        save_named_table(batch, name) if named else load_full(batch, args.target)
+        return S.BUILD_FULL
+    if args.command == "refresh" and named:
+        if args.since or args.plain_keys:
+            raise SystemExit("--since and --plain-keys need a table that is given by its path")
+        replace_in_named_table(finance_mart(sources, incremental=True), name)
+        return S.BUILD_INCREMENTAL
     if args.command == "refresh":
         scope = "changed" if args.since else "all"
-        return refresh_mart(
-            spark, Sources.from_folder(spark, args.sources), args.target, scope=scope, since=args.since,
-            null_safe_keys=not args.plain_keys,
-        )
-    if args.command == "sync":
-        as_of = args.as_of or dt.datetime.now(dt.timezone.utc)
-        sync_mart(spark, Sources.from_folder(spark, args.sources), args.log, args.target, as_of)
-        return "synced"
-    getattr(queries, args.name)(spark, args.sources).write.mode("overwrite").parquet(args.output)
-    return args.name
+        return refresh_mart(spark, sources, args.target, scope=scope, since=args.since, null_safe_keys=not args.plain_keys)
+    if named:
+        raise SystemExit("sync needs a table that is given by its path")
+    sync_mart(spark, sources, args.log, args.target, args.as_of or dt.datetime.now(dt.timezone.utc))
+    return "synced"
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -196,11 +196,39 @@ def replace_groups(spark: SparkSession, batch: DataFrame, target: str, groups: D
 
 
 def save_named_table(rows: DataFrame, name: str) -> None:
-    """Create or replace the table `name`; its files go to a new folder, so `rows` may read the old ones."""
-    path = new_work_path(rows.sparkSession, name.split(".")[-1])
+    """Create or replace the table `name`; its files go to a new folder, so `rows` may read the old ones.
+
+    The new table is complete under a second name before any name changes. With the columns that the
+    table has, its place is then moved to the new files in one step; otherwise the names are swapped.
+    A run that breaks off between the two renames leaves the former table as `<name>_former`, and the
+    next call (or :func:`restore_named_table`) gives it its name back.
+    """
+    spark, former = rows.sparkSession, f"{name}_former"
+    restore_named_table(spark, name)
+    path = new_work_path(spark, name.split(".")[-1])
     rows.write.parquet(path)
-    rows.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
-    rows.sparkSession.catalog.createTable(name, path=path, source="parquet", schema=rows.schema)
+    exists = spark.catalog.tableExists(name)
+    if exists and _same_schema(spark.table(name).schema, rows.schema):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql.literal(path)}")
+        spark.catalog.refreshTable(name)
+        return
+    following = f"{name}_next"
+    spark.sql(f"DROP TABLE IF EXISTS {following}")
+    spark.catalog.createTable(following, path=path, source="parquet", schema=rows.schema)
+    if exists:
+        spark.sql(f"ALTER TABLE {name} RENAME TO {former}")
+    spark.sql(f"ALTER TABLE {following} RENAME TO {name}")
+    spark.sql(f"DROP TABLE IF EXISTS {former}")
+
+
+def restore_named_table(spark: SparkSession, name: str) -> None:
+    """Finish or undo a replacement that broke off, so that `name` is a complete table again."""
+    former = f"{name}_former"
+    if spark.catalog.tableExists(former):
+        if spark.catalog.tableExists(name):
+            spark.sql(f"DROP TABLE {former}")
+        else:
+            spark.sql(f"ALTER TABLE {former} RENAME TO {name}")
 
 
 def replace_in_named_table(batch: DataFrame, name: str, keys: list[str] | None = None) -> None:

@@ -159,6 +159,15 @@ class Sources:
     def read(cls, spark: SparkSession, paths: SourcePaths) -> "Sources":
         return cls(spark=spark, paths=paths)
 
+    @classmethod
+    def from_place(cls, spark: SparkSession, place: str) -> "Sources":
+        """The sources of a folder, or of a database of the catalog, given as ``table:<database>``."""
+        if not place.startswith(TABLE_PREFIX):
+            return cls.from_folder(spark, place)
+        database = place[len(TABLE_PREFIX):]
+        names = [f"{database}.{name}" for name in (PNL_LINES, GROWTH_LINES, MATERIAL_SALES, COMPANY_CODES)]
+        return cls.read(spark, SourcePaths.in_catalog(*names))
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Sources":
         return cls.read(spark, SourcePaths.in_folder(folder))
