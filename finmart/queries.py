@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finmart.plans import audits, growth, mart, names, performance, pnl, reconciliation, refresh, sums_log
+from finmart.plans import accruals, audits, growth, mart, names, performance, pnl, reconciliation, refresh, sums_log
 from finmart.session import new_work_path
 from finmart.sources import Sources
 from finmart.sources.load import read_table
@@ -214,3 +214,8 @@ def growth_by_period_names(spark: SparkSession, folder: str) -> DataFrame:
     """Growth net sales by country and sub-brand under the names in use in each period."""
     s = _sources(spark, folder)
     return names.growth_by_period_names(s.growth_lines, s.pnl_lines)
+
+
+def late_line_accrual(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales that closed months will still gain from late lines, as seen at the last refresh."""
+    return accruals.late_line_accrual(_sources(spark, folder).pnl_lines, LAST_REFRESH)
