@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finmart.plans import accruals, audits, growth, mart, names, performance, pnl, reconciliation, refresh, sums_log
+from finmart.plans import accruals, audits, distribution, growth, mart, names, performance, pnl, reconciliation, refresh, sums_log
 from finmart.session import new_work_path
 from finmart.sources import Sources
 from finmart.sources.load import read_table
@@ -20,6 +20,8 @@ from finmart.sources.load import read_table
 LAST_REFRESH = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 # All rows at hand are loaded before this one.
 NEXT_REFRESH = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+# First and last of the twelve months up to the last closed one.
+LAST_YEAR_OF_ACTUALS = ("202310", "202409")
 # The forecast uses what was loaded before this day.
 FORECAST_DAY = dt.date(2024, 8, 1)
 
@@ -219,3 +221,8 @@ def growth_by_period_names(spark: SparkSession, folder: str) -> DataFrame:
 def late_line_accrual(spark: SparkSession, folder: str) -> DataFrame:
     """Net sales that closed months will still gain from late lines, as seen at the last refresh."""
     return accruals.late_line_accrual(_sources(spark, folder).pnl_lines, LAST_REFRESH)
+
+
+def distribution_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten sub-brands that most others of a customer's retail environment buy and it does not."""
+    return distribution.distribution_gaps(_sources(spark, folder).pnl_lines, *LAST_YEAR_OF_ACTUALS)
