@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from finmart.plans import accruals, audits, distribution, growth, mart, names, performance, pnl, reconciliation, refresh, sums_log
 from finmart.session import new_work_path
-from finmart.sources import Sources
+from finmart.sources import SourcePaths, Sources
 from finmart.sources.load import read_table
+from finmart.streaming import intake
 
 # Watermark of the previous refresh: rows loaded at or after it are new.
 LAST_REFRESH = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -226,3 +227,11 @@ def late_line_accrual(spark: SparkSession, folder: str) -> DataFrame:
 def distribution_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The ten sub-brands that most others of a customer's retail environment buy and it does not."""
     return distribution.distribution_gaps(_sources(spark, folder).pnl_lines, *LAST_YEAR_OF_ACTUALS)
+
+
+def pnl_line_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in all P&L lines as a stream; records and net sales per company and month, copies counted apart."""
+    target = new_work_path(spark, "pnl-intake")
+    stream = intake.start_intake_stream(spark, SourcePaths.in_folder(folder).pnl_lines, f"{target}/tables", f"{target}/checkpoint")
+    stream.awaitTermination()
+    return intake.monthly_totals(spark, f"{target}/tables")
