@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
-from functools import lru_cache
 from html import unescape
 
 # Elements that run inside a line of text; all others begin and end a block.
@@ -24,26 +22,28 @@ _TAG = re.compile(
 _RAW_END = {t: re.compile(rf"</{t}\s*>", re.I) for t in ("script", "style", "title", "textarea")}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
+Shape = list[tuple[int, str]]
+"""The number of each node's parent and its label, parents first; the root's parent is -1.
 
-@dataclass
-class Node:
-    """A container; `blocks` numbers the texts that lie directly in it."""
+Siblings with one label are one node: a place that a page fills any number of times.
+"""
 
-    label: str
-    children: list[Node] = field(default_factory=list)
-    blocks: list[int] = field(default_factory=list)
 
-
-def read_page(html: str) -> tuple[Node, list[str]]:
-    """The page's tree and its blocks of text in page order, white space made single."""
-    root = Node("page")
-    path, blocks, pieces, hidden = [root], [], [], 0
+def read_page(html: str) -> tuple[Shape, list[str], list[int]]:
+    """The page's shape, its blocks of text in page order with white space made single, and the node of each."""
+    shape: Shape = [(-1, "page")]
+    numbers: dict[tuple[int, str], int] = {}
+    path, elements = [0], [""]  # the open nodes and their element names
+    blocks: list[str] = []
+    slots: list[int] = []
+    pieces: list[str] = []
+    hidden = 0
 
     def end_block() -> None:
         text = " ".join("".join(pieces).split())
         pieces.clear()
         if text and not hidden:
-            path[-1].blocks.append(len(blocks))
+            slots.append(path[-1])
             blocks.append(text)
 
     at = 0
@@ -63,16 +63,22 @@ def read_page(html: str) -> tuple[Node, list[str]]:
             continue
         end_block()
         if tag[1]:
-            depth = next((k for k in range(len(path) - 1, 0, -1) if path[k].label.split(".")[0] == name), 0)
-            if depth:
-                del path[depth:]
-                hidden = sum(n.label.split(".")[0] in HIDDEN for n in path)
+            if name in elements:
+                while True:
+                    path.pop()
+                    closed = elements.pop()
+                    hidden -= closed in HIDDEN
+                    if closed == name:
+                        break
             continue
-        if name in SELF_CLOSING and path[-1].label.split(".")[0] == name:
+        if name in SELF_CLOSING and elements[-1] == name:
             path.pop()
+            elements.pop()
         names = " ".join(m.strip("\"'") for m in _NAMES.findall(tag[3])).lower() if tag[3] else ""
-        node = Node(".".join([name, *re.sub(r"\d+", "#", names).split()]))
-        path[-1].children.append(node)
+        key = path[-1], ".".join([name, *re.sub(r"\d+", "#", names).split()])
+        node = numbers.setdefault(key, len(shape))
+        if node == len(shape):
+            shape.append(key)
         if name in VOID or tag[3].endswith("/") and name not in _RAW_END:
             continue
         if name in _RAW_END:
@@ -80,68 +86,51 @@ def read_page(html: str) -> tuple[Node, list[str]]:
             at = close.end() if close else len(html)
             continue
         path.append(node)
+        elements.append(name)
         hidden += name in HIDDEN
     end_block()
-    return root, blocks
-
-
-Shape = tuple[str, tuple["Shape", ...]]
-"""A label and its children's shapes; like children in a row count as one."""
-
-
-def shape_of(root: Node, n_blocks: int) -> tuple[Shape, list[int]]:
-    """The page's shape, and for each block the number (in preorder) of the shape's node that holds it."""
-    slots = [0] * n_blocks
-
-    def merge(label: str, nodes: list[Node], number: int) -> tuple[Shape, int]:
-        for node in nodes:
-            for block in node.blocks:
-                slots[block] = number
-        number += 1
-        groups: dict[str, list[Node]] = {}
-        for node in nodes:
-            for child in node.children:
-                groups.setdefault(child.label, []).append(child)
-        shapes = []
-        for child, members in groups.items():
-            shape, number = merge(child, members, number)
-            shapes.append(shape)
-        return (label, tuple(shapes)), number
-
-    return merge(root.label, [root], 0)[0], slots
-
-
-@lru_cache(maxsize=4096)
-def align(a: Shape, b: Shape) -> tuple[int, tuple[tuple[int, int], ...]]:
-    """Simple tree matching: the most nodes that match in order, and the pairs of their preorder numbers."""
-    if a[0] != b[0]:
-        return 0, ()
-    rows, columns = a[1], b[1]
-    best: list[list[tuple[int, tuple]]] = [[(0, ())] * (len(columns) + 1) for _ in range(len(rows) + 1)]
-    starts_a, starts_b = _starts(rows), _starts(columns)
-    for i, x in enumerate(rows):
-        for j, y in enumerate(columns):
-            score, pairs = align(x, y)
-            taken = best[i][j][0] + score, (*best[i][j][1], *((p + starts_a[i], q + starts_b[j]) for p, q in pairs))
-            best[i + 1][j + 1] = max(taken, best[i][j + 1], best[i + 1][j], key=lambda c: c[0])
-    score, pairs = best[-1][-1]
-    return score + 1, ((0, 0), *pairs)
-
-
-def nodes(shape: Shape) -> int:
-    """Number of nodes in a shape."""
-    return 1 + sum(map(nodes, shape[1]))
-
-
-def _starts(shapes: tuple[Shape, ...]) -> list[int]:
-    starts, number = [], 1
-    for shape in shapes:
-        starts.append(number)
-        number += nodes(shape)
-    return starts
-
-
-def paths(shape: Shape, above: tuple[str, ...] = ()) -> list[tuple[str, ...]]:
-    """Labels from the root down to each node, in preorder."""
-    own = (*above, shape[0])
-    return [own, *(p for child in shape[1] for p in paths(child, own))]
+    return shape, blocks, slots
+
+
+def align(a: Shape, b: Shape) -> list[int]:
+    """Simple tree matching: for each node of `a` its match in `b` or -1, so that most nodes match in order.
+
+    Siblings have different labels, so a node can only match the one with the same labels from the
+    root down; what is left to choose is which siblings keep their order.
+    """
+    known = {key: k for k, key in enumerate(b)}
+    twins: list[int] = []
+    children: list[list[int]] = [[] for _ in a]
+    for k, (parent, label) in enumerate(a):
+        above = twins[parent] if parent >= 0 else -1
+        twins.append(known.get((above, label), -1) if above >= 0 or parent < 0 else -1)
+        if parent >= 0 and twins[k] >= 0:
+            children[parent].append(k)
+    matched = [1] * len(a)  # nodes that match at and below each node
+    for k in range(len(a) - 1, -1, -1):
+        children[k] = _in_order(children[k], twins, matched)
+        matched[k] += sum(matched[c] for c in children[k])
+    places = [-1] * len(a)
+    places[0] = twins[0]
+    for k, kept in enumerate(children):
+        if places[k] >= 0:
+            for child in kept:
+                places[child] = twins[child]
+    return places
+
+
+def _in_order(nodes: list[int], twins: list[int], weights: list[int]) -> list[int]:
+    """The heaviest of `nodes` whose twins come in the same order."""
+    if all(twins[x] < twins[y] for x, y in zip(nodes, nodes[1:])):
+        return nodes
+    best: list[int] = []
+    before: list[int] = []
+    for i, node in enumerate(nodes):
+        last = max((j for j in range(i) if twins[nodes[j]] < twins[node]), key=best.__getitem__, default=-1)
+        best.append(weights[node] + (best[last] if last >= 0 else 0))
+        before.append(last)
+    at, kept = max(range(len(nodes)), key=best.__getitem__), []
+    while at >= 0:
+        kept.append(nodes[at])
+        at = before[at]
+    return kept[::-1]

@@ -1,10 +1,10 @@
 """Main text of web pages by wrapper induction.
 
 The trees of all pages of a host are aligned with the host's most common page by simple tree
-matching. A place whose text is the same on every page belongs to the template; a place whose text
-varies is a slot for content, unless its element names it as navigation, advert, comments or the
-like, or the page has an article element elsewhere. The rules found for a host then give the text of
-each of its pages.
+matching. A text that stands in the same place on every page belongs to the template; what varies is
+content, unless its element names it as navigation, advert, comments or the like, or the page has an
+article element elsewhere. Like siblings, such as the paragraphs of a story, are one place with any
+number of texts, each judged by itself.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 from urllib.parse import urlsplit
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finmart.llm.html_tree import Shape, align, paths, read_page, shape_of
+from finmart.llm.html_tree import Shape, align, read_page
 from finmart.session import staged
 
 # Elements, classes, ids and roles that mark what is not the article. A compound name counts only if
@@ -40,8 +41,6 @@ MAIN = frozenset(["article", "main"])
 """Elements that hold the article where a page has them."""
 CAPTIONS = frozenset("h1 h2 h3 h4 h5 h6 th dt caption figcaption".split())
 """Elements that name the text beside them; in an article they belong to it, the same on every page or not."""
-ENOUGH_PAGES = 5
-"""Different pages of a host from which a text that never changes counts as template."""
 
 
 def _host(url: str | None) -> str:
@@ -51,6 +50,7 @@ def _host(url: str | None) -> str:
         return ""
 
 
+@lru_cache(maxsize=65536)
 def _is_extra(label: str) -> bool:
     """Whether an element is named as something else than the article."""
     element, *names = label.split(".")
@@ -65,111 +65,106 @@ def _key(text: str) -> int:
     return int.from_bytes(blake2b(text.encode(errors="replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def _shape(text: str) -> Shape:
-    def freeze(x: list) -> Shape:
-        return x[0], tuple(map(freeze, x[1]))
-
-    return freeze(json.loads(text))
-
-
 def _parsed(pages: DataFrame) -> DataFrame:
-    """Each page with its host, shape, blocks of text, the shape's node of each block and a key that copies share."""
+    """Each page with its host, shape, blocks of text, the node and key of each block and a key that copies share."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part, rows = batch.slice(first, 500), []
                 for url, html in zip(part.column(1).to_pylist(), part.column(2).to_pylist(), strict=True):
-                    root, blocks = read_page(html or "")
-                    shape, slots = shape_of(root, len(blocks))
-                    texts: dict[int, list[str]] = {}
-                    for slot, block in zip(slots, blocks, strict=True):
-                        texts.setdefault(slot, []).append(block)
-                    marks = [{"slot": s, "mark": _key("\n".join(t))} for s, t in texts.items()]
-                    rows.append((_host(url), json.dumps(shape), blocks, slots, marks, _key("\n".join(blocks))))
-                if rows:
-                    columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
-                    yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *columns], names)
-
-    mark = pa.struct([("slot", pa.int32()), ("mark", pa.int64())])
-    types = [pa.string(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int32()), pa.list_(mark), pa.int64()]
-    names = ["page_id", "url", "host", "shape", "blocks", "slots", "marks", "copy"]
+                    shape, blocks, slots = read_page(html or "")
+                    rows.append((_host(url), json.dumps(shape), blocks, slots, [_key(b) for b in blocks], _key("\n".join(blocks))))
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *columns], names)
+
+    types = [pa.string(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.int64()]
+    names = ["page_id", "url", "host", "shape", "blocks", "slots", "keys", "copy"]
     source = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
     return source.mapInArrow(
         parse,
-        "page_id long, url string, host string, shape string, blocks array<string>, slots array<int>, "
-        "marks array<struct<slot: int, mark: long>>, copy long",
+        "page_id long, url string, host string, shape string, blocks array<string>, slots array<int>, keys array<long>, copy long",
     )
 
 
+def _shape(text: str) -> Shape:
+    return [(parent, label) for parent, label in json.loads(text)]
+
+
+def describe_nodes(shape: Shape, model: Shape) -> list[dict]:
+    """For each node its place in the model (-1: none), and what its element and those around it say."""
+    nodes: list[dict] = []
+    for (parent, label), place in zip(shape, align(shape, model), strict=True):
+        above = nodes[parent] if parent >= 0 else {"extra": False, "main": False, "caption": False}
+        element = label.split(".")[0]
+        nodes.append({
+            "place": place,
+            "extra": above["extra"] or _is_extra(label),
+            "main": above["main"] or element in MAIN,
+            "caption": above["caption"] or element in CAPTIONS,
+        })
+    return nodes
+
+
 def _aligned(shapes: DataFrame) -> DataFrame:
-    """For each (host, shape, model): the model's node that each node of the shape matches."""
+    """The described nodes of each (host, shape), aligned with the host's model."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for shape, model in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                _, pairs = align(_shape(shape), _shape(model))
-                names = paths(_shape(shape))
-                known = dict(pairs)
-                found.append([
-                    {
-                        "slot": k,
-                        "place": known.get(k, -1),
-                        "extra": any(map(_is_extra, path)),
-                        "main": any(n.split(".")[0] in MAIN for n in path),
-                        "caption": any(n.split(".")[0] in CAPTIONS for n in path),
-                    }
-                    for k, path in enumerate(names)
-                ])
+            pairs = zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)
+            found = [describe_nodes(_shape(shape), _shape(model)) for shape, model in pairs]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, kind)], ["host", "shape", "nodes"])
 
-    fields = [("slot", pa.int32()), ("place", pa.int32()), ("extra", pa.bool_()), ("main", pa.bool_()), ("caption", pa.bool_())]
-    kind = pa.list_(pa.struct(fields))
+    kind = pa.list_(pa.struct([("place", pa.int32()), ("extra", pa.bool_()), ("main", pa.bool_()), ("caption", pa.bool_())]))
     return shapes.select("host", "shape", "model").mapInArrow(
-        match,
-        "host string, shape string, nodes array<struct<slot: int, place: int, extra: boolean, main: boolean, caption: boolean>>",
+        match, "host string, shape string, nodes array<struct<place: int, extra: boolean, main: boolean, caption: boolean>>"
     )
 
 
+def _template(parsed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For each host the texts (place, key) that all of its different pages with that place have there."""
+    different = parsed.select("host", "shape", "copy", "slots", "keys").dropDuplicates(["host", "shape", "copy"])
+    # a row without a key counts the pages that have any text in the place
+    seen = F.expr("""array_distinct(concat(
+        transform(slots, (s, i) -> struct(s as slot, keys[i] as key)), transform(slots, s -> struct(s as slot, cast(null as long) as key))))""")
+    counted = different.select("host", "shape", F.inline(seen)).groupBy("host", "shape", "slot", "key").count()
+    places = nodes.select("host", "shape", F.posexplode("nodes").alias("slot", "node")).where("node.place >= 0 and not node.extra")
+    placed = counted.join(places, ["host", "shape", "slot"]).groupBy("host", F.col("node.place").alias("place"), "key")
+    placed = staged(placed.agg(F.sum("count").alias("pages")).where("pages > 1"), "places")
+    constant = placed.where("key is not null").join(placed.where("key is null").drop("key"), ["host", "place", "pages"])
+    # all of them stand on one page, so the list is no longer than a page
+    return constant.groupBy("host").agg(F.collect_list(F.struct("place", "key")).alias("template"))
+
+
 def extract_page_text(pages: DataFrame) -> DataFrame:
     """Main text of every page: page_id, url, text and n_chars (its code points).
 
     White space inside a block becomes one space and blocks are joined by a line feed, in page
     order. A null or empty page, or one without an article, gives an empty text. Pages with a null
-    or broken url form a host of their own; null and repeated ids are kept as they are. What a host
-    repeats on every page is template from five different pages on; copies of a page count once.
-    An article or main element keeps its captions, and all its text if nothing else in it varies.
-    Other columns are not read.
+    or broken url form a host of their own; null and repeated ids are kept as they are. What all
+    different pages of a host repeat in one place is template, from two pages on; copies of a page
+    count once. An article or main element keeps its captions, and all its text if most of it is the
+    same on every page: those are versions of one article. Other columns are not read.
     """
     parsed = staged(_parsed(pages), "pages")
     shapes = parsed.groupBy("host", "shape").count()
     model = shapes.groupBy("host").agg(F.max_by("shape", F.struct("count", "shape")).alias("model"))
-    nodes = staged(_aligned(shapes.join(model, "host")), "nodes").select("host", "shape", F.inline("nodes"))
-
-    different = parsed.select("host", "shape", "copy", "marks").dropDuplicates(["host", "shape", "copy"])
-    texts = different.select("host", "shape", F.inline("marks")).groupBy("host", "shape", "slot").agg(
-        F.count("*").alias("pages"), F.min("mark").alias("low"), F.max("mark").alias("high")
-    )
-    placed = nodes.join(texts, ["host", "shape", "slot"], "left")
-    places = placed.groupBy("host", "place").agg(
-        ((F.min("low") == F.max("high")) & (F.sum("pages") >= ENOUGH_PAGES)).alias("constant")
-    )
-    template = F.coalesce(F.col("constant") & (F.col("place") >= 0), F.lit(False))
-    varies = F.col("pages").isNotNull() & ~template
-    content = F.struct("slot", "main", "caption", varies.alias("varies"))
-    rules = placed.where(~F.col("extra")).join(places, ["host", "place"])
-    rules = staged(rules.groupBy("host", "shape").agg(F.collect_list(content).alias("content")), "rules")
-
+    nodes = staged(_aligned(shapes.join(model, "host")), "nodes")
+    rules = nodes.join(_template(parsed, nodes), "host", "left")
+
+    joined = parsed.select("page_id", "url", "host", "shape", "blocks", "slots", "keys").join(rules, ["host", "shape"], "left")
+    rated = F.expr("""transform(
+        filter(transform(blocks, (b, i) -> struct(b as text, nodes[slots[i]] as node, keys[i] as key)), b -> not b.node.extra),
+        b -> struct(b.text as text, b.node.main as main, b.node.caption as caption,
+                    not coalesce(array_contains(template, struct(b.node.place as place, b.key as key)), false) as varies))""")
+    has_article = F.exists("nodes", lambda n: n["main"] & ~n["extra"])
+    joined = joined.select("page_id", "url", has_article.alias("has_article"), rated.alias("rated"))
     # where a page has an article or main element, only that is read
-    within = F.filter("content", lambda c: c["main"])
-    written = F.exists(within, lambda c: c["varies"] & ~c["caption"])
-    article = F.when(written, F.filter(within, lambda c: c["varies"] | c["caption"])).otherwise(within)
-    chosen = F.when(F.size(within) > 0, article).otherwise(F.filter("content", lambda c: c["varies"]))
-    chosen = F.transform(chosen, lambda c: c["slot"])
-    joined = parsed.select("page_id", "url", "host", "shape", "blocks", "slots").join(
-        rules.select("host", "shape", chosen.alias("chosen")), ["host", "shape"], "left"
-    )
-    blocks = F.filter("blocks", lambda b, i: F.array_contains("chosen", F.get("slots", i)))
-    text = F.coalesce(F.array_join(blocks, "\n"), F.lit(""))
+    chosen = F.expr("""case
+        when not has_article then filter(rated, b -> b.varies)
+        when size(filter(rated, b -> b.main and not b.caption and b.varies))
+             >= greatest(1, size(filter(rated, b -> b.main and not b.caption and not b.varies)))
+        then filter(rated, b -> b.main and (b.varies or b.caption))
+        else filter(rated, b -> b.main) end""")
+    text = F.coalesce(F.array_join(F.transform(chosen, lambda b: b["text"]), "\n"), F.lit(""))
     return joined.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from finmart.llm.html_tree import align
 from finmart.llm.neighbours import nearest_neighbours
 from finmart.llm.page_text import extract_page_text
 
@@ -86,3 +87,33 @@ def test_template_inside_an_article(spark):
     assert texts_of(spark, [story.format(k, k) for k in range(6)]) == [f"Report\nStory {k}" for k in range(6)]
     same = "<article><p>One story</p></article><div>Page {}</div>"
     assert texts_of(spark, [same.format(k) for k in range(6)]) == ["One story"] * 6
+
+
+def test_plain_menus_and_notices_go_on_any_number_of_pages(spark):
+    plain = "<body><div>Home News Shop</div><div>Story {}</div><div>All rights reserved</div></body>"
+    for n in (2, 4, 5, 8):
+        assert texts_of(spark, [plain.format(k) for k in range(n)]) == [f"Story {k}" for k in range(n)]
+    beside = "<article><p>Story {}</p><p>All rights reserved</p></article>"
+    assert texts_of(spark, [beside.format(k) for k in range(3)]) == [f"Story {k}" for k in range(3)]
+
+
+def test_versions_of_an_article_keep_what_they_share(spark):
+    shared = "".join(f"<p>Part {k}</p>" for k in "abc")
+    found = texts_of(spark, [f"<article>{shared}<p>Updated {k}</p></article>" for k in range(2)])
+    assert found == [f"Part a\nPart b\nPart c\nUpdated {k}" for k in range(2)]
+
+
+def test_deep_wide_and_missing_pages(spark, nothing):
+    deep = "<div>" * 10_000 + "Deep" + "</div>" * 10_000 + "<p>After</p>"
+    wide = "".join(f"<div id='x{chr(97 + k % 26)}{chr(97 + k // 26)}'>W{k}</div>" for k in range(600))
+    assert texts_of(spark, [deep, wide]) == ["Deep\nAfter", "\n".join(f"W{k}" for k in range(600))]
+    assert extract_page_text(spark.createDataFrame([], "page_id long, url string, html string, text string")).count() == 0
+
+
+def test_alignment_keeps_most_nodes_in_order():
+    def shape(*labels):
+        return [(-1, "page"), *((0, label) for label in labels)]
+
+    assert align(shape("a", "b", "c", "d"), shape("d", "a", "x", "b", "c")) == [0, 2, 4, 5, -1]
+    heavy = [*shape("a", "b"), (1, "u"), (1, "v")]  # `a` has two matching children, so `b` gives way
+    assert align(heavy, [*shape("b", "a"), (2, "u"), (2, "v")]) == [0, 2, -1, 3, 4]
