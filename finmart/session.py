@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,4 +67,17 @@ def staged(frame: DataFrame, purpose: str) -> DataFrame:
     """
     path = new_work_path(frame.sparkSession, purpose)
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _STAGED[stored] = path
+    return stored
+
+
+_STAGED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def remove_staged(*frames: DataFrame) -> None:
+    """Delete the files of frames that :func:`staged` returned in this process; nothing may read them any more."""
+    for frame in frames:
+        context, path = frame.sparkSession.sparkContext, _STAGED.pop(frame)
+        place = context._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(context._jsc.hadoopConfiguration()).delete(place, True)
