@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finmart.llm.components import connected_components
-from finmart.session import staged
+from finmart.session import remove_staged, staged
 from finmart.llm.words import hashed_words, mix, rolling
 
 SHINGLE = 5
@@ -34,6 +34,8 @@ FREQUENT_SHINGLES = 400_000
 """Shingles that go to the end of the global order; any choice gives the same links."""
 PARITY_WORDS = 8
 """64-bit words of a set's parity bits."""
+GROUP_PARTS = 16
+"""Tasks that may share the documents compared with one and the same document."""
 FILTER_BITS = 23
 """Two to this power are the bits of the filter that spares documents without a partner."""
 
@@ -191,7 +193,7 @@ class PrefixTree:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar."""
+    """The pairs (a, b) whose sets are similar, stored."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
     place = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - FILTER_BITS)
     words = ids.groupBy(F.shiftright(place, 6).alias("word")).agg(
@@ -215,7 +217,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     found = texts.select("doc_id", "text", place.alias("place")).mapInArrow(
         sets, "doc_id long, n long, parity binary, shingles binary"
     )
-    found = staged(found.join(ids.distinct(), "doc_id", "left_semi"), "sets")
+    found = staged(found.where("n > 0"), "sets")
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -228,22 +230,32 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     one, two = (found.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab")
     sized = pairs.join(one, "a").join(two, "b").select("a", "b", "n_a", "n_b", "parity_a", "parity_b")
     pairs = staged(sized.mapInArrow(possible, "a long, b long"), "pairs")
-    first, second = (found.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
+    # each set goes once to every group it is compared in: the common partner b first, then the others
+    groups = pairs.select("b", F.pmod(F.xxhash64("a"), F.lit(GROUP_PARTS)).alias("part"), F.col("a").alias("doc_id"))
+    groups = groups.union(groups.select("b", "part", F.col("b").alias("doc_id")).distinct())
+    members = groups.join(found.select("doc_id", "shingles"), "doc_id").select("b", "part", "doc_id", "shingles")
+    members = members.repartition("b", "part").sortWithinPartitions("b", "part", F.col("doc_id") != F.col("b"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, probes = None, []
         for batch in batches:
-            b = batch.column(1).to_numpy()
-            starts = np.flatnonzero(np.concatenate([[True], b[1:] != b[:-1]])) if len(b) else []
+            b, part, ids = (batch.column(k).to_numpy() for k in range(3))
+            new = np.flatnonzero((b[1:] != b[:-1]) | (part[1:] != part[:-1])) + 1
             keep: list[int] = []
-            for start, end in zip(starts, [*starts[1:], len(b)], strict=True):
-                members = batch.column(2).slice(start, end - start).to_pylist()
-                tree = PrefixTree([np.frombuffer(m, dtype=np.uint64) for m in members])
-                probe = np.frombuffer(batch.column(3)[int(start)].as_py(), dtype=np.uint64)
-                keep += [int(start) + i for i in tree.similar(probe, percent)]
-            yield batch.select([0, 1]).take(pa.array(keep, pa.int64()))
-
-    joined = pairs.join(first, "a").join(second, "b").select("a", "b", "a_set", "b_set")
-    return joined.mapInArrow(compare, "a long, b long")
+            for start, end in zip([0, *new], [*new, len(b)] if len(b) else [], strict=False):
+                if group != (b[start], part[start]):
+                    group, probes = (b[start], part[start]), []
+                middle = start + int((ids[start:end] == b[start]).sum())
+                sets = [np.frombuffer(x, dtype=np.uint64) for x in batch.column(3).slice(start, end - start).to_pylist()]
+                probes += sets[: middle - start]
+                if middle < end:
+                    tree = PrefixTree(sets[middle - start :])
+                    keep += sorted({middle + i for probe in probes for i in tree.similar(probe, percent)})
+            yield pa.RecordBatch.from_arrays([pa.array(ids[keep]), pa.array(b[keep])], ["a", "b"])
+
+    links = staged(members.mapInArrow(compare, "a long, b long"), "links")
+    remove_staged(found, pairs)
+    return links
 
 
 def link_similar(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -264,17 +276,26 @@ def link_similar(documents: DataFrame, percent: int = 80) -> DataFrame:
 
     posted = chosen.select("doc_id", "n_shingles", F.posexplode("prefix").alias("at", "shingle"))
     under = Window.partitionBy("shingle").orderBy("n_shingles", "doc_id")
-    posted = posted.withColumns({"first": F.first("doc_id").over(under), "next": F.lead("doc_id").over(under), "last": F.lag("doc_id").over(under)})
-    shared = staged(posted.where("last is not null or next is not null").select("shingle", "doc_id", "at", "first", "last"), "postings")
+    one = F.struct("doc_id", "n_shingles", "at")
+    posted = posted.withColumns({"first": F.first(one).over(under), "next": F.lead("doc_id").over(under), "last": F.lag(one).over(under)})
+
+    def enough(n: Column, at: Column, other_n: Column, other_at: Column) -> Column:
+        """Under their first common shingle, two sets share at most what follows it in either."""
+        return (100 + percent) * F.least(n - at, other_n - other_at) >= percent * (n + other_n)
+
+    met = F.filter(F.array_distinct(F.array("first", "last")), lambda p: enough(F.col("n_shingles"), F.col("at"), p["n_shingles"], p["at"]))
+    met = F.when(F.col("last").isNotNull(), F.transform(met, lambda p: p["doc_id"]))
+    shared = posted.where("last is not null or next is not null")
+    shared = staged(shared.select("shingle", "doc_id", "at", F.col("first.doc_id").alias("first"), met.alias("met")), "postings")
 
     sizes = usable.select("doc_id", "n_shingles", *_PARITY).dropDuplicates(["doc_id"])
-    met = shared.where("last is not null").select(F.col("doc_id").alias("a"), F.explode(F.array_distinct(F.array("first", "last"))).alias("b"))
-    pairs = met.groupBy("a", "b").agg(F.count("*").alias("met"))
+    pairs = shared.select(F.col("doc_id").alias("a"), F.explode("met").alias("b"))
+    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("met"))
     likely = pairs.join(sizes.alias("x"), F.col("a") == F.col("x.doc_id")).join(sizes.alias("y"), F.col("b") == F.col("y.doc_id"))
     likely = staged(likely.where(_may_be_similar("x", "y", percent)).select("a", "b", "met"), "pairs")
     nearest = likely.groupBy("a").agg(F.max_by("b", F.struct("met", -F.col("b"))).alias("b"))
     nearest = staged(nearest, "pairs")
-    components = staged(connected_components(staged(_verified(nearest, texts, percent), "links")), "components")
+    components = staged(connected_components(_verified(nearest, texts, percent)), "components")
 
     def joined(pairs: DataFrame) -> DataFrame:
         """The components after a comparison of further pairs; a component stands for its links."""
@@ -286,23 +307,25 @@ def link_similar(documents: DataFrame, percent: int = 80) -> DataFrame:
     one, two = (components.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
     others = likely.join(nearest, ["a", "b"], "left_anti").join(one, "a", "left").join(two, "b", "left")
     others = others.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
-    components = joined(staged(others, "pairs"))
+    others = staged(others, "pairs")
+    remove_staged(likely, nearest)
+    components = joined(others)
 
     # documents under one shingle that no link has brought together yet
     placed = shared.join(components, shared["doc_id"] == components["node"], "left").select(
         "shingle", "doc_id", "at", "first", F.coalesce("component", "doc_id").alias("component")
     )
     placed = staged(placed, "placed")
+    remove_staged(shared)
     split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
     split = split.where("low <> high and n > 2").select("shingle")
     open_rows = staged(placed.join(split, "shingle", "left_semi").join(sizes, "doc_id"), "open")
+    remove_staged(placed)
     x, y = open_rows.alias("x"), open_rows.alias("y")
     apart = (F.col("x.component") != F.col("y.component")) & (F.col("x.doc_id") < F.col("y.doc_id"))
     untested = (F.col("x.first") != F.col("y.doc_id")) & (F.col("y.first") != F.col("x.doc_id"))
-    # under their first common shingle, two sets share at most what follows it in either
-    rest = F.least(F.col("x.n_shingles") - F.col("x.at"), F.col("y.n_shingles") - F.col("y.at"))
-    enough = (100 + percent) * rest >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
-    across = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & apart & untested & enough & _may_be_similar("x", "y", percent))
+    reach = enough(*(F.col(c) for c in ("x.n_shingles", "x.at", "y.n_shingles", "y.at")))
+    across = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & apart & untested & reach & _may_be_similar("x", "y", percent))
     components = joined(staged(across.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct(), "pairs"))
 
     copies = usable.groupBy("set_key").agg(F.min("doc_id").alias("copy_of"))
