@@ -298,11 +298,17 @@ def link_similar(documents: DataFrame, percent: int = 80) -> DataFrame:
     components = staged(connected_components(_verified(nearest, texts, percent)), "components")
 
     def joined(pairs: DataFrame) -> DataFrame:
-        """The components after a comparison of further pairs; a component stands for its links."""
+        """The components after a comparison of further pairs."""
         if pairs.isEmpty():
             return components
-        links = _verified(pairs, texts, percent).union(components.select("node", "component"))
-        return staged(connected_components(links), "components")
+        # links between the same two components are one link
+        one, two = (components.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
+        links = _verified(pairs, texts, percent).join(one, "a", "left").join(two, "b", "left")
+        links = links.select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b"))
+        merged = staged(connected_components(links), "merged")
+        moved = components.alias("c").join(merged.alias("m"), F.col("c.component") == F.col("m.node"), "left")
+        moved = moved.select("c.node", F.coalesce("m.component", "c.component").alias("component"))
+        return staged(moved.union(merged.join(components, "node", "left_anti")), "components")
 
     one, two = (components.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
     others = likely.join(nearest, ["a", "b"], "left_anti").join(one, "a", "left").join(two, "b", "left")
