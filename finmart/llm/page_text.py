@@ -150,7 +150,7 @@ def extract_page_text(pages: DataFrame) -> DataFrame:
     shapes = parsed.groupBy("host", "shape").count()
     model = shapes.groupBy("host").agg(F.max_by("shape", F.struct("count", "shape")).alias("model"))
     nodes = staged(_aligned(shapes.join(model, "host")), "nodes")
-    rules = nodes.join(_template(parsed, nodes), "host", "left")
+    rules = staged(nodes.join(_template(parsed, nodes), "host", "left"), "rules")
 
     joined = parsed.select("page_id", "url", "host", "shape", "blocks", "slots", "keys").join(rules, ["host", "shape"], "left")
     rated = F.expr("""transform(
