@@ -1,9 +1,9 @@
 """Grouped sums of the two facts.
 
-Both are plain grouped sums, so Spark runs a partial
-(map-side) hash aggregate before the shuffle: a hot company or customer is
-reduced to one partial row per task before anything moves, which is what keeps
-skewed keys cheap. Measures are widened to ``decimal(38,4)`` once, at the end.
+Growth is a plain grouped sum, so Spark runs a partial (map-side) hash aggregate
+before the shuffle. P&L groups are almost as many as lines, and a line takes half
+the room of its partial sums: lines are moved first and summed where they meet.
+Measures are widened to ``decimal(38,4)`` once, at the end.
 """
 
 from __future__ import annotations
@@ -36,13 +36,23 @@ def pnl_measure_sql() -> list[str]:
     return out
 
 
+def gather_pnl_groups(lines: DataFrame) -> DataFrame:
+    """Lines of one P&L group in one task, so that sums over the 48 dimensions move nothing more.
+
+    Recoded dimensions do not count, as several of their values may fall into one group.
+    """
+    recoded = ("VERSION", *S.PNL_SENTINEL_DIMENSIONS)
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lines.repartition(parts, *[src for name, src in S.PNL_DIMENSIONS if name not in recoded])
+
+
 def agg_pnl_wide(filtered_lines: DataFrame) -> DataFrame:
     """Sum filtered P&L lines over 48 dimensions into 96 measures (144 columns).
 
     One SQL statement over the DataFrame, equal to ``groupBy(*dims).agg(*sums)``.
     """
     select = ",\n  ".join(pnl_dimension_sql() + pnl_measure_sql())
-    return filtered_lines.sparkSession.sql(f"SELECT {select}\nFROM {{lines}}\nGROUP BY ALL", lines=filtered_lines)
+    return filtered_lines.sparkSession.sql(f"SELECT {select}\nFROM {{lines}}\nGROUP BY ALL", lines=gather_pnl_groups(filtered_lines))
 
 
 def growth_split_sql() -> dict[str, str]:

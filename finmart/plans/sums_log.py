@@ -30,13 +30,23 @@ from pyspark.sql import types as T
 from finmart import schema as S
 from finmart.functions import sql
 from finmart.operators import pad_growth_branch, pad_pnl_branch, pnl_reporting_filter, union_all_facts
-from finmart.operators.aggregates import growth_split_sql, pnl_dimension_sql, pnl_measure_sql
+from finmart.operators.aggregates import gather_pnl_groups, growth_split_sql, pnl_dimension_sql, pnl_measure_sql
 from finmart.operators.lookups import count_matches
 from finmart.operators.union import add_audit_columns
 from finmart.plans.growth import label_growth_groups
 from finmart.session import staged
 from finmart.sources import Sources
-from finmart.sources.load import PARTITION_COLUMN, load_full, partition_value, read_table, replace_groups, with_partition
+from finmart.sources.load import (
+    KEYS,
+    PARTITION_COLUMN,
+    Groups,
+    key_hash,
+    load_full,
+    partition_value,
+    read_table,
+    replace_groups,
+    with_partition,
+)
 
 LOAD = "load"
 STAMP = "t%Y%m%d%H%M%S%f"
@@ -67,7 +77,14 @@ class Branch:
         """Hash of the load key of the rows that a group becomes; groups with one hash are replaced together."""
         version = sql.decode_version("`VERSION`") if self.name == "growth" else "`VERSION`"
         own = {d: version if d == "VERSION" else sql.quote(d) for d in self.dimensions}
-        return f"xxhash64({', '.join(own.get(k, sql.null_string()) for k in S.LOAD_KEY)})"
+        return key_hash([own.get(k, sql.null_string()) for k in S.LOAD_KEY], own.get("CURRENCY_FLAG", sql.null_string()))
+
+    def entry_key(self, of_lines: bool) -> str:
+        """Hash of an entry's group, from the entry or from a source line; recoded dimensions do not count."""
+        sources = S.PNL_DIMENSIONS if self.name == "pnl" else S.GROWTH_GROUP_DIMENSIONS
+        recoded = ("VERSION", *S.PNL_SENTINEL_DIMENSIONS) if self.name == "pnl" else ()
+        columns = [sql.quote(src if of_lines else name) for name, src in sources if src is not None and name not in recoded]
+        return f"pmod(xxhash64({', '.join(columns)}), {KEYS})"
 
 
 PNL = Branch(
@@ -84,6 +101,7 @@ BRANCHES = (PNL, GROWTH)
 def _sum_lines(branch: Branch, lines: DataFrame, *more: str) -> DataFrame:
     """What lines add to each group; ``more`` are further grouping expressions."""
     if branch.name == "pnl":
+        lines = gather_pnl_groups(lines)
         columns = pnl_dimension_sql() + pnl_measure_sql()
     else:
         splits = growth_split_sql()
@@ -143,6 +161,16 @@ def changed_periods(branch: Branch, known_lines: DataFrame, entries: DataFrame)
     return [r[0] for r in differ.where("lines <> 0 OR marks <> 0").select(PARTITION_COLUMN).collect()]
 
 
+def changed_entries(branch: Branch, known_lines: DataFrame, entries: DataFrame) -> Groups:
+    """Groups whose lines of earlier loads are not those that the log holds; reads no amounts."""
+    now = known_lines.selectExpr(
+        f"{branch.entry_key(of_lines=True)} AS group_key", f"{sql.aliased(branch.period, 'period')}", "1 AS lines", f"{_mark(branch)} AS marks"
+    ).withColumn(PARTITION_COLUMN, partition_value(F.col("period"))).drop("period")
+    then = entries.selectExpr(f"{branch.entry_key(of_lines=False)} AS group_key", "-lines AS lines", "-marks AS marks", PARTITION_COLUMN)
+    sums = now.unionByName(then).groupBy(PARTITION_COLUMN, "group_key").agg(F.sum("lines").alias("lines"), F.sum("marks").alias("marks"))
+    return Groups.named(staged(sums.where("lines <> 0 OR marks <> 0").select(PARTITION_COLUMN, "group_key"), "changed-entries"))
+
+
 def log_load(spark: SparkSession, sources: Sources, log: str, as_of: dt.datetime) -> str:
     """Log what the sources hold that was loaded before ``as_of`` and the log does not; returns the load's name.
 
@@ -160,12 +188,18 @@ def log_load(spark: SparkSession, sources: Sources, log: str, as_of: dt.datetime
             since = dt.datetime.strptime(last, STAMP).replace(tzinfo=dt.timezone.utc)
             new = F.coalesce(F.col(branch.load_time) >= F.lit(since), F.lit(False))
             periods = changed_periods(branch, lines.where(~new), entries)
-            reread = F.coalesce(_in_periods(F.col(branch.period), periods), F.lit(False))
-            present = _sum_lines(branch, lines.where(new | reread))
-            logged = entries.where(F.col(PARTITION_COLUMN).isin(periods)).drop(LOAD, PARTITION_COLUMN)
-            minus = [f"-{sql.quote(c)} AS {sql.quote(c)}" for c in (*branch.measures, "lines", "marks")]
-            logged = logged.selectExpr(*map(sql.quote, branch.dimensions), *minus)
-            added = _sum_entries(branch, present.unionByName(logged), "sum(lines) <> 0 OR sum(marks) <> 0")
+            if periods:
+                reread = F.coalesce(_in_periods(F.col(branch.period), periods), F.lit(False))
+                logged = entries.where(F.col(PARTITION_COLUMN).isin(periods))
+                changed = changed_entries(branch, lines.where(~new & reread), logged)
+                flagged = changed.flag(lines, F.expr(branch.entry_key(of_lines=True)))
+                present = _sum_lines(branch, flagged.where(new | (reread & F.col("named"))))
+                logged = changed.flag(logged, F.expr(branch.entry_key(of_lines=False))).where("named")
+                minus = [f"-{sql.quote(c)} AS {sql.quote(c)}" for c in (*branch.measures, "lines", "marks")]
+                logged = logged.selectExpr(*map(sql.quote, branch.dimensions), *minus)
+                added = _sum_entries(branch, present.unionByName(logged), "sum(lines) <> 0 OR sum(marks) <> 0")
+            else:
+                added = _sum_lines(branch, lines.where(new))
         with_partition(added).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(f"{log}/{branch.name}/{LOAD}={stamp}")
     return stamp
 
@@ -249,12 +283,16 @@ def month_end_history(spark: SparkSession, sources: Sources, log: str) -> DataFr
     )
 
 
+def _is_one_load(entries: DataFrame) -> bool:
+    return entries.agg(F.coalesce(F.min(LOAD) == F.max(LOAD), F.lit(True))).first()[0]
+
+
 def mart_rows_from_log(
-    spark: SparkSession, log: str, company_codes: DataFrame, material_sales: DataFrame, load: str | None = None, groups: DataFrame | None = None
+    spark: SparkSession, log: str, company_codes: DataFrame, material_sales: DataFrame, load: str | None = None, groups: Groups | None = None
 ) -> DataFrame:
     """The 159 data columns of the reporting table as they stood after ``load`` (default: the last one).
 
-    ``groups`` (``mart_period``, ``group_key``) limits the rows to some load-key groups and their periods.
+    ``groups`` limits the rows to some load-key groups and their periods.
     """
     found = {}
     for branch in BRANCHES:
@@ -262,10 +300,13 @@ def mart_rows_from_log(
         if load is not None:
             entries = entries.where(F.col(LOAD) <= load)
         if groups is not None:
-            periods = [r[0] for r in groups.select(PARTITION_COLUMN).distinct().collect()]
-            entries = entries.where(F.col(PARTITION_COLUMN).isin(periods)).withColumn("group_key", F.expr(branch.group_key()))
-            entries = entries.join(groups, [PARTITION_COLUMN, "group_key"], "left_semi")
-        found[branch.name] = _sum_entries(branch, entries, "sum(lines) <> 0").drop("lines", "marks")
+            entries = entries.where(F.col(PARTITION_COLUMN).isin(groups.periods))
+            entries = groups.flag(entries, F.expr(branch.group_key())).where("named").drop("named")
+        if groups is None and _is_one_load(entries):  # then each group has one entry
+            entries = entries.where("lines <> 0").drop(LOAD, PARTITION_COLUMN)
+        else:
+            entries = _sum_entries(branch, entries, "sum(lines) <> 0")
+        found[branch.name] = entries.drop("lines", "marks")
     growth = label_growth_groups(found["growth"], company_codes, material_sales)
     return union_all_facts(pad_pnl_branch(found["pnl"]), pad_growth_branch(growth))
 
@@ -315,13 +356,18 @@ def _count_rows(mart: DataFrame, side: str) -> DataFrame:
 
 
 def _moved_rows(replaced: DataFrame, added: DataFrame) -> DataFrame:
-    """Rows that only one side has, per branch and period; equal rows cancel out one by one."""
-    data = ", ".join(map(sql.quote, S.MART_DIMENSIONS + S.MART_MEASURES))
+    """Rows that only one side has, per branch and period; equal rows cancel out one by one.
+
+    A row is told by two hashes of all its data (128 bits), in which NULL differs from every text.
+    """
+    data = ", ".join([f"coalesce({sql.quote(d)}, '\\u0000')" for d in S.MART_DIMENSIONS] + [sql.quote(m) for m in S.MART_MEASURES])
+    row = f"{BRANCH_NAME} AS branch, CALYEARMONTH, xxhash64({data}) AS first, xxhash64('row', {data}) AS second"
     statement = f"""
-    SELECT {BRANCH_NAME} AS branch, CALYEARMONTH, sum(greatest(-n, 0)) AS rows_removed, sum(greatest(n, 0)) AS rows_added
-    FROM (SELECT {data}, sum(n) AS n
-          FROM (SELECT {data}, -1 AS n FROM {{replaced}} UNION ALL SELECT {data}, 1 AS n FROM {{added}}) GROUP BY {data})
-    WHERE n <> 0 GROUP BY ALL"""
+    SELECT branch, CALYEARMONTH, sum(greatest(-n, 0)) AS rows_removed, sum(greatest(n, 0)) AS rows_added
+    FROM (SELECT branch, CALYEARMONTH, first, second, sum(n) AS n
+          FROM (SELECT {row}, -1 AS n FROM {{replaced}} UNION ALL SELECT {row}, 1 AS n FROM {{added}})
+          GROUP BY branch, CALYEARMONTH, first, second)
+    WHERE n <> 0 GROUP BY branch, CALYEARMONTH"""
     return replaced.sparkSession.sql(statement, replaced=replaced, added=added)
 
 
@@ -342,12 +388,14 @@ def sync_mart(spark: SparkSession, sources: Sources, log: str, target: str, as_o
     last = seen["company"].agg(F.max(LOAD)).first()[0]
     stored = read_table(spark, target)
     if last is None or stored is None:
-        load_full(add_audit_columns(mart_rows_from_log(spark, log, sources.company_codes, sources.material_sales, stamp)), target)
+        rows = mart_rows_from_log(spark, log, sources.company_codes, sources.material_sales, stamp)
+        one_load = all(_is_one_load(read_entries(spark, log, b).where(F.col(LOAD) <= stamp)) for b in BRANCHES)
+        load_full(add_audit_columns(rows), target, gathered=one_load)
         changes = None if stored is None else staged(_count_rows(stored, "before"), "counts")
     else:
         before = {name: frame.where(F.col(LOAD) == last).drop(LOAD) for name, frame in seen.items()}
         old = sources.replace(company_codes=before["company"], material_sales=before["material"])
-        groups = staged(groups_to_refresh(spark, log, last, old, sources), "groups")
+        groups = Groups.named(staged(groups_to_refresh(spark, log, last, old, sources), "groups"))
         rows = mart_rows_from_log(spark, log, sources.company_codes, sources.material_sales, stamp, groups)
         counts = staged(_count_rows(stored, "before"), "counts")
         replaced, added = replace_groups(spark, add_audit_columns(rows, incremental=True), target, groups)

@@ -24,6 +24,10 @@ rerun a failed refresh (the staged result is kept until publishing succeeds).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,9 +88,29 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
-def load_full(batch: DataFrame, target: str, period_column: str = "CALYEARMONTH") -> None:
-    """Create or replace the whole table from ``batch``."""
-    with_partition(batch, period_column).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(target)
+def load_full(batch: DataFrame, target: str, period_column: str = "CALYEARMONTH", gathered: bool = False) -> None:
+    """Create or replace the whole table from ``batch``.
+
+    ``gathered`` says that the batch is read from files of one period each, so its rows can stay where they are.
+    """
+    if gathered:
+        rows = batch.withColumn(PARTITION_COLUMN, partition_value(qcol(period_column)))
+        with _periods_side_by_side(batch.sparkSession):
+            rows.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(target)
+    else:
+        with_partition(batch, period_column).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(target)
+
+
+@contextmanager
+def _periods_side_by_side(spark: SparkSession) -> Iterator[None]:
+    """Let a task write several periods at once, so that wide rows need not be sorted (and spilled) first."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    former = spark.conf.get(name)
+    spark.conf.set(name, "100")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, former)
 
 
 def sync_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -168,33 +192,80 @@ def load_delete_insert(
     _remove_own_folder(spark, stage_result)
 
 
+KEYS, PAGE = 2**26, 2**15
+
+
+def key_hash(columns: list[str], currency_flag: str) -> str:
+    """A number below ``KEYS`` for a load key; NULL is a value like any other.
+
+    It is odd for keys without a currency flag, so that growth rows never share one with P&L rows.
+    """
+    return f"(2 * pmod(xxhash64({', '.join(columns)}), {KEYS // 2}) + IF({currency_flag} IS NULL, 1, 0))"
+
+
 def group_key() -> Column:
-    """Hash of a stored row's load key; NULL is a value like any other."""
-    return F.expr(f"xxhash64({', '.join(map(sql.quote, S.LOAD_KEY))})")
+    """Hash of a stored row's load key."""
+    return F.expr(key_hash([sql.quote(k) for k in S.LOAD_KEY], "`CURRENCY_FLAG`"))
+
 
+@dataclass(frozen=True)
+class Groups:
+    """Groups to replace: their periods, and one bit for each possible hash of a key.
 
-def replace_groups(spark: SparkSession, batch: DataFrame, target: str, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    The bits take 8 MB at most, however many groups there are, so wide rows are told apart where they
+    lie. Groups that share a hash with a named one are replaced with it.
+    """
+
+    periods: list[str]
+    bits: DataFrame
+
+    @classmethod
+    def named(cls, groups: DataFrame) -> Groups:
+        """From a stored frame of (``mart_period``, ``group_key``)."""
+        pages = groups.groupBy(F.expr(f"group_key DIV {PAGE}").alias("page"))
+        bits = pages.agg(F.expr(f"bitmap_construct_agg(group_key % {PAGE})").alias("bits"))
+        return cls([r[0] for r in groups.select(PARTITION_COLUMN).distinct().collect()], staged(bits, "group-bits"))
+
+    def flag(self, rows: DataFrame, key: Column) -> DataFrame:
+        """Adds ``named``: whether a row's group is one of these, by the hash of its key."""
+        byte = f"CAST(conv(hex(substr(bits, CAST(group_key % {PAGE} DIV 8 AS INT) + 1, 1)), 16, 10) AS INT)"
+        keyed = rows.withColumn("group_key", key).withColumn("page", F.expr(f"group_key DIV {PAGE}"))
+        found = keyed.join(F.broadcast(self.bits), "page", "left")
+        named = F.expr(f"coalesce(shiftright({byte}, CAST(group_key % 8 AS INT)) & 1 = 1, false)")
+        return found.withColumn("named", named).drop("group_key", "page", "bits")
+
+
+def replace_groups(spark: SparkSession, batch: DataFrame, target: str, groups: Groups) -> tuple[DataFrame, DataFrame]:
     """Replace the rows of some load-key groups by ``batch``; returns the rows taken out and put in.
 
-    ``groups`` names the groups by ``mart_period`` and ``group_key``; one without rows in the batch
-    disappears. The batch must hold all rows of all groups that share a named hash. Each period is
-    written once: Spark reads its old files to the end before it puts the new ones in their place.
+    A group without rows in the batch disappears. The batch must hold all rows of all groups that
+    share a named hash.
     """
-    names = [PARTITION_COLUMN, "group_key"]
     added = staged(batch, "added")
-    periods = [r[0] for r in groups.select(PARTITION_COLUMN).distinct().collect()]
-    current = _read_partitioned(spark, target).where(F.col(PARTITION_COLUMN).isin(periods)).withColumn("group_key", group_key())
-    replaced = staged(current.join(groups, names, "left_semi").drop(*names), "replaced")
-    kept = current.join(groups, names, "left_anti").drop(*names)
-    left = kept.select(partition_value(qcol("CALYEARMONTH"))).union(added.select(partition_value(qcol("CALYEARMONTH")))).distinct()
-    emptied = set(periods).difference(r[0] for r in left.collect())
-    writer = with_partition(kept.unionByName(added)).write.partitionBy(PARTITION_COLUMN)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
-    for period in sorted(emptied):  # a dynamic overwrite leaves partitions alone that get no row
-        spark.createDataFrame([], added.schema).write.mode("overwrite").parquet(f"{target}/{PARTITION_COLUMN}={period}")
+    current = _read_partitioned(spark, target).where(F.col(PARTITION_COLUMN).isin(groups.periods)).drop(PARTITION_COLUMN)
+    current = groups.flag(current, group_key())
+    replaced = staged(current.where("named").drop("named"), "replaced")
+    _write_periods(current.where("NOT named").drop("named"), added, target, groups.periods)
     return replaced, added
 
 
+def _write_periods(kept: DataFrame, added: DataFrame, target: str, periods: list[str]) -> None:
+    """Write ``periods`` of the table anew from the stored rows that stay and the added ones.
+
+    Each period is written once: Spark reads its old files to the end before it puts the new ones in
+    their place. Kept rows come from files of one period each and are not moved between tasks.
+    """
+    spark, period = kept.sparkSession, partition_value(qcol("CALYEARMONTH"))
+    left = kept.select(period).union(added.select(period)).distinct()
+    emptied = set(periods).difference(r[0] for r in left.collect())
+    rows = kept.withColumn(PARTITION_COLUMN, period).unionByName(with_partition(added))
+    with _periods_side_by_side(spark):
+        writer = rows.write.partitionBy(PARTITION_COLUMN)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
+    for name in sorted(emptied):  # a dynamic overwrite leaves partitions alone that get no row
+        spark.createDataFrame([], added.schema).write.mode("overwrite").parquet(f"{target}/{PARTITION_COLUMN}={name}")
+
+
 def save_named_table(rows: DataFrame, name: str) -> None:
     """Create or replace the table `name`; its files go to a new folder, so `rows` may read the old ones.
 

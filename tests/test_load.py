@@ -13,7 +13,7 @@ from finmart import schema as S
 from finmart.plans.mart import finance_mart, mart_rows
 from finmart.plans.refresh import mart_change_report, refresh_mart, sources_loaded_before
 from finmart.sources import Sources
-from finmart.sources.load import load_delete_insert, load_full, read_table
+from finmart.sources.load import Groups, group_key, load_delete_insert, load_full, read_table
 from tests.builders import make_company, make_growth, make_material, make_pnl
 from tests.conftest import data_root
 
@@ -200,3 +200,17 @@ def test_validation_table_keeps_growth_rows(spark, scratch_dir):
     stored = Counter(tuple(r) for r in spark.read.parquet(target).collect())
     expected = Counter(tuple(r) for r in growth_line_issues(sources.growth_lines, sources.company_codes).collect())
     assert stored == expected and len(stored) > 0
+
+
+def test_replaced_groups_are_found_where_rows_lie(spark):
+    rows = spark.range(2000).select(*[F.when(F.col("id") % 3 != i % 3, F.concat(F.lit("v"), "id")).alias(k) for i, k in enumerate(S.LOAD_KEY)], "id")
+    named = rows.where("id % 7 = 0").select(F.lit("p1").alias("mart_period"), group_key().alias("group_key"))
+    former = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = Groups.named(named).flag(rows, group_key())
+        assert [r.id for r in found.where("named").orderBy("id").collect()] == list(range(0, 2000, 7))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", former)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -77,3 +77,8 @@ def test_changed_groups_push_the_watermark_into_the_scans(spark, folder):
     assert all("GreaterThanOrEqual(load_time" in s for s in scan_lines(plan, "pnl_lines")), plan
     assert all("GreaterThanOrEqual(load_ts" in s for s in scan_lines(plan, "growth_lines")), plan
     assert scan_lines(plan, "pnl_lines") and scan_lines(plan, "growth_lines")
+
+
+def test_pnl_lines_move_once_and_before_they_are_summed(spark, folder):
+    plan = queries.pnl_summary(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Aggregate" not in plan[plan.index("Exchange ") :].split("\n\n")[0]
