@@ -249,6 +249,13 @@ def replace_groups(spark: SparkSession, batch: DataFrame, target: str, groups: G
     return replaced, added
 
 
+def replace_growth_rows(spark: SparkSession, batch: DataFrame, target: str) -> None:
+    """Replace all rows without a currency flag by ``batch``, which must hold no others."""
+    current = _read_partitioned(spark, target)
+    periods = [r[0] for r in current.select(PARTITION_COLUMN).distinct().collect()]
+    _write_periods(current.where("CURRENCY_FLAG IS NOT NULL").drop(PARTITION_COLUMN), staged(batch, "added"), target, periods)
+
+
 def _write_periods(kept: DataFrame, added: DataFrame, target: str, periods: list[str]) -> None:
     """Write ``periods`` of the table anew from the stored rows that stay and the added ones.
 

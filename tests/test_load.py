@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from finmart import schema as S
 from finmart.plans.mart import finance_mart, mart_rows
-from finmart.plans.refresh import mart_change_report, refresh_mart, sources_loaded_before
+from finmart.plans.refresh import mart_change_report, refresh_labels, refresh_mart, sources_loaded_before
 from finmart.sources import Sources
 from finmart.sources.load import Groups, group_key, load_delete_insert, load_full, read_table
 from tests.builders import make_company, make_growth, make_material, make_pnl
@@ -214,3 +214,14 @@ def test_replaced_groups_are_found_where_rows_lie(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", former)
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_new_labels_leave_pnl_rows_alone(spark, scratch_dir):
+    pnl, growth = make_pnl(spark, [{"net_sales": 3}]), make_growth(spark, [{"mbns_cp": 4, "comp_code": "C1"}])
+    material, target = make_material(spark, [{"zsubbr": "SB1", "zsubbr_desc": "One"}]), os.path.join(scratch_dir, "mart")
+    old, new = (Sources(pnl, growth, material, make_company(spark, [{"comp_code": "C1", "g_gdivrep_desc": d}])) for d in ("North", "Nord"))
+    refresh_mart(spark, old, target)
+    moved = {(r.DIVISION, r.rows_before, r.rows_after) for r in refresh_labels(spark, new, target).collect()}
+    assert moved == {("North", 1, 0), ("Nord", 0, 1)}
+    rows = read_table(spark, target).select("BUILD_SOURCE", "NET_SALES", "NET_SALES_CP").collect()
+    assert {(r[0], int(r[1]), int(r[2])) for r in rows} == {("full", 3, 0), ("incremental", 0, 4)}
