@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finmart.llm import bpe_codec, decontamination, quality, queries, secret_scan, similar_sets
-from finmart.session import staged
+from finmart.session import small_batches, staged
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -56,6 +56,7 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the folder's `documents`."""
     docs = queries.table(spark, folder, "documents")
-    for name, stage in STAGES[:-1]:
-        docs = staged(stage(spark, docs, folder), name)
+    with small_batches(spark):
+        for name, stage in STAGES[:-1]:
+            docs = staged(stage(spark, docs, folder), name)
     return STAGES[-1][1](spark, docs, folder)

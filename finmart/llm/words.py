@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 500_000
+SLICE_BYTES = 250_000
 """Texts are hashed in slices of about this size, which bounds memory; one longer text forms its own slice."""
 
 _BASE = 0x9E3779B97F4A7C15

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +37,18 @@ def build_session(master: str | None = None, app_name: str = "finmart", conf: di
     return builder.getOrCreate()
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within it, rows go to Python workers in batches of about 4 MB, however long they are; this bounds the workers' memory."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    former = spark.conf.get(name)
+    spark.conf.set(name, "4000000")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, former)
+
+
 class NoSharedFolderError(RuntimeError):
     """The session names no shared checkpoint folder."""
 
