@@ -8,8 +8,10 @@ soon as what remains cannot reach the similarity.
 
 Equal sets are one set from the start. In a first round every document is compared with one other:
 of the smallest documents under its prefix shingles and those next smaller than itself, the one it
-meets most often. The second round takes the others of these that still lie in another component,
-the third all documents that meet and still lie in different components. Groups of copies thus never become lists of all pairs.
+meets most often. The second round takes the others of these that still lie in another component.
+Further rounds draw a few pairs from different components that meet, as long as this brings many of
+them together; the last round takes all documents that meet and still lie in different components.
+Groups of copies, equal or near, thus hardly ever become lists of all pairs.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finmart.llm.components import connected_components
-from finmart.session import remove_staged, staged
+from finmart.session import remove_staged, small_batches, staged
 from finmart.llm.words import hashed_words, mix, rolling
 
 SHINGLE = 5
@@ -258,6 +260,36 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return links
 
 
+def _reach(a: str, b: str, percent: int) -> Column:
+    """Under their first common shingle, two sets share at most what follows it in either."""
+    left = F.least(*(F.col(f"{x}.n_shingles") - F.col(f"{x}.at") for x in (a, b)))
+    return (100 + percent) * left >= percent * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles"))
+
+
+def _divided(placed: DataFrame) -> DataFrame:
+    """The rows of shingles whose documents still lie in different components."""
+    own = Window.partitionBy("shingle")
+    ends = {"low": F.min("component").over(own), "high": F.max("component").over(own), "n": F.count("*").over(own)}
+    return placed.withColumns(ends).where("low <> high and n > 2").drop(*ends)
+
+
+def _across_components(rows: DataFrame, seed: int, percent: int) -> DataFrame:
+    """A few pairs (a, b) from different components: one document of each under a shingle with two others.
+
+    These are one of the component with most documents there and one of the component before it.
+    Documents are drawn anew for each shingle and seed, so components of one group of near copies meet
+    many others, and the pairs are never more than twice the rows.
+    """
+    drawn = rows.repartition("shingle").groupBy("shingle", "component").agg(
+        F.max_by(F.struct("doc_id", "n_shingles", "at"), F.xxhash64("doc_id", "shingle", F.lit(seed))).alias("x"), F.count("*").alias("n")
+    )
+    order = Window.partitionBy("shingle").orderBy(F.desc("n"), F.xxhash64("component", "shingle", F.lit(seed)), "component")
+    others = F.array_distinct(F.array(F.first("x").over(order), F.lag("x").over(order)))
+    pairs = drawn.withColumns({"others": others, "place": F.row_number().over(order)}).where("place > 1")
+    pairs = pairs.select("x", F.explode("others").alias("y")).where(_reach("x", "y", percent))
+    return pairs.select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
 def link_similar(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Group documents by links between texts whose shingle sets are similar.
 
@@ -268,6 +300,11 @@ def link_similar(documents: DataFrame, percent: int = 80) -> DataFrame:
     shingles and link with nothing; a row with a null id has a null component. Rows that repeat an
     id have a row each. Other columns are not read.
     """
+    with small_batches(documents.sparkSession):
+        return _link_similar(documents, percent)
+
+
+def _link_similar(documents: DataFrame, percent: int) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = staged(_signed(texts, percent), "shingles")
     usable = signed.where("n_shingles > 0 and doc_id is not null")
@@ -277,22 +314,22 @@ def link_similar(documents: DataFrame, percent: int = 80) -> DataFrame:
     posted = chosen.select("doc_id", "n_shingles", F.posexplode("prefix").alias("at", "shingle"))
     under = Window.partitionBy("shingle").orderBy("n_shingles", "doc_id")
     one = F.struct("doc_id", "n_shingles", "at")
-    posted = posted.withColumns({"first": F.first(one).over(under), "next": F.lead("doc_id").over(under), "last": F.lag(one).over(under)})
-
-    def enough(n: Column, at: Column, other_n: Column, other_at: Column) -> Column:
-        """Under their first common shingle, two sets share at most what follows it in either."""
-        return (100 + percent) * F.least(n - at, other_n - other_at) >= percent * (n + other_n)
-
-    met = F.filter(F.array_distinct(F.array("first", "last")), lambda p: enough(F.col("n_shingles"), F.col("at"), p["n_shingles"], p["at"]))
-    met = F.when(F.col("last").isNotNull(), F.transform(met, lambda p: p["doc_id"]))
+    posted = posted.withColumns({"own": one, "first": F.first(one).over(under), "next": F.lead("doc_id").over(under), "last": F.lag(one).over(under)})
+    met = F.array_distinct(F.array(*(F.when(_reach("own", p, percent), F.col(f"{p}.doc_id")) for p in ("first", "last"))))
+    met = F.when(F.col("last").isNotNull(), F.array_compact(met))
     shared = posted.where("last is not null or next is not null")
-    shared = staged(shared.select("shingle", "doc_id", "at", F.col("first.doc_id").alias("first"), met.alias("met")), "postings")
+    shared = staged(shared.select("shingle", "doc_id", "n_shingles", "at", F.col("first.doc_id").alias("first"), met.alias("met")), "postings")
 
     sizes = usable.select("doc_id", "n_shingles", *_PARITY).dropDuplicates(["doc_id"])
     pairs = shared.select(F.col("doc_id").alias("a"), F.explode("met").alias("b"))
     pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("met"))
-    likely = pairs.join(sizes.alias("x"), F.col("a") == F.col("x.doc_id")).join(sizes.alias("y"), F.col("b") == F.col("y.doc_id"))
-    likely = staged(likely.where(_may_be_similar("x", "y", percent)).select("a", "b", "met"), "pairs")
+
+    def likely_pairs(pairs: DataFrame) -> DataFrame:
+        """The pairs that sizes and parity bits do not rule out, stored."""
+        found = pairs.join(sizes.alias("x"), F.col("a") == F.col("x.doc_id")).join(sizes.alias("y"), F.col("b") == F.col("y.doc_id"))
+        return staged(found.where(_may_be_similar("x", "y", percent)).select(*pairs.columns), "pairs")
+
+    likely = likely_pairs(pairs)
     nearest = likely.groupBy("a").agg(F.max_by("b", F.struct("met", -F.col("b"))).alias("b"))
     nearest = staged(nearest, "pairs")
     components = staged(connected_components(_verified(nearest, texts, percent)), "components")
@@ -318,21 +355,26 @@ def link_similar(documents: DataFrame, percent: int = 80) -> DataFrame:
     components = joined(others)
 
     # documents under one shingle that no link has brought together yet
-    placed = shared.join(components, shared["doc_id"] == components["node"], "left").select(
-        "shingle", "doc_id", "at", "first", F.coalesce("component", "doc_id").alias("component")
-    )
-    placed = staged(placed, "placed")
+    open_rows, former = shared.drop("met").withColumn("component", F.col("doc_id")), None
+    while True:
+        moved = open_rows.drop("component").join(components, F.col("doc_id") == F.col("node"), "left").drop("node")
+        moved = staged(_divided(moved.withColumn("component", F.coalesce("component", "doc_id"))), "open")
+        remove_staged(shared)
+        open_rows = shared = moved
+        apart = open_rows.select("component").distinct().count()
+        if not apart or (former and 50 * apart > 49 * former):  # the rounds grow with the logarithm of the components
+            break
+        former = apart
+        components = joined(likely_pairs(_across_components(open_rows, apart, percent)).select("a", "b"))
+
+    open_rows = staged(open_rows.join(sizes.drop("n_shingles"), "doc_id"), "open")
     remove_staged(shared)
-    split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-    split = split.where("low <> high and n > 2").select("shingle")
-    open_rows = staged(placed.join(split, "shingle", "left_semi").join(sizes, "doc_id"), "open")
-    remove_staged(placed)
     x, y = open_rows.alias("x"), open_rows.alias("y")
     apart = (F.col("x.component") != F.col("y.component")) & (F.col("x.doc_id") < F.col("y.doc_id"))
     untested = (F.col("x.first") != F.col("y.doc_id")) & (F.col("y.first") != F.col("x.doc_id"))
-    reach = enough(*(F.col(c) for c in ("x.n_shingles", "x.at", "y.n_shingles", "y.at")))
-    across = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & apart & untested & reach & _may_be_similar("x", "y", percent))
+    across = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & apart & untested & _reach("x", "y", percent) & _may_be_similar("x", "y", percent))
     components = joined(staged(across.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct(), "pairs"))
+    remove_staged(open_rows)
 
     copies = usable.groupBy("set_key").agg(F.min("doc_id").alias("copy_of"))
     copies = copies.join(components, F.col("copy_of") == F.col("node"), "left").select(
