@@ -281,10 +281,15 @@ def save_named_table(rows: DataFrame, name: str) -> None:
     A run that breaks off between the two renames leaves the former table as `<name>_former`, and the
     next call (or :func:`restore_named_table`) gives it its name back.
     """
-    spark, former = rows.sparkSession, f"{name}_former"
-    restore_named_table(spark, name)
-    path = new_work_path(spark, name.split(".")[-1])
+    restore_named_table(rows.sparkSession, name)
+    path = new_work_path(rows.sparkSession, name.split(".")[-1])
     rows.write.parquet(path)
+    _publish(rows, name, path)
+
+
+def _publish(rows: DataFrame, name: str, path: str) -> None:
+    """Let the table `name` be the files under `path`, which have the columns of `rows`."""
+    spark, former = rows.sparkSession, f"{name}_former"
     exists = spark.catalog.tableExists(name)
     if exists and _same_schema(spark.table(name).schema, rows.schema):
         spark.sql(f"ALTER TABLE {name} SET LOCATION {sql.literal(path)}")
@@ -313,15 +318,26 @@ def replace_in_named_table(batch: DataFrame, name: str, keys: list[str] | None =
     """Delete-then-insert on a table of the catalog, which then has the batch's columns.
 
     Stored rows whose key is in the batch (NULL equal to NULL) give way to the batch; all others
-    stay, with NULL in columns that are new and without those that are gone.
+    stay, with NULL in columns that are new and without those that are gone. The batch is written
+    once, into the new table's folder. Keys are compared first, and only in the batch's periods, so
+    whole rows need not be moved where few of a period's rows stay.
     """
-    keys = keys or S.LOAD_KEY
-    rows = staged(batch, "batch")
-    stored = batch.sparkSession.table(name)
-    new = rows.select(*[qcol(k).alias(f"__key_{i}") for i, k in enumerate(keys)]).distinct()
-    same = null_safe_key_match([stored[f"`{k}`"] for k in keys], [new[f"__key_{i}"] for i in range(len(keys))])
-    kept = sync_schema(stored.join(new, same, "left_anti"), rows.schema)
-    save_named_table(kept.unionByName(rows), name)
+    spark, keys = batch.sparkSession, keys or S.LOAD_KEY
+    restore_named_table(spark, name)
+    path = new_work_path(spark, name.split(".")[-1])
+    batch.write.parquet(path)
+    rows, stored = spark.read.schema(batch.schema).parquet(path), spark.table(name)
+    touched = F.lit(True)
+    if "CALYEARMONTH" in keys:  # a calendar: a few hundred values at most
+        periods = [r[0] for r in rows.select(partition_value(qcol("CALYEARMONTH"))).distinct().collect()]
+        touched = partition_value(qcol("CALYEARMONTH")).isin(periods)
+    names = [f"__key_{i}" for i in range(len(keys))]
+    new, held = (f.select(*[qcol(k).alias(n) for k, n in zip(keys, names)]).distinct() for f in (rows, stored.where(touched)))
+    left = staged(held.join(new, null_safe_key_match([held[n] for n in names], [new[n] for n in names]), "left_anti"), "keys")
+    inside = stored.where(touched)
+    inside = inside.join(left, null_safe_key_match([inside[f"`{k}`"] for k in keys], [left[n] for n in names]), "left_semi")
+    sync_schema(stored.where(~touched).unionByName(inside), rows.schema).write.mode("append").parquet(path)
+    _publish(rows, name, path)
 
 
 def write_validation_table(issues: DataFrame, target: str, mode: str = "append") -> None:

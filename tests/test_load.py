@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import types as T
 from finmart import schema as S
 from finmart.plans.mart import finance_mart, mart_rows
 from finmart.plans.refresh import mart_change_report, refresh_labels, refresh_mart, sources_loaded_before
-from finmart.sources import Sources
+from finmart.sources import Sources, load
 from finmart.sources.load import Groups, group_key, load_delete_insert, load_full, read_table
 from tests.builders import make_company, make_growth, make_material, make_pnl
 from tests.conftest import data_root
@@ -225,3 +226,23 @@ def test_new_labels_leave_pnl_rows_alone(spark, scratch_dir):
     assert moved == {("North", 1, 0), ("Nord", 0, 1)}
     rows = read_table(spark, target).select("BUILD_SOURCE", "NET_SALES", "NET_SALES_CP").collect()
     assert {(r[0], int(r[1]), int(r[2])) for r in rows} == {("full", 3, 0), ("incremental", 0, 4)}
+
+
+def test_named_table_moves_only_keys(spark, monkeypatch):
+    stored_keys, real = [], load.staged
+
+    def recorded(frame, purpose):
+        stored_keys.append(len(frame.columns))
+        return real(frame, purpose)
+
+    monkeypatch.setattr(load, "staged", recorded)
+    name, columns = f"named_{uuid.uuid4().hex}", "CALYEARMONTH string, COMP_CODE string, old string, amount int"
+    former = [("202001", "A", "x", 1), ("202002", "A", "x", 2), ("202002", None, "x", 3), ("202002", "B", "x", 4), (None, "A", "x", 5), (None, "B", "x", 6)]
+    load.save_named_table(spark.createDataFrame(former, columns), name)
+    batch = [("202002", "A", 20, "n"), ("202002", None, 30, "n"), ("202002", None, 30, "n"), (None, "A", 50, "n")]
+    load.replace_in_named_table(
+        spark.createDataFrame(batch, "CALYEARMONTH string, COMP_CODE string, amount int, new string"), name, ["CALYEARMONTH", "COMP_CODE"]
+    )
+    stayed = [("202001", "A", 1, None), ("202002", "B", 4, None), (None, "B", 6, None)]
+    assert sorted(map(tuple, spark.table(name).collect()), key=str) == sorted(batch + stayed, key=str)
+    assert stored_keys == [2]
