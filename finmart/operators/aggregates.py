@@ -39,11 +39,11 @@ def pnl_measure_sql() -> list[str]:
 def gather_pnl_groups(lines: DataFrame) -> DataFrame:
     """Lines of one P&L group in one task, so that sums over the 48 dimensions move nothing more.
 
-    Recoded dimensions do not count, as several of their values may fall into one group.
+    Recoded dimensions do not count, as several of their values may fall into one group. The number of
+    tasks is left to Spark: each prepares sums of over 90 columns first, which takes longer than a small share of lines.
     """
     recoded = ("VERSION", *S.PNL_SENTINEL_DIMENSIONS)
-    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return lines.repartition(parts, *[src for name, src in S.PNL_DIMENSIONS if name not in recoded])
+    return lines.repartition(*[src for name, src in S.PNL_DIMENSIONS if name not in recoded])
 
 
 def agg_pnl_wide(filtered_lines: DataFrame) -> DataFrame:

@@ -34,6 +34,7 @@ from finmart.operators.aggregates import gather_pnl_groups, growth_split_sql, pn
 from finmart.operators.lookups import count_matches
 from finmart.operators.union import add_audit_columns
 from finmart.plans.growth import label_growth_groups
+from finmart.schema import qcol
 from finmart.session import staged
 from finmart.sources import Sources
 from finmart.sources.load import (
@@ -43,6 +44,7 @@ from finmart.sources.load import (
     key_hash,
     load_full,
     partition_value,
+    periods_side_by_side,
     read_table,
     replace_groups,
     with_partition,
@@ -119,6 +121,8 @@ def _mark(branch: Branch) -> str:
 
 
 def _sum_entries(branch: Branch, entries: DataFrame, having: str) -> DataFrame:
+    """Each group's sum over its entries, which are moved first: most groups have one or two, so sums before the move save nothing."""
+    entries = entries.repartition(*map(qcol, branch.dimensions))
     dims = ", ".join(map(sql.quote, branch.dimensions))
     sums = ", ".join(sql.aliased(sql.as_measure(f"sum({sql.quote(m)})"), m) for m in branch.measures)
     statement = f"""SELECT {dims}, {sums}, sum(lines) AS lines, CAST(sum(marks) AS DECIMAL(38,0)) AS marks
@@ -200,7 +204,8 @@ def log_load(spark: SparkSession, sources: Sources, log: str, as_of: dt.datetime
                 added = _sum_entries(branch, present.unionByName(logged), "sum(lines) <> 0 OR sum(marks) <> 0")
             else:
                 added = _sum_lines(branch, lines.where(new))
-        with_partition(added).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(f"{log}/{branch.name}/{LOAD}={stamp}")
+        with periods_side_by_side(spark):
+            with_partition(added).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(f"{log}/{branch.name}/{LOAD}={stamp}")
     return stamp
 
 
@@ -301,7 +306,7 @@ def mart_rows_from_log(
             entries = entries.where(F.col(LOAD) <= load)
         if groups is not None:
             entries = entries.where(F.col(PARTITION_COLUMN).isin(groups.periods))
-            entries = groups.flag(entries, F.expr(branch.group_key())).where("named").drop("named")
+            entries = entries.where(groups.holds(F.expr(branch.group_key())))
         if groups is None and _is_one_load(entries):  # then each group has one entry
             entries = entries.where("lines <> 0").drop(LOAD, PARTITION_COLUMN)
         else:

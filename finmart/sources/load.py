@@ -50,8 +50,8 @@ def mart_schema() -> T.StructType:
 
 
 def partition_value(period: Column) -> Column:
-    """Partition text of a period: 'p' + value, or 'none' for NULL."""
-    return F.when(period.isNull(), F.lit("none")).otherwise(F.concat(F.lit("p"), period))
+    """Partition text of a period: 'p' + value, or 'none' for NULL; never NULL, so a write adds no step of its own."""
+    return F.coalesce(F.concat(F.lit("p"), period), F.lit("none"))
 
 
 def with_partition(df: DataFrame, period_column: str = "CALYEARMONTH") -> DataFrame:
@@ -65,15 +65,22 @@ def with_partition(df: DataFrame, period_column: str = "CALYEARMONTH") -> DataFr
 
 
 def read_table(spark: SparkSession, target: str) -> DataFrame | None:
-    """The stored table without its partition helper, or None when there is none yet."""
-    df = _read_partitioned(spark, target)
-    return None if df is None else df.drop(PARTITION_COLUMN)
+    """The stored table without its partition helper, or None when there is none yet.
+
+    The helper is never read, as dropping it would copy every wide row once more.
+    """
+    return _read_stored(spark, target, recursiveFileLookup=True)
 
 
 def _read_partitioned(spark: SparkSession, target: str) -> DataFrame | None:
+    """The stored table with its partition helper, or None when there is none yet."""
+    return _read_stored(spark, target)
+
+
+def _read_stored(spark: SparkSession, target: str, **options: bool) -> DataFrame | None:
     """The stored table; None only if its path does not exist, any other error is raised."""
     try:
-        return spark.read.parquet(target)
+        return spark.read.options(**options).parquet(target)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -95,14 +102,14 @@ def load_full(batch: DataFrame, target: str, period_column: str = "CALYEARMONTH"
     """
     if gathered:
         rows = batch.withColumn(PARTITION_COLUMN, partition_value(qcol(period_column)))
-        with _periods_side_by_side(batch.sparkSession):
+        with periods_side_by_side(batch.sparkSession):
             rows.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(target)
     else:
         with_partition(batch, period_column).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(target)
 
 
 @contextmanager
-def _periods_side_by_side(spark: SparkSession) -> Iterator[None]:
+def periods_side_by_side(spark: SparkSession) -> Iterator[None]:
     """Let a task write several periods at once, so that wide rows need not be sorted (and spilled) first."""
     name = "spark.sql.maxConcurrentOutputFileWriters"
     former = spark.conf.get(name)
@@ -226,6 +233,19 @@ class Groups:
         bits = pages.agg(F.expr(f"bitmap_construct_agg(group_key % {PAGE})").alias("bits"))
         return cls([r[0] for r in groups.select(PARTITION_COLUMN).distinct().collect()], staged(bits, "group-bits"))
 
+    def holds(self, key: Column) -> Column:
+        """Whether a row's group is one of these, by the hash of its key.
+
+        For wide rows: the bits come as one value, where the join of :meth:`flag` copies each row several times.
+        """
+        empty = self.bits.sparkSession.range(KEYS // PAGE).select(F.col("id").alias("page"), F.lit(b"").alias("bits"))
+        pages = self.bits.unionByName(empty).groupBy("page").agg(F.max("bits").alias("bits"))
+        in_order = pages.agg(F.expr("transform(array_sort(collect_list(struct(page, bits))), p -> p.bits)")).scalar()
+        place = key % PAGE
+        byte = F.substring(F.get(in_order, F.floor(key / PAGE).cast("int")), F.floor(place / 8).cast("int") + 1, F.lit(1))
+        bit = F.pow(F.lit(2), place % 8).cast("int")
+        return F.coalesce(F.conv(F.hex(byte), 16, 10).cast("int").bitwiseAND(bit) > 0, F.lit(False))
+
     def flag(self, rows: DataFrame, key: Column) -> DataFrame:
         """Adds ``named``: whether a row's group is one of these, by the hash of its key."""
         byte = f"CAST(conv(hex(substr(bits, CAST(group_key % {PAGE} DIV 8 AS INT) + 1, 1)), 16, 10) AS INT)"
@@ -243,9 +263,9 @@ def replace_groups(spark: SparkSession, batch: DataFrame, target: str, groups: G
     """
     added = staged(batch, "added")
     current = _read_partitioned(spark, target).where(F.col(PARTITION_COLUMN).isin(groups.periods)).drop(PARTITION_COLUMN)
-    current = groups.flag(current, group_key())
-    replaced = staged(current.where("named").drop("named"), "replaced")
-    _write_periods(current.where("NOT named").drop("named"), added, target, groups.periods)
+    named = groups.holds(group_key())
+    replaced = staged(current.where(named), "replaced")
+    _write_periods(current.where(~named), added, target, groups.periods)
     return replaced, added
 
 
@@ -266,7 +286,7 @@ def _write_periods(kept: DataFrame, added: DataFrame, target: str, periods: list
     left = kept.select(period).union(added.select(period)).distinct()
     emptied = set(periods).difference(r[0] for r in left.collect())
     rows = kept.withColumn(PARTITION_COLUMN, period).unionByName(with_partition(added))
-    with _periods_side_by_side(spark):
+    with periods_side_by_side(spark):
         writer = rows.write.partitionBy(PARTITION_COLUMN)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
     for name in sorted(emptied):  # a dynamic overwrite leaves partitions alone that get no row

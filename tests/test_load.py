@@ -16,6 +16,7 @@ from finmart.plans.refresh import mart_change_report, refresh_labels, refresh_ma
 from finmart.sources import Sources, load
 from finmart.sources.load import Groups, group_key, load_delete_insert, load_full, read_table
 from tests.builders import make_company, make_growth, make_material, make_pnl
+from tests.compare import spark_rows
 from tests.conftest import data_root
 
 CUTOFF = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -217,6 +218,19 @@ def test_replaced_groups_are_found_where_rows_lie(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_stored_rows_are_told_apart_without_copies(spark, scratch_dir):
+    rows = spark.range(2000).select(*[F.when(F.col("id") % 3 != i % 3, F.concat(F.lit("v"), "id")).alias(k) for i, k in enumerate(S.LOAD_KEY)], "id")
+    target = os.path.join(scratch_dir, "table")
+    load_full(rows.where("id < 1000 OR id >= 1990"), target)
+    stored = read_table(spark, target)
+    for named in (rows.where("id % 7 = 0"), rows.where("id < 0")):
+        groups = Groups.named(named.select(F.lit("p1").alias("mart_period"), group_key().alias("group_key")))
+        found = stored.where(groups.holds(group_key()))
+        assert spark_rows(found) == spark_rows(stored.join(named.select("id"), "id", "left_semi").select(*stored.columns))
+        plan = found._jdf.queryExecution().executedPlan().toString().split("Subquery")[0]
+        assert "Join" not in plan and "Project" not in plan and "Exchange" not in plan
+
+
 def test_new_labels_leave_pnl_rows_alone(spark, scratch_dir):
     pnl, growth = make_pnl(spark, [{"net_sales": 3}]), make_growth(spark, [{"mbns_cp": 4, "comp_code": "C1"}])
     material, target = make_material(spark, [{"zsubbr": "SB1", "zsubbr_desc": "One"}]), os.path.join(scratch_dir, "mart")
